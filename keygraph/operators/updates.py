@@ -8,7 +8,6 @@ delete removes the key.
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,16 +59,27 @@ def apply_updates(state: DataFrame, updates: DataFrame) -> tuple[DataFrame, Data
 _REPLAY_SCHEMA = "path string, payload string, version int, applied long"
 
 
+def _replay_result(path=None, payload=None, version=None, applied=None) -> pd.DataFrame:
+    rows = [] if path is None else [0]
+    return pd.DataFrame(
+        {
+            "path": pd.Series([path] if rows else [], dtype=object),
+            "payload": pd.Series([payload] if rows else [], dtype=object),
+            "version": pd.Series([version] if rows else [], dtype="int32"),
+            "applied": pd.Series([applied] if rows else [], dtype="int64"),
+        }
+    )
+
+
 def _replay_key(pdf: pd.DataFrame) -> pd.DataFrame:
     """Replay one key's requests in ``seq`` order from its snapshot row (``is_state``)."""
-    pdf = pdf.sort_values(["is_state", "seq"], ascending=[False, True], kind="stable")
     start = pdf[pdf["is_state"]]
     if start.empty:
-        return pd.DataFrame({"path": [], "payload": [], "version": [], "applied": []})
+        return _replay_result()
     payload = start["payload"].iloc[0]
     version = int(start["version"].iloc[0])
     applied = 0
-    reqs = pdf[~pdf["is_state"]]
+    reqs = pdf[~pdf["is_state"]].sort_values("seq", kind="stable")
     ops = reqs["op"].to_numpy()
     expected = reqs["expected_version"].to_numpy()
     payloads = reqs["payload"].to_numpy()
@@ -78,12 +88,10 @@ def _replay_key(pdf: pd.DataFrame) -> pd.DataFrame:
             continue
         applied += 1
         if ops[i] == "delete":
-            return pd.DataFrame({"path": [], "payload": [], "version": [], "applied": []})
+            return _replay_result()
         version += 1
         payload = payloads[i]
-    return pd.DataFrame(
-        {"path": [start["path"].iloc[0]], "payload": [payload], "version": np.array([version], dtype="int32"), "applied": np.array([applied], dtype="int64")}
-    )
+    return _replay_result(start["path"].iloc[0], payload, version, applied)
 
 
 def replay_updates(state: DataFrame, updates: DataFrame) -> DataFrame:

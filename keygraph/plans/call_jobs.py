@@ -86,3 +86,60 @@ def cycle_job(e: DataFrame, out: str, max_length: int = CYCLE_MAX_LENGTH, max_fr
 
 def call_cycle_job(spark: SparkSession, root: str) -> DataFrame:
     return cycle_job(links(spark, root), run_folder(spark, "call_cycles"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the queries above; the
+# tests compare each query with it. Components come from the reachability closure.
+
+_LINKS = "links AS (SELECT DISTINCT src, dst FROM call_links)"
+_CLOSURE = f"""{_LINKS},
+ids AS (SELECT src AS id FROM call_links UNION SELECT dst FROM call_links),
+reach(a, b) AS (SELECT src, dst FROM links UNION SELECT r.a, l.dst FROM reach r JOIN links l ON l.src = r.b),
+comp AS (
+  SELECT ids.id, least(ids.id, coalesce(min(r.b) FILTER (WHERE back.a IS NOT NULL), ids.id)) AS component
+  FROM ids LEFT JOIN reach r ON r.a = ids.id LEFT JOIN reach back ON back.a = r.b AND back.b = ids.id
+  GROUP BY ids.id)"""
+
+CALL_DEGREES_SQL = """
+WITH ids AS (SELECT src AS id FROM call_links UNION SELECT dst FROM call_links)
+SELECT id, (SELECT count(*) FROM call_links l WHERE l.dst = ids.id) AS in_degree,
+           (SELECT count(*) FROM call_links l WHERE l.src = ids.id) AS out_degree
+FROM ids"""
+
+SCC_LABELS_SQL = f"WITH RECURSIVE {_CLOSURE} SELECT id, component FROM comp"
+
+SCC_MEMBERS_SQL = f"""
+WITH RECURSIVE {_CLOSURE}
+SELECT component, list_sort(list(id)) AS members, CAST(count(*) AS INTEGER) AS size
+FROM comp GROUP BY component HAVING count(*) > 1"""
+
+SCC_EDGES_SQL = f"""
+WITH RECURSIVE {_CLOSURE},
+big AS (SELECT component FROM comp GROUP BY component HAVING count(*) > 1)
+SELECT l.src, l.dst, s.component
+FROM links l JOIN comp s ON s.id = l.src JOIN comp d ON d.id = l.dst
+WHERE s.component = d.component AND s.component IN (SELECT component FROM big)"""
+
+MIN_ANCESTOR_SQL = f"""
+WITH RECURSIVE {_CLOSURE}
+SELECT ids.id, least(ids.id, coalesce(min(r.a), ids.id)) AS label FROM ids LEFT JOIN reach r ON r.b = ids.id GROUP BY ids.id"""
+
+THREE_LINK_PATHS_SQL = f"""
+WITH {_LINKS}
+SELECT concat_ws('->', a.src, a.dst, b.dst, c.dst) AS text, [a.src, a.dst, b.dst, c.dst] AS path
+FROM links a JOIN links b ON b.src = a.dst JOIN links c ON c.src = b.dst
+WHERE a.src <> a.dst AND a.src <> b.dst AND a.src <> c.dst AND a.dst <> b.dst AND a.dst <> c.dst AND b.dst <> c.dst"""
+
+HUB_FREE_LINKS_SQL = f"SELECT src, dst FROM call_links WHERE src NOT IN {HUBS} AND dst NOT IN {HUBS}"
+
+SIMPLE_CYCLES_SQL = f"""
+WITH RECURSIVE {_CLOSURE},
+inner_links AS (SELECT l.src, l.dst FROM links l JOIN comp s ON s.id = l.src JOIN comp d ON d.id = l.dst
+                WHERE s.component = d.component AND l.src <> l.dst),
+walk(root, tip, path) AS (
+  SELECT src, dst, [src, dst] FROM inner_links WHERE dst > src
+  UNION ALL
+  SELECT w.root, l.dst, list_append(w.path, l.dst) FROM walk w JOIN inner_links l ON l.src = w.tip
+  WHERE l.dst > w.root AND NOT list_contains(w.path, l.dst) AND len(w.path) < {CYCLE_MAX_LENGTH})
+SELECT array_to_string(w.path, '->') AS path, w.path AS cycle, CAST(len(w.path) AS INTEGER) AS length
+FROM walk w JOIN inner_links l ON l.src = w.tip AND l.dst = w.root"""

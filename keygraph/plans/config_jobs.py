@@ -138,3 +138,154 @@ def replay_updates_job(snapshot: DataFrame, requests: DataFrame, out: str) -> Da
 
 def config_replay_updates_job(spark: SparkSession, root: str) -> DataFrame:
     return replay_updates_job(state(spark, root), updates(spark, root), run_folder(spark, "config_replay_updates"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the queries above; the
+# tests compare each query with it.
+
+_CLEAN = """clean AS (
+  SELECT DISTINCT * FROM config_changes
+  WHERE op IN ('put', 'delete') AND starts_with(path, '/') AND NOT contains(path, '//') AND NOT ends_with(path, '/'))"""
+_SETTING = "setting AS (SELECT * FROM clean WHERE NOT (op = 'put' AND payload IS NULL))"
+_LATEST = f"""{_SETTING},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY seq DESC) AS r FROM setting),
+latest AS (SELECT path, payload, seq FROM ranked WHERE r = 1 AND op = 'put')"""
+
+CLEAN_LOG_SQL = """
+SELECT DISTINCT seq, path, op, payload, ts, client_id FROM config_changes
+WHERE op IN ('put', 'delete') AND starts_with(path, '/') AND NOT contains(path, '//') AND NOT ends_with(path, '/')
+  AND NOT (op = 'delete' AND payload IS NOT NULL)"""
+
+CHANGE_FEED_SQL = f"""
+WITH {_CLEAN},
+w AS (SELECT *, lag(op) OVER (PARTITION BY path ORDER BY seq) AS prev_op FROM clean),
+k AS (
+  SELECT path, seq,
+         CASE WHEN op = 'put' AND payload IS NOT NULL THEN CASE WHEN prev_op = 'put' THEN 'changed' ELSE 'created' END
+              WHEN op = 'delete' AND prev_op = 'put' THEN 'deleted' END AS kind,
+         CASE WHEN op = 'put' THEN payload END AS value, ts
+  FROM w)
+SELECT * FROM k WHERE kind IS NOT NULL"""
+
+VERSIONS_SQL = f"""
+WITH {_CLEAN},
+g AS (SELECT *, sum(CASE WHEN op = 'delete' THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY path ORDER BY seq ROWS UNBOUNDED PRECEDING) AS generation FROM clean)
+SELECT seq, path, op,
+       CAST(CASE WHEN op = 'put' THEN sum(CASE WHEN op = 'put' THEN 1 ELSE 0 END)
+            OVER (PARTITION BY path, generation ORDER BY seq ROWS UNBOUNDED PRECEDING) - 1 END AS INTEGER) AS version
+FROM g"""
+
+LATEST_STATE_SQL = f"WITH {_CLEAN}, {_LATEST} SELECT path, payload, seq FROM latest"
+
+LATEST_STATE_AT_MIDDLE_SQL = f"""
+WITH {_CLEAN},
+middle AS (SELECT (min(seq) + max(seq)) // 2 AS as_of FROM clean),
+setting AS (SELECT * FROM clean WHERE NOT (op = 'put' AND payload IS NULL) AND seq <= (SELECT as_of FROM middle)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY seq DESC) AS r FROM setting)
+SELECT path, payload, seq FROM ranked WHERE r = 1 AND op = 'put'"""
+
+TENANT_SCOPE_SQL = f"""
+WITH {_CLEAN}
+SELECT seq, CASE WHEN path = '{TENANT_PREFIX}' THEN '/' ELSE substr(path, {len(TENANT_PREFIX) + 1}) END AS rel_path, op, payload
+FROM clean WHERE path = '{TENANT_PREFIX}' OR starts_with(path, '{TENANT_PREFIX}/')"""
+
+_PARTS = """parts AS (
+  SELECT path, string_split(path, '/')[-1] AS name,
+         CASE WHEN strpos(path, '/') = 0 THEN '' ELSE left(path, length(path) - length(string_split(path, '/')[-1]) - 1) END AS before
+  FROM keys)"""
+
+KEY_PARTS_SQL = f"""
+WITH keys AS (
+  SELECT path FROM config_state
+  UNION SELECT path FROM config_changes
+  WHERE starts_with(path, '/') AND NOT contains(path, '//') AND NOT ends_with(path, '/')),
+{_PARTS}
+SELECT path, CASE WHEN before = '' THEN '/' ELSE before END AS parent, name FROM parts"""
+
+CHILDREN_SQL = f"""
+WITH keys AS (SELECT path FROM config_state), {_PARTS}
+SELECT CASE WHEN before = '' THEN '/' ELSE before END AS parent, list_sort(list(name)) AS children,
+       CAST(count(*) AS INTEGER) AS count
+FROM parts GROUP BY 1"""
+
+SNAPSHOT_LOOKUP_SQL = """
+SELECT k.path, s.path IS NOT NULL AS present, s.payload, s.version
+FROM (SELECT DISTINCT path FROM config_updates) k LEFT JOIN config_state s ON s.path = k.path"""
+
+SEEDED_SNAPSHOT_SQL = f"""
+WITH {_CLEAN},
+firsts AS (SELECT path, payload FROM clean WHERE op = 'put'
+           QUALIFY row_number() OVER (PARTITION BY path ORDER BY seq) = 1)
+SELECT path, payload, version, false AS inserted FROM config_state
+UNION ALL
+SELECT path, payload, 0, true FROM firsts WHERE path NOT IN (SELECT path FROM config_state)"""
+
+DRIFT_SQL = f"""
+WITH {_CLEAN}, {_LATEST},
+both_sides AS (
+  SELECT coalesce(l.path, s.path) AS path, l.path IS NOT NULL AS in_log, s.path IS NOT NULL AS in_snapshot,
+         l.payload AS log_payload, s.payload AS snapshot_payload
+  FROM latest l FULL OUTER JOIN config_state s ON s.path = l.path),
+d AS (
+  SELECT path, CASE WHEN NOT in_snapshot THEN 'missing_in_snapshot' WHEN NOT in_log THEN 'missing_in_log'
+                    WHEN log_payload IS DISTINCT FROM snapshot_payload THEN 'value_differs' END AS drift,
+         log_payload, snapshot_payload
+  FROM both_sides)
+SELECT * FROM d WHERE drift IS NOT NULL"""
+
+REPEATED_VALUES_SQL = f"""
+WITH {_CLEAN},
+s AS (SELECT * FROM clean WHERE op = 'delete' OR payload IS NOT NULL),
+w AS (SELECT *, lag(op) OVER (PARTITION BY path ORDER BY seq) AS prev_op,
+             lag(payload) OVER (PARTITION BY path ORDER BY seq) AS prev_payload FROM s)
+SELECT seq, path, payload FROM w WHERE op = 'put' AND prev_op = 'put' AND prev_payload = payload"""
+
+FIRST_WRITERS_SQL = f"""
+WITH {_CLEAN}
+SELECT path, seq, client_id, ts FROM clean WHERE op = 'put'
+QUALIFY row_number() OVER (PARTITION BY path ORDER BY seq) = 1"""
+
+WRITE_LOAD_SQL = f"""
+WITH {_CLEAN}
+SELECT path, count(*) AS changes, count(*) FILTER (WHERE op = 'delete') AS deletes,
+       count(DISTINCT client_id) AS writers, count(*) / (SELECT count(*) FROM clean) AS share,
+       min(seq) AS first_seq, max(seq) AS last_seq
+FROM clean GROUP BY path"""
+
+IMPLIED_STORE_SQL = f"""
+WITH {_CLEAN},
+last_delete AS (SELECT path, max(seq) AS d FROM clean WHERE op = 'delete' GROUP BY path),
+gen AS (
+  SELECT c.* FROM clean c LEFT JOIN last_delete l ON l.path = c.path
+  WHERE c.op = 'put' AND (l.d IS NULL OR c.seq > l.d)),
+agg AS (
+  SELECT path, count(*) AS puts, max(seq) AS last_put,
+         max_by(payload, CASE WHEN payload IS NOT NULL THEN seq END) AS payload,
+         max_by(ts, seq) AS mtime
+  FROM gen GROUP BY path)
+SELECT path, payload, CAST(puts - 1 AS INTEGER) AS version, mtime FROM agg"""
+
+ONE_BATCH_MERGE_SQL = """
+WITH u AS (SELECT DISTINCT * FROM config_updates WHERE op IN ('put', 'delete')),
+m AS (SELECT u.* FROM u JOIN config_state s ON s.path = u.path
+      WHERE u.expected_version = -1 OR u.expected_version = s.version
+      QUALIFY row_number() OVER (PARTITION BY u.path ORDER BY u.seq) = 1)
+SELECT s.path, CASE WHEN m.update_id IS NULL THEN s.payload ELSE m.payload END AS payload,
+       CAST(CASE WHEN m.update_id IS NULL THEN s.version ELSE s.version + 1 END AS INTEGER) AS version, m.update_id
+FROM config_state s LEFT JOIN m ON m.path = s.path
+WHERE m.op IS NULL OR m.op = 'put'"""
+
+WATCHED_KEY_EVENTS_SQL = """
+SELECT DISTINCT seq, path, op, CASE WHEN op = 'put' THEN payload END AS value, ts FROM config_changes
+WHERE path = '/shared/feature-flags' AND op IN ('put', 'delete') AND (op = 'delete' OR payload IS NOT NULL)"""
+
+SCOPED_EVENTS_SQL = f"""
+WITH {_CLEAN}
+SELECT seq, CASE WHEN path = '{TENANT_PREFIX}' THEN '/' ELSE substr(path, {len(TENANT_PREFIX) + 1}) END AS rel_path, op,
+       CASE WHEN op = 'put' THEN payload END AS value
+FROM clean WHERE (path = '{TENANT_PREFIX}' OR starts_with(path, '{TENANT_PREFIX}/')) AND (op = 'delete' OR payload IS NOT NULL)"""
+
+TOMBSTONE_STATE_SQL = f"""
+WITH {_CLEAN}, {_SETTING}
+SELECT path, seq, op, payload FROM setting QUALIFY row_number() OVER (PARTITION BY path ORDER BY seq DESC) = 1"""

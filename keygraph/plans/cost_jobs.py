@@ -251,3 +251,120 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the queries above; the
+# tests compare each query with it.
+
+_ONE_NODE = "nodes1 AS (SELECT DISTINCT ON (node_id) * FROM cost_nodes)"
+_WHOLE = r"regexp_full_match(action_ref, '[+-]?[0-9]+')"
+_NUMBER = r"regexp_full_match(cost_text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')"
+_EXACT_COST = (
+    f"CASE WHEN {_NUMBER} AND (TRY_CAST(cost_text AS DECIMAL(38,20)) IS NULL "
+    "OR TRY_CAST(cost_text AS DECIMAL(38,20)) = TRY_CAST(cost_text AS DECIMAL(30,12))) "
+    "THEN TRY_CAST(cost_text AS DECIMAL(30,12)) END"
+)
+_ACTION_INT = f"CASE WHEN {_WHOLE} THEN TRY_CAST(action_ref AS INTEGER) END"
+_WRAPPED = (
+    "CAST(CASE WHEN ((legacy_code % 4294967296) + 4294967296) % 4294967296 >= 2147483648 "
+    "THEN ((legacy_code % 4294967296) + 4294967296) % 4294967296 - 4294967296 "
+    "ELSE ((legacy_code % 4294967296) + 4294967296) % 4294967296 END AS INTEGER)"
+)
+_VALID_GRAPH = f"""
+distinct_rows AS (SELECT DISTINCT * FROM cost_nodes),
+single AS (SELECT node_id FROM distinct_rows GROUP BY node_id HAVING count(*) = 1),
+valid AS (
+  SELECT node_id, kind, {_ACTION_INT} AS action_id, {_EXACT_COST} AS cost
+  FROM distinct_rows WHERE node_id IN (SELECT node_id FROM single)
+),
+vnodes AS (SELECT * FROM valid WHERE action_id IS NOT NULL AND cost IS NOT NULL),
+vlinks AS (SELECT src, dst FROM cost_links
+           WHERE src IN (SELECT node_id FROM vnodes) AND dst IN (SELECT node_id FROM vnodes)),
+outdeg AS (SELECT src, count(*) AS d FROM vlinks GROUP BY src)"""
+
+STRICT_INT_READ_SQL = f"""
+WITH {_ONE_NODE}
+SELECT node_id, action_ref, {_ACTION_INT} AS value, ({_ACTION_INT}) IS NOT NULL AS ok FROM nodes1"""
+
+STRICT_LONG_READ_SQL = f"""
+WITH {_ONE_NODE}
+SELECT node_id, action_ref, CASE WHEN {_WHOLE} THEN TRY_CAST(action_ref AS BIGINT) END AS value,
+       (CASE WHEN {_WHOLE} THEN TRY_CAST(action_ref AS BIGINT) END) IS NOT NULL AS ok FROM nodes1"""
+
+EXACT_DECIMAL_READ_SQL = f"""
+WITH {_ONE_NODE}
+SELECT node_id, cost_text, {_EXACT_COST} AS value, ({_EXACT_COST}) IS NOT NULL AS ok FROM nodes1"""
+
+WRAPPED_INT_READ_SQL = f"""
+WITH {_ONE_NODE}
+SELECT node_id, legacy_code, {_WRAPPED} AS value, legacy_code IS NOT NULL AS ok FROM nodes1"""
+
+TYPED_NODES_SQL = f"""
+WITH {_ONE_NODE}
+SELECT node_id, kind, {_ACTION_INT} AS action_id, {_EXACT_COST} AS cost, {_WRAPPED} AS legacy_id,
+       ({_ACTION_INT}) IS NOT NULL AND ({_EXACT_COST}) IS NOT NULL AS valid
+FROM nodes1"""
+
+GRAPH_PROBLEMS_SQL = """
+WITH g AS (SELECT node_id, kind, action_ref, cost_text, legacy_code, label, updated_at, count(*) AS c
+           FROM cost_nodes GROUP BY ALL),
+p AS (SELECT node_id, sum(c) AS rows, count(*) AS d FROM g GROUP BY node_id),
+named AS (SELECT unnest(list_distinct([src, dst])) AS node_id FROM cost_links),
+e AS (SELECT node_id, count(*) AS rows FROM named GROUP BY node_id)
+SELECT node_id, 'repeated_row' AS issue, CAST(rows AS BIGINT) AS rows FROM p WHERE rows > d
+UNION ALL SELECT node_id, 'conflicting_rows', CAST(rows AS BIGINT) FROM p WHERE d > 1
+UNION ALL SELECT node_id, 'unlisted_endpoint', rows FROM e
+  WHERE NOT EXISTS (SELECT 1 FROM cost_nodes n WHERE n.node_id = e.node_id)"""
+
+GRAPH_VERTICES_SQL = f"""
+WITH {_ONE_NODE},
+ids AS (SELECT node_id FROM nodes1 UNION SELECT src FROM cost_links UNION SELECT dst FROM cost_links)
+SELECT ids.node_id, n.kind, n.cost_text, n.node_id IS NOT NULL AS listed
+FROM ids LEFT JOIN nodes1 n ON n.node_id = ids.node_id"""
+
+ENDPOINTS_SQL = "SELECT src AS node_id FROM cost_links UNION SELECT dst FROM cost_links"
+
+IN_DEGREES_SQL = "SELECT dst AS node_id, count(*) AS in_degree FROM cost_links GROUP BY dst"
+
+OUT_DEGREES_SQL = "SELECT src AS node_id, count(*) AS out_degree FROM cost_links GROUP BY src"
+
+_DEGREES = """
+ids AS (SELECT node_id FROM cost_nodes UNION SELECT src FROM cost_links UNION SELECT dst FROM cost_links),
+deg AS (
+  SELECT ids.node_id,
+         (SELECT count(*) FROM cost_links l WHERE l.dst = ids.node_id) AS in_degree,
+         (SELECT count(*) FROM cost_links l WHERE l.src = ids.node_id) AS out_degree
+  FROM ids)"""
+
+DEGREES_SQL = f"WITH {_DEGREES} SELECT node_id, in_degree, out_degree FROM deg"
+
+SOURCES_SQL = f"WITH {_DEGREES} SELECT node_id, out_degree FROM deg WHERE in_degree = 0"
+
+TRIPLETS_SQL = f"""
+WITH {_ONE_NODE}
+SELECT l.src, l.dst, s.kind AS src_kind, s.cost_text AS src_cost_text, d.kind AS dst_kind, d.cost_text AS dst_cost_text
+FROM cost_links l JOIN nodes1 s ON s.node_id = l.src JOIN nodes1 d ON d.node_id = l.dst"""
+
+LINKED_NODES_SQL = f"""
+WITH {_ONE_NODE}
+SELECT node_id, kind FROM nodes1
+WHERE node_id IN (SELECT src FROM cost_links UNION SELECT dst FROM cost_links)"""
+
+ONE_ROUND_INFLOW_SQL = f"""
+WITH {_VALID_GRAPH}
+SELECT l.dst AS node_id, sum(CAST(v.cost AS DOUBLE) / o.d) AS inflow, count(DISTINCT l.src) AS senders
+FROM vlinks l JOIN vnodes v ON v.node_id = l.src JOIN outdeg o ON o.src = l.src
+GROUP BY l.dst"""
+
+CONSERVING_TOTALS_SQL = f"""
+WITH RECURSIVE {_VALID_GRAPH},
+flow(node_id, amount, depth) AS (
+  SELECT node_id, CAST(cost AS DOUBLE), 0 FROM vnodes
+  UNION ALL
+  SELECT l.dst, f.amount / o.d, f.depth + 1
+  FROM flow f JOIN vlinks l ON l.src = f.node_id JOIN outdeg o ON o.src = f.node_id
+  WHERE f.depth < 100
+)
+SELECT v.node_id, v.kind, v.action_id, sum(f.amount) AS total
+FROM vnodes v JOIN flow f ON f.node_id = v.node_id
+GROUP BY v.node_id, v.kind, v.action_id"""

@@ -72,3 +72,60 @@ def stress_report_job(raw_spans: DataFrame, out: str) -> DataFrame:
 
 def lock_stress_report_job(spark: SparkSession, root: str) -> DataFrame:
     return stress_report_job(spans(spark, root), run_folder(spark, "lock_stress_report"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the queries above; the
+# tests compare each query with it.
+
+_REQUESTS = "req AS (SELECT DISTINCT * FROM lock_requests)"
+_VALID_SPANS = "valid AS (SELECT *, end_ms - start_ms AS duration_ms FROM task_spans WHERE end_ms IS NOT NULL AND end_ms >= start_ms)"
+
+FIRST_CLAIMS_SQL = f"""
+WITH {_REQUESTS}
+SELECT resource, seq, client_id, requested_at, count(*) OVER (PARTITION BY resource) AS requests FROM req
+QUALIFY row_number() OVER (PARTITION BY resource ORDER BY seq) = 1"""
+
+HOLD_REPORT_SQL = f"""
+WITH {_REQUESTS},
+h AS (SELECT *, (epoch_us(released_at) - epoch_us(requested_at)) / 1000.0 AS hold_ms FROM req)
+SELECT resource, count(*) AS requests, count(*) FILTER (WHERE released_at IS NULL) AS open_entries,
+       avg(hold_ms) AS mean_hold_ms, max(hold_ms) AS max_hold_ms
+FROM h GROUP BY resource"""
+
+OVERLAPPING_HOLDS_SQL = f"""
+WITH {_REQUESTS},
+h AS (SELECT resource, seq, epoch_us(requested_at) AS s, epoch_us(released_at) AS e FROM req WHERE released_at IS NOT NULL)
+SELECT a.resource, a.seq AS first_seq, b.seq AS second_seq, (least(a.e, b.e) - greatest(a.s, b.s)) / 1000.0 AS overlap_ms
+FROM h a JOIN h b ON a.resource = b.resource AND a.seq < b.seq
+WHERE least(a.e, b.e) > greatest(a.s, b.s)"""
+
+QUEUE_SQL = f"""
+WITH {_REQUESTS}
+SELECT seq, resource, client_id, row_number() OVER w - 1 AS position, row_number() OVER w = 1 AS is_head,
+       lag(seq) OVER w AS predecessor
+FROM req WINDOW w AS (PARTITION BY resource ORDER BY seq)"""
+
+SEMAPHORE_QUEUE_SQL = f"""
+WITH {_REQUESTS}
+SELECT seq, resource, row_number() OVER w - 1 AS position, row_number() OVER w - 1 < {SEMAPHORE_LEASES} AS is_head,
+       lag(seq, {SEMAPHORE_LEASES}) OVER w AS predecessor
+FROM req WINDOW w AS (PARTITION BY resource ORDER BY seq)"""
+
+SPAN_RANKING_SQL = f"""
+WITH {_VALID_SPANS}
+SELECT span_id, worker, run, duration_ms, row_number() OVER (ORDER BY duration_ms, span_id) AS rank_no FROM valid"""
+
+RUN_MAKESPAN_SQL = f"""
+WITH {_VALID_SPANS}
+SELECT run, max(end_ms) - min(start_ms) AS makespan_ms, count(*) AS spans FROM valid WHERE run IS NOT NULL GROUP BY run"""
+
+WORKER_BUSY_SQL = f"""
+WITH {_VALID_SPANS}
+SELECT run, worker, count(*) AS tasks, sum(duration_ms) AS busy_ms, max(duration_ms) AS max_ms
+FROM valid WHERE run IS NOT NULL GROUP BY run, worker"""
+
+STRESS_REPORT_SQL = f"""
+WITH {_VALID_SPANS}
+SELECT run, CASE WHEN contains(run, '-') THEN regexp_extract(run, '^(.*)-', 1) ELSE run END AS lock_kind,
+       count(*) AS tasks, max(end_ms) - min(start_ms) AS makespan_ms, avg(duration_ms) AS mean_ms, max(duration_ms) AS max_ms
+FROM valid WHERE run IS NOT NULL GROUP BY run"""

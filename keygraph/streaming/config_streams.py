@@ -55,7 +55,7 @@ def watch_key(changes: DataFrame, out: str, key: str = WATCHED_KEY) -> list:
     mine = changes.where(F.col("path") == key)
     ok = valid_op(F.col("op"))
     events = mine.where(ok & ((F.col("op") == "delete") | F.col("payload").isNotNull())).select(
-        "seq", "path", "op", "ts", F.when(F.col("op") == "put", F.col("payload")).alias("value")
+        "seq", "path", "op", F.when(F.col("op") == "put", F.col("payload")).alias("value"), "ts"
     )
     bad = mine.where(~ok)
     return [
@@ -150,7 +150,7 @@ def read_latest(spark: SparkSession, out: str) -> DataFrame:
 
 def config_watch(spark: SparkSession, root: str, out: str) -> DataFrame:
     _run(watch_key(stream_table(spark, root, "config_changes"), out))
-    return read_events(spark, out, "seq long, path string, op string, ts timestamp_ntz, value string", ["seq"])
+    return read_events(spark, out, "seq long, path string, op string, value string, ts timestamp_ntz", ["seq"])
 
 
 def config_watch_scoped(spark: SparkSession, root: str, out: str, prefix: str) -> DataFrame:
