@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keygraph.operators.sequence import DEFAULT_BUCKET_WIDTH, Lag, RunningCount, sequence_scan
+from keygraph.session import cut_lineage
 
 
 def queue_positions(
@@ -115,6 +116,9 @@ def global_rank(df: DataFrame, order: list[str], name: str = "rank_no", partitio
     tagged = tagged.withColumn("_gr_part", F.shiftright(F.col("_gr_id"), 33)).withColumn(
         "_gr_local", F.col("_gr_id").bitwiseAND(F.lit((1 << 33) - 1))
     )
+    # Sizes and ranks must come from one layout: planned twice, adaptive execution may
+    # coalesce the range partitions differently for the narrower and the wider branch.
+    tagged = cut_lineage(tagged)
     sizes = tagged.groupBy("_gr_part").agg((F.max("_gr_local") + 1).alias("_gr_size"))
     offsets = sizes.withColumn(
         "_gr_offset",
