@@ -51,13 +51,23 @@ def hold_ms(start, end):
 
 
 def hold_report(requests: DataFrame) -> DataFrame:
-    """Per resource: entries, still-open entries, mean and longest hold in milliseconds."""
-    held = requests.withColumn("hold_ms", hold_ms(F.col("requested_at"), F.col("released_at")))
-    return held.groupBy("resource").agg(
+    """Per resource: entries, still-open entries, mean and longest hold in milliseconds.
+
+    Holds are summed as whole microseconds, so the mean does not depend on the order in
+    which partial sums meet.
+    """
+    held = requests.withColumn("hold_us", F.timestamp_diff("MICROSECOND", F.col("requested_at"), F.col("released_at")))
+    g = held.groupBy("resource").agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum(F.col("released_at").isNull().cast("long")).alias("open_entries"),
-        F.avg("hold_ms").alias("mean_hold_ms"),
-        F.max("hold_ms").alias("max_hold_ms"),
+        F.sum("hold_us").alias("sum_us"),
+        F.count("hold_us").alias("n_us"),
+        F.max("hold_us").alias("max_us"),
+    )
+    return g.select(
+        "resource", "requests", "open_entries",
+        (F.col("sum_us").cast("double") / F.col("n_us") / 1000.0).alias("mean_hold_ms"),
+        (F.col("max_us").cast("double") / 1000.0).alias("max_hold_ms"),
     )
 
 

@@ -87,9 +87,9 @@ QUALIFY row_number() OVER (PARTITION BY resource ORDER BY seq) = 1"""
 
 HOLD_REPORT_SQL = f"""
 WITH {_REQUESTS},
-h AS (SELECT *, (epoch_us(released_at) - epoch_us(requested_at)) / 1000.0 AS hold_ms FROM req)
+h AS (SELECT *, epoch_us(released_at) - epoch_us(requested_at) AS hold_us FROM req)
 SELECT resource, count(*) AS requests, count(*) FILTER (WHERE released_at IS NULL) AS open_entries,
-       avg(hold_ms) AS mean_hold_ms, max(hold_ms) AS max_hold_ms
+       sum(hold_us)::DOUBLE / count(hold_us) / 1000.0 AS mean_hold_ms, max(hold_us) / 1000.0 AS max_hold_ms
 FROM h GROUP BY resource"""
 
 OVERLAPPING_HOLDS_SQL = f"""

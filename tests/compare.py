@@ -22,10 +22,8 @@ def duck(folder: str):
 def _norm(v):
     if isinstance(v, decimal.Decimal):
         v = float(v)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) if abs(v) < 1e9 else float(f"{v:.12g}")
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, datetime.datetime):
@@ -33,17 +31,31 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    """Order rows by a coarse rendering of their floats, so close values line up."""
+    return repr(tuple(float(f"{x:.6g}") if isinstance(x, float) else x for x in row))
+
+
 def rows_of_spark(df):
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_sort_key)
 
 
 def rows_of_duck(con, sql):
-    return sorted((tuple(_norm(x) for x in r) for r in con.sql(sql).fetchall()), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in con.sql(sql).fetchall()), key=_sort_key)
+
+
+def same_value(a, b) -> bool:
+    """Equal, with floats compared to a relative 1e-9: exact decimals meet double arithmetic."""
+    if isinstance(a, float) and isinstance(b, (int, float)) or isinstance(b, float) and isinstance(a, (int, float)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(df, con, sql):
     got = rows_of_spark(df)
     want = rows_of_duck(con, sql)
-    assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from the reference"
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
+    assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from the reference SQL"
+    bad = [(g, w) for g, w in zip(got, want) if not same_value(g, w)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
