@@ -11,8 +11,9 @@ until every vertex is settled.
 
 Propagation is semi-naive: only vertices whose label dropped send in the next round, so
 the work per round follows the changes, not the graph. Edges are laid out twice, by
-``src`` for the forward wave and by ``dst`` for the backward one, and both waves travel
-in the same round.
+``src`` for the forward wave and by ``dst`` for the backward one, with hub vertices split
+over several parts (:mod:`keygraph.plans.hot_keys`), and both waves travel in the same
+round.
 """
 
 from __future__ import annotations
@@ -21,23 +22,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keygraph.operators.graph import endpoints
+from keygraph.plans.hot_keys import Layout, lay_out
 from keygraph.plans.pregel import NotSettled
 from keygraph.session import cut_lineage
 
 
-def _layout(edges: DataFrame, key: str) -> DataFrame:
-    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return cut_lineage(edges.repartition(n, key))
-
-
-def _propagate(ids: DataFrame, by_src: DataFrame, by_dst: DataFrame, max_rounds: int) -> DataFrame:
+def _propagate(ids: DataFrame, by_src: Layout, by_dst: Layout, max_rounds: int) -> DataFrame:
     """``(id, fwd, bwd)``: smallest ancestor and descendant over the given edges, self included."""
-    state = cut_lineage(ids.select("id", F.col("id").alias("fwd"), F.col("id").alias("bwd"), F.lit(True).alias("cf"), F.lit(True).alias("cb")).repartition("id"))
+    start = ids.select("id", F.col("id").alias("fwd"), F.col("id").alias("bwd"), F.lit(True).alias("cf"), F.lit(True).alias("cb"))
+    state = cut_lineage(start.repartition("id"))
     for _ in range(max_rounds):
         f_front = state.where("cf").select(F.col("id").alias("src"), F.col("fwd").alias("m"))
         b_front = state.where("cb").select(F.col("id").alias("dst"), F.col("bwd").alias("m"))
-        f_msgs = by_src.join(f_front, "src").select(F.col("dst").alias("id"), F.col("m").alias("mf"), F.lit(None).cast("long").alias("mb"))
-        b_msgs = by_dst.join(b_front, "dst").select(F.col("src").alias("id"), F.lit(None).cast("long").alias("mf"), F.col("m").alias("mb"))
+        f_msgs = by_src.join(f_front).select(F.col("dst").alias("id"), F.col("m").alias("mf"), F.lit(None).cast("long").alias("mb"))
+        b_msgs = by_dst.join(b_front).select(F.col("src").alias("id"), F.lit(None).cast("long").alias("mf"), F.col("m").alias("mb"))
         msgs = f_msgs.unionByName(b_msgs).groupBy("id").agg(F.min("mf").alias("mf"), F.min("mb").alias("mb"))
         joined = state.join(msgs, "id", "left")
         cf = F.coalesce(F.col("mf") < F.col("fwd"), F.lit(False))
@@ -66,8 +64,8 @@ def strong_components(edges: DataFrame, max_passes: int = 100, max_rounds: int =
     pending = cut_lineage(ids)
     settled = []
     for _ in range(max_passes):
-        by_src = _layout(live, "src")
-        by_dst = _layout(live, "dst")
+        by_src = lay_out(live, "src", "dst")
+        by_dst = lay_out(live, "dst", "src")
         labels = _propagate(pending, by_src, by_dst, max_rounds)
         done = labels.where(F.col("fwd") == F.col("bwd")).select("id", F.col("fwd").alias("component"))
         settled.append(cut_lineage(done))

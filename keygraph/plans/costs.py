@@ -56,7 +56,7 @@ def rollup_cumulative(vertices: DataFrame, edges: DataFrame, max_iter: int = 100
         senders = state.where(F.col("received") & F.col("active") & (F.col("out_degree") > 0)).select(
             F.col("id").alias("src"), _share(F.col("cost"), F.col("out_degree")).alias("share")
         )
-        inflow = laid.join(senders, "src").groupBy(F.col("dst").alias("id")).agg(F.sum("share").cast(MONEY).alias("inflow"))
+        inflow = laid.join(senders).groupBy(F.col("dst").alias("id")).agg(F.sum("share").cast(MONEY).alias("inflow"))
         inflow = cut_lineage(inflow)
         if inflow.isEmpty():
             break
@@ -82,7 +82,7 @@ def rollup_conserving(vertices: DataFrame, edges: DataFrame, max_iter: int = 100
     a graph of at most ``max_iter`` levels means it has a cycle.
     """
     e = edges.select("src", "dst")
-    outdeg = e.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_degree"))
+    outdeg = cut_lineage(e.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_degree")))
     own = vertices.select("id", F.col("cost").cast(MONEY).alias("amount"))
     laid = edges_by_src(e)
     wave = cut_lineage(own.join(outdeg, "id").where(F.col("out_degree") > 0))
@@ -90,7 +90,7 @@ def rollup_conserving(vertices: DataFrame, edges: DataFrame, max_iter: int = 100
     rounds = 0
     while True:
         sent = wave.select(F.col("id").alias("src"), _share(F.col("amount"), F.col("out_degree")).alias("share"))
-        arrived = laid.join(sent, "src").groupBy(F.col("dst").alias("id")).agg(F.sum("share").cast(MONEY).alias("amount"))
+        arrived = laid.join(sent).groupBy(F.col("dst").alias("id")).agg(F.sum("share").cast(MONEY).alias("amount"))
         arrived = cut_lineage(arrived)
         if arrived.isEmpty():
             break

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from keygraph.functions.paths import format_path
 from keygraph.plans.components import component_edges, strong_components
+from keygraph.plans.hot_keys import lay_out
 from keygraph.plans.pregel import NotSettled
 from keygraph.session import cut_lineage
 
@@ -26,14 +27,12 @@ class FrontierTooLarge(RuntimeError):
 
 def reach(edges: DataFrame, start: int, max_rounds: int = 10_000) -> DataFrame:
     """Vertices reachable from ``start`` with their fewest-edge distance: ``(id, hops)``."""
-    e = edges.select("src", "dst").distinct()
-    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid = cut_lineage(e.repartition(n, "src"))
+    laid = lay_out(edges.select("src", "dst").distinct(), "src", "dst")
     spark = edges.sparkSession
     frontier = spark.createDataFrame([(int(start),)], "id long")
     seen = cut_lineage(frontier.withColumn("hops", F.lit(0)))
     for hops in range(1, max_rounds + 1):
-        step = laid.join(frontier.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id")).distinct()
+        step = laid.join(frontier.withColumnRenamed("id", "src")).select(F.col("dst").alias("id")).distinct()
         new = cut_lineage(step.join(seen, "id", "left_anti"))
         if new.isEmpty():
             return seen
@@ -68,15 +67,13 @@ def simple_cycles(
         raise ValueError("max_length must be at least 2")
     labels = labels if labels is not None else strong_components(edges)
     inside = component_edges(edges, labels).where(F.col("src") != F.col("dst")).select("src", "dst")
-    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid = cut_lineage(inside.repartition(n, "src"))
-    step = laid.withColumnRenamed("src", "tip")
+    laid = lay_out(inside, "src", "dst")
     paths = cut_lineage(
-        laid.where(F.col("dst") > F.col("src")).select(F.col("src").alias("root"), F.col("dst").alias("tip"), F.array("src", "dst").alias("path"))
+        inside.where(F.col("dst") > F.col("src")).select(F.col("src").alias("root"), F.col("dst").alias("tip"), F.array("src", "dst").alias("path"))
     )
     found = []
     for length in range(2, max_length + 1):
-        ext = paths.join(step, "tip")
+        ext = laid.join(paths.withColumnRenamed("tip", "src")).withColumnRenamed("src", "tip")
         closing = ext.where(F.col("dst") == F.col("root")).select(F.col("path").alias("cycle"))
         found.append(cut_lineage(closing))
         if length == max_length:

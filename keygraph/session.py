@@ -35,14 +35,37 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/keygraph-runs/{name}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, keep_layout: bool = False) -> DataFrame:
     """Materialise ``df`` into the reliable checkpoint folder and return the cut frame.
 
     The frame is persisted first so the checkpoint write reads the cached blocks instead
-    of recomputing the plan; the checkpointed frame keeps the output partitioning, so a
-    later join on the same keys does not shuffle it again.
+    of recomputing the plan.
+
+    With ``keep_layout`` the cut frame also remembers how its rows are partitioned and
+    sorted, so a later join on the same keys moves only the other side. Adaptive
+    execution hides the final partitioning of a plan from the checkpoint, so this frame
+    is computed with it switched off; use it for plans whose partitioning is set
+    explicitly (a ``repartition``) or follows from a join on the frame's keys.
     """
     checkpoint_root(df.sparkSession)
+    if not keep_layout:
+        return _persist_and_checkpoint(df)
+    conf = df.sparkSession.conf
+    before = conf.get(_ADAPTIVE, None)
+    conf.set(_ADAPTIVE, "false")
+    try:
+        return _persist_and_checkpoint(df)
+    finally:
+        if before is None:
+            conf.unset(_ADAPTIVE)
+        else:
+            conf.set(_ADAPTIVE, before)
+
+
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
+
+def _persist_and_checkpoint(df: DataFrame) -> DataFrame:
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     cut = cached.checkpoint(eager=True)
     cached.unpersist()
