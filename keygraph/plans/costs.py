@@ -121,3 +121,18 @@ def one_round_inflow(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return e.join(shares, "src").groupBy(F.col("dst").alias("id")).agg(
         F.sum("share").cast(MONEY).alias("inflow"), F.countDistinct("src").alias("senders")
     )
+
+
+def allocate_costs(vertices: DataFrame, edges: DataFrame, mode: str = "cumulative", max_iter: int = 100) -> DataFrame:
+    """Roll ``vertices(id, cost)`` up ``edges(src, dst)`` in either mode: ``(id, cost)``.
+
+    ``mode`` is 'cumulative' (resending running totals) or 'conserving' (each cost counted
+    once). Raises :class:`NotSettled` when the roll-up does not settle in ``max_iter`` rounds.
+    """
+    if mode == "cumulative":
+        out, _ = rollup_cumulative(vertices, edges, max_iter)
+        return out.select("id", "cost")
+    if mode == "conserving":
+        out, _ = rollup_conserving(vertices, edges, max_iter)
+        return out.select("id", F.col("total").alias("cost"))
+    raise ValueError(f"unknown mode {mode!r}: use 'cumulative' or 'conserving'")

@@ -33,6 +33,49 @@ from keygraph.plans.cycles import FrontierTooLarge
 from keygraph.session import cut_lineage
 
 
+def extend_paths(held: DataFrame | None, received: DataFrame | None, edges: DataFrame) -> DataFrame:
+    """One round of the path-set search: the paths each receiver holds next, ``(c, v, path)``.
+
+    ``edges(c, src, dst)`` are the searched edges tagged with their component. In the
+    first round (``held`` is None) every edge sends ``[src, dst]``. Later, every vertex in
+    ``received(c, v)`` sends each path it holds along its out-edges, except edges whose
+    receiver holds a path with the sender twice. A receiver keeps a path as it came when
+    it held nothing before, and otherwise appends itself; duplicates count once.
+    """
+    if held is None:
+        msgs = edges.select("c", "dst", F.array("src", "dst").alias("path"))
+        had = msgs.select("c", "dst").limit(0).withColumn("had", F.lit(True))
+    else:
+        repeated = held.select(
+            "c", F.col("v").alias("dst"),
+            F.explode(F.filter(F.col("path"), lambda x: occurrences(F.col("path"), x) > 1)).alias("src"),
+        ).distinct()
+        active = edges.join(received.select("c", F.col("v").alias("src")), ["c", "src"], "left_semi")
+        open_edges = active.join(repeated, ["c", "dst", "src"], "left_anti")
+        msgs = open_edges.join(held.select("c", F.col("v").alias("src"), "path"), ["c", "src"]).select("c", "dst", "path")
+        had = held.select("c", F.col("v").alias("dst")).distinct().withColumn("had", F.lit(True))
+    got = msgs.distinct().join(had, ["c", "dst"], "left")
+    return got.select(
+        "c", F.col("dst").alias("v"),
+        F.when(F.col("had").isNull(), F.col("path")).otherwise(F.array_append("path", F.col("dst"))).alias("path"),
+    ).distinct()
+
+
+def closed_paths(held: DataFrame) -> DataFrame:
+    """Held paths in which their holder ``v`` occurs at least twice: ``(path)``, each once."""
+    return held.where(occurrences(F.col("path"), F.col("v")) >= 2).select("path").distinct()
+
+
+def canonicalize_cycles(paths: DataFrame) -> DataFrame:
+    """Cut each closed path to its closing loop and rotate it to start at its smallest id.
+
+    Returns the distinct results as ``(path, cycle, length)``.
+    """
+    loop = paths.select(closing_loop(F.col("path")).alias("p"))
+    cycles = loop.select(rotate(F.col("p"), min_position(F.col("p"))).alias("cycle")).distinct()
+    return cycles.select(format_path(F.col("cycle")).alias("path"), "cycle", F.size("cycle").cast("int").alias("length"))
+
+
 def path_set_cycles(edges: DataFrame, num_iter: int = 10, max_paths: int = 50_000_000) -> DataFrame:
     """Cycles as the path-set search reports them: ``(path, cycle, length)``.
 
@@ -42,28 +85,8 @@ def path_set_cycles(edges: DataFrame, num_iter: int = 10, max_paths: int = 50_00
     e = cut_lineage(component_edges(edges, labels, keep_exits=True).withColumnRenamed("component", "c"))
     held = None
     received = None
-    for rnd in range(1, num_iter + 1):
-        if rnd == 1:
-            msgs = e.select("c", "dst", F.array("src", "dst").alias("path"))
-        else:
-            repeated = held.select(
-                "c", F.col("v").alias("dst"),
-                F.explode(F.filter(F.col("path"), lambda x: occurrences(F.col("path"), x) > 1)).alias("src"),
-            ).distinct()
-            active = e.join(received.select("c", F.col("v").alias("src")), ["c", "src"], "left_semi")
-            open_edges = active.join(repeated, ["c", "dst", "src"], "left_anti")
-            msgs = open_edges.join(held.select("c", F.col("v").alias("src"), "path"), ["c", "src"]).select("c", "dst", "path")
-        msgs = msgs.distinct()
-        if held is None:
-            had = msgs.select("c", "dst").limit(0).withColumn("had", F.lit(True))
-        else:
-            had = held.select("c", F.col("v").alias("dst")).distinct().withColumn("had", F.lit(True))
-        got = msgs.join(had, ["c", "dst"], "left")
-        new_paths = got.select(
-            "c", F.col("dst").alias("v"),
-            F.when(F.col("had").isNull(), F.col("path")).otherwise(F.array_append("path", F.col("dst"))).alias("path"),
-        ).distinct()
-        new_paths = cut_lineage(new_paths)
+    for _ in range(num_iter):
+        new_paths = cut_lineage(extend_paths(held, received, e))
         size = new_paths.count()
         if size == 0:
             break
@@ -75,7 +98,4 @@ def path_set_cycles(edges: DataFrame, num_iter: int = 10, max_paths: int = 50_00
         received = receivers
     if held is None:
         return edges.sparkSession.createDataFrame([], "path string, cycle array<bigint>, length int")
-    closed = held.where(occurrences(F.col("path"), F.col("v")) >= 2).select("path").distinct()
-    loop = closed.select(closing_loop(F.col("path")).alias("p"))
-    cycles = loop.select(rotate(F.col("p"), min_position(F.col("p"))).alias("cycle")).distinct()
-    return cycles.select(format_path(F.col("cycle")).alias("path"), "cycle", F.size("cycle").cast("int").alias("length"))
+    return canonicalize_cycles(closed_paths(held))

@@ -113,3 +113,44 @@ def test_simple_paths_three_links(spark):
     e = edge_frame(spark, [(1, 2), (2, 3), (3, 4), (3, 1), (2, 2), (1, 2)])
     got = sorted(r["text"] for r in simple_paths(e, 3).collect())
     assert got == ["1->2->3->4"]
+
+
+PATH_SET_CASES = [
+    ([(1, 2), (2, 3), (3, 4), (4, 5), (5, 1)], [[1, 2, 3, 4, 5]]),
+    ([(1, 2), (2, 3), (3, 1), (3, 4), (4, 5), (5, 4), (6, 6)], [[1, 2, 3], [4, 5]]),
+    ([(1, 2), (2, 1), (2, 3), (3, 2)], [[1, 2], [2, 3]]),
+    # the guard silences whole edges, so neither 4-cycle of a two-way ring is found
+    ([(1, 2), (2, 1), (2, 3), (3, 2), (3, 4), (4, 3), (4, 1), (1, 4)], [[1, 2], [2, 3], [3, 4], [1, 4]]),
+    # the cut looks only at the last id, so a walk through a self-loop comes back too
+    ([(1, 1), (1, 2), (2, 1)], [[1, 2], [1, 1, 2]]),
+]
+
+
+@pytest.mark.parametrize("edges,expected", PATH_SET_CASES)
+def test_path_set_search_as_traced(spark, edges, expected):
+    from keygraph.plans.path_set_cycles import path_set_cycles
+
+    got = sorted(tuple(r["cycle"]) for r in path_set_cycles(edge_frame(spark, edges), num_iter=10).collect())
+    assert got == sorted(tuple(c) for c in expected)
+
+
+def test_canonical_cut_and_rotation(spark):
+    from keygraph.plans.path_set_cycles import canonicalize_cycles
+
+    paths = spark.createDataFrame([([2, 3, 4, 5, 1, 2, 3],)], "path array<bigint>")
+    rows = canonicalize_cycles(paths).collect()
+    assert [(r["path"], list(r["cycle"]), r["length"]) for r in rows] == [("1->2->3->4->5", [1, 2, 3, 4, 5], 5)]
+
+
+@pytest.mark.parametrize("mode", ["cumulative", "conserving"])
+def test_allocate_costs_dispatch(spark, mode):
+    from keygraph.plans.costs import allocate_costs
+
+    v, e = frames(spark, SAMPLE_COSTS, SAMPLE_EDGES)
+    got = as_map(allocate_costs(v, e, mode=mode), "cost")
+    if mode == "cumulative":
+        assert got == pytest.approx({k: float(x) for k, x in SAMPLE_FINAL.items()})
+    else:
+        assert sum(got[k] for k in (4, 7, 9, 10)) == pytest.approx(sum(SAMPLE_COSTS))
+    with pytest.raises(ValueError):
+        allocate_costs(v, e, mode="other")
