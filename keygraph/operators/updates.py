@@ -100,10 +100,14 @@ def replay_updates(state: DataFrame, updates: DataFrame) -> DataFrame:
     Whether a request applies depends on the exact version left by the requests applied
     before it, so each key is one ordered pass. Keys are spread over tasks by the
     grouping; only keys present in the snapshot are replayed, since requests never create
-    a key.
+    a key, and only requests that could still apply travel to the pass.
     """
     valid, _ = split_updates(updates)
-    reqs = valid.join(state.select("path"), "path", "left_semi").select(
+    # Versions only grow while a key exists, so a request expecting a version below the
+    # snapshot's can never apply; it is dropped before the per-key pass.
+    current = state.select("path", F.col("version").alias("v0"))
+    live = valid.join(current, "path").where((F.col("expected_version") == -1) | (F.col("expected_version") >= F.col("v0")))
+    reqs = live.select(
         "path", "op", "payload", "expected_version", "seq", F.lit(False).alias("is_state"), F.lit(None).cast("int").alias("version")
     )
     snap = state.select(
