@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from keygraph.functions.coerce import to_decimal, to_int, to_long, wrap_to_int
 from keygraph.operators.graph import degrees, drop_isolated, endpoints, graph_vertices, in_degrees, out_degrees, sources, triplets
 from keygraph.plans.costs import one_round_inflow, rollup_conserving, rollup_cumulative
-from keygraph.session import run_folder
+from keygraph.session import cut_lineage, run_folder
 from keygraph.sources.tables import read_table, write_table
 
 NODE_COLS = ["node_id", "kind", "action_ref", "cost_text", "legacy_code", "label", "updated_at"]
@@ -191,7 +191,8 @@ def cost_inflow_one_round(spark: SparkSession, root: str) -> DataFrame:
 def cost_mode_gap(spark: SparkSession, root: str) -> DataFrame:
     """Cumulative and conserving totals per valid node and their difference."""
     valid, good = valid_graph(spark, root)
-    v = valid.select(F.col("node_id").alias("id"), "cost")
+    v = cut_lineage(valid.select(F.col("node_id").alias("id"), "cost"))
+    good = cut_lineage(good.select("src", "dst"))
     cum, _ = rollup_cumulative(v, good)
     con, _ = rollup_conserving(v, good)
     both = v.select("id").join(cum.select("id", F.col("cost").alias("cum")), "id").join(con.select("id", F.col("total").alias("con")), "id")
@@ -211,6 +212,7 @@ def rollup_job(raw_nodes: DataFrame, raw_links: DataFrame, out: str, mode: str =
     valid graph has a cycle.
     """
     valid, bad_nodes = validate_nodes(raw_nodes)
+    valid = cut_lineage(valid)
     good, bad_links = validate_links(raw_links, valid)
     write_table(bad_nodes, f"{out}/quarantine_nodes")
     write_table(bad_links, f"{out}/quarantine_links")

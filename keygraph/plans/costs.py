@@ -43,26 +43,22 @@ def rollup_cumulative(vertices: DataFrame, edges: DataFrame, max_iter: int = 100
     Returns the frame and the number of rounds. Raises :class:`NotSettled` when messages
     still flow after ``max_iter`` rounds (a cycle fed with cost never settles).
     """
-    deg = degrees(edges.select("src", "dst"), vertices.select("id"))
+    edges = cut_lineage(edges.select("src", "dst"))
+    vertices = cut_lineage(vertices.select("id", "cost"))
+    deg = degrees(edges, vertices.select("id"))
     state = vertices.select("id", F.col("cost").cast(MONEY).alias("cost")).join(deg, "id", "right")
     state = state.select(
         "id", F.coalesce(F.col("cost"), F.lit(0).cast(MONEY)).alias("cost"), "out_degree",
         (F.col("in_degree") == 0).alias("active"), F.lit(True).alias("received"),
     )
     state = cut_lineage(state.repartition("id"))
-    laid = edges_by_src(edges.select("src", "dst"))
+    laid = edges_by_src(edges)
     rounds = 0
     while True:
         senders = state.where(F.col("received") & F.col("active") & (F.col("out_degree") > 0)).select(
             F.col("id").alias("src"), _share(F.col("cost"), F.col("out_degree")).alias("share")
         )
         inflow = laid.join(senders).groupBy(F.col("dst").alias("id")).agg(F.sum("share").cast(MONEY).alias("inflow"))
-        inflow = cut_lineage(inflow)
-        if inflow.isEmpty():
-            break
-        if rounds >= max_iter:
-            raise NotSettled(f"cost roll-up still sending after {max_iter} rounds")
-        rounds += 1
         got = F.col("inflow").isNotNull()
         nxt = state.join(inflow, "id", "left").select(
             "id",
@@ -71,7 +67,13 @@ def rollup_cumulative(vertices: DataFrame, edges: DataFrame, max_iter: int = 100
             (F.col("active") | F.coalesce(F.col("inflow") > 0, F.lit(False))).alias("active"),
             got.alias("received"),
         )
-        state = cut_lineage(nxt)
+        nxt = cut_lineage(nxt)
+        if nxt.where("received").isEmpty():
+            break
+        if rounds >= max_iter:
+            raise NotSettled(f"cost roll-up still sending after {max_iter} rounds")
+        rounds += 1
+        state = nxt
     return state.select("id", "cost", "active"), rounds
 
 
@@ -81,7 +83,8 @@ def rollup_conserving(vertices: DataFrame, edges: DataFrame, max_iter: int = 100
     Raises :class:`NotSettled` when shares still travel after ``max_iter`` rounds, which on
     a graph of at most ``max_iter`` levels means it has a cycle.
     """
-    e = edges.select("src", "dst")
+    e = cut_lineage(edges.select("src", "dst"))
+    vertices = cut_lineage(vertices.select("id", "cost"))
     outdeg = cut_lineage(e.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_degree")))
     own = vertices.select("id", F.col("cost").cast(MONEY).alias("amount"))
     laid = edges_by_src(e)
@@ -89,16 +92,18 @@ def rollup_conserving(vertices: DataFrame, edges: DataFrame, max_iter: int = 100
     waves = [own]
     rounds = 0
     while True:
-        sent = wave.select(F.col("id").alias("src"), _share(F.col("amount"), F.col("out_degree")).alias("share"))
+        sent = wave.where(F.col("out_degree") > 0).select(
+            F.col("id").alias("src"), _share(F.col("amount"), F.col("out_degree")).alias("share")
+        )
         arrived = laid.join(sent).groupBy(F.col("dst").alias("id")).agg(F.sum("share").cast(MONEY).alias("amount"))
-        arrived = cut_lineage(arrived)
+        arrived = cut_lineage(arrived.join(outdeg, "id", "left"))
         if arrived.isEmpty():
             break
         if rounds >= max_iter:
             raise NotSettled(f"conserving roll-up did not drain after {max_iter} rounds: the graph has a cycle")
         rounds += 1
-        waves.append(arrived)
-        wave = cut_lineage(arrived.join(outdeg, "id"))
+        waves.append(arrived.select("id", "amount"))
+        wave = arrived
     every = waves[0]
     for w in waves[1:]:
         every = every.unionByName(w)

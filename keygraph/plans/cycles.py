@@ -74,12 +74,21 @@ def simple_cycles(
     found = []
     for length in range(2, max_length + 1):
         ext = laid.join(paths.withColumnRenamed("tip", "src")).withColumnRenamed("src", "tip")
-        closing = ext.where(F.col("dst") == F.col("root")).select(F.col("path").alias("cycle"))
-        found.append(cut_lineage(closing))
+        closes = F.col("dst") == F.col("root")
         if length == max_length:
+            found.append(cut_lineage(ext.where(closes).select(F.col("path").alias("cycle"))))
             break
-        grow = ext.where((F.col("dst") > F.col("root")) & ~F.array_contains("path", F.col("dst")))
-        paths = cut_lineage(grow.select("root", F.col("dst").alias("tip"), F.array_append("path", F.col("dst")).alias("path")))
+        # One materialised step holds both the cycles closed in this round and the paths
+        # that grow on; a grown path only visits ids above its root that it has not seen.
+        grows = (F.col("dst") > F.col("root")) & ~F.array_contains("path", F.col("dst"))
+        step = cut_lineage(
+            ext.where(closes | grows).select(
+                "root", F.col("dst").alias("tip"), closes.alias("closed"),
+                F.when(closes, F.col("path")).otherwise(F.array_append("path", F.col("dst"))).alias("path"),
+            )
+        )
+        found.append(step.where("closed").select(F.col("path").alias("cycle")))
+        paths = step.where(~F.col("closed")).select("root", "tip", "path")
         size = paths.count()
         if size == 0:
             break
