@@ -8,11 +8,12 @@ delete removes the key.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keygraph.functions.keys import valid_op
+from keygraph.operators.sequence import DEFAULT_BUCKET_WIDTH, RunningCount, sequence_scan
+from keygraph.session import cut_lineage
 
 _UPDATE_COLS = ["update_id", "path", "op", "payload", "expected_version", "seq"]
 
@@ -56,62 +57,97 @@ def apply_updates(state: DataFrame, updates: DataFrame) -> tuple[DataFrame, Data
     return new_state, rejected
 
 
-_REPLAY_SCHEMA = "path string, payload string, version int, applied long"
+def _next_at_level_above(explicit: DataFrame, bucket_width: int) -> DataFrame:
+    """For every explicit request, the first later request of its key one level up.
 
-
-def _replay_result(path=None, payload=None, version=None, applied=None) -> pd.DataFrame:
-    rows = [] if path is None else [0]
-    return pd.DataFrame(
-        {
-            "path": pd.Series([path] if rows else [], dtype=object),
-            "payload": pd.Series([payload] if rows else [], dtype=object),
-            "version": pd.Series([version] if rows else [], dtype="int32"),
-            "applied": pd.Series([applied] if rows else [], dtype="int64"),
-        }
+    Returns ``(path, seq, nxt)``, ``nxt`` null when there is none. Rows are cut into
+    ``(path, level, seq bucket)`` groups of at most ``bucket_width`` sequence numbers: a
+    window inside each group finds the answer when it lies in the same bucket, and a
+    window over one summary row per bucket gives the first candidate of any later bucket.
+    A key or level holding a large share of the requests is thus spread over its buckets.
+    """
+    cands = explicit.select("path", "level", "seq", F.lit(False).alias("is_query"))
+    queries = explicit.select("path", (F.col("level") + 1).alias("level"), "seq", F.lit(True).alias("is_query"))
+    rows = cands.unionByName(queries).withColumn("bk", F.floor(F.col("seq") / F.lit(bucket_width)).cast("long"))
+    cand_seq = F.when(~F.col("is_query"), F.col("seq"))
+    later_in_bucket = Window.partitionBy("path", "level", "bk").orderBy(F.col("seq").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
     )
+    rows = rows.withColumn("next_in", F.min(cand_seq).over(later_in_bucket))
+    firsts = rows.groupBy("path", "level", "bk").agg(F.min(cand_seq).alias("first_cand"))
+    later_buckets = Window.partitionBy("path", "level").orderBy(F.col("bk").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    firsts = firsts.withColumn("next_out", F.min("first_cand").over(later_buckets)).select("path", "level", "bk", "next_out")
+    q = rows.where("is_query").join(firsts, ["path", "level", "bk"], "left")
+    return q.select("path", "seq", F.coalesce(F.col("next_in"), F.col("next_out")).alias("nxt"))
 
 
-def _replay_key(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one key's requests in ``seq`` order from its snapshot row (``is_state``)."""
-    start = pdf[pdf["is_state"]]
-    if start.empty:
-        return _replay_result()
-    payload = start["payload"].iloc[0]
-    version = int(start["version"].iloc[0])
-    applied = 0
-    reqs = pdf[~pdf["is_state"]].sort_values("seq", kind="stable")
-    ops = reqs["op"].to_numpy()
-    expected = reqs["expected_version"].to_numpy()
-    payloads = reqs["payload"].to_numpy()
-    for i in range(len(ops)):
-        if expected[i] != -1 and expected[i] != version:
-            continue
-        applied += 1
-        if ops[i] == "delete":
-            return _replay_result()
-        version += 1
-        payload = payloads[i]
-    return _replay_result(start["path"].iloc[0], payload, version, applied)
-
-
-def replay_updates(state: DataFrame, updates: DataFrame) -> DataFrame:
+def replay_updates(state: DataFrame, updates: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Replay every request in ``seq`` order against the snapshot: final ``(path, payload, version, applied)``.
 
-    Whether a request applies depends on the exact version left by the requests applied
-    before it, so each key is one ordered pass. Keys are spread over tasks by the
-    grouping; only keys present in the snapshot are replayed, since requests never create
-    a key, and only requests that could still apply travel to the pass.
+    Requests never create a key, so only snapshot keys are replayed, and keys without an
+    applicable request keep their snapshot row with ``applied`` 0. The ordered replay is
+    computed without sending a key's requests to one task:
+
+    * a request expecting any version (-1) always applies while the key exists, so the
+      number of them before a request is a running count;
+    * an explicit request ``r`` applies exactly when the explicit requests applied before
+      it number ``level(r) = expected_version - snapshot version - (any-version requests
+      before r)``. The applied explicit requests are therefore the chain that starts at
+      the first request of level 0 and moves each time to the first later request one
+      level up;
+    * each request's successor in that chain is found by a bucketed as-of lookup, and
+      the chain is followed from its start by pointer doubling: round ``j`` knows the
+      first ``2^j`` links and the ``2^j``-th successor of every request, so a chain of
+      length ``m`` takes about ``log2(m)`` rounds of joins on request ids.
+
+    A key ends absent when any applied request deletes it. Otherwise its version grows by
+    the number of applied requests and its payload is that of the last applied put.
     """
     valid, _ = split_updates(updates)
-    # Versions only grow while a key exists, so a request expecting a version below the
-    # snapshot's can never apply; it is dropped before the per-key pass.
     current = state.select("path", F.col("version").alias("v0"))
+    # Versions only grow while a key exists, so a request expecting a version below the
+    # snapshot's can never apply.
     live = valid.join(current, "path").where((F.col("expected_version") == -1) | (F.col("expected_version") >= F.col("v0")))
-    reqs = live.select(
-        "path", "op", "payload", "expected_version", "seq", F.lit(False).alias("is_state"), F.lit(None).cast("int").alias("version")
+    any_version = F.col("expected_version") == -1
+    scanned = sequence_scan(
+        live.select("path", "seq", "op", "payload", "expected_version", "v0"), ["path"], ["seq"],
+        counts={"wildcards_before": RunningCount(any_version.cast("int"))}, bucket_width=bucket_width,
     )
-    snap = state.select(
-        "path", F.lit(None).cast("string").alias("op"), "payload", F.lit(None).cast("int").alias("expected_version"),
-        F.lit(None).cast("long").alias("seq"), F.lit(True).alias("is_state"), "version",
+    scanned = cut_lineage(scanned)
+    level = F.col("expected_version") - F.col("v0") - F.col("wildcards_before")
+    explicit = cut_lineage(
+        scanned.where(~any_version).withColumn("level", level).where(F.col("level") >= 0).select("path", "seq", "op", "payload", "level")
+    )
+
+    jump = cut_lineage(_next_at_level_above(explicit, bucket_width))
+    known = cut_lineage(explicit.where(F.col("level") == 0).groupBy("path").agg(F.min("seq").alias("seq")))
+    chain = [known]
+    while True:
+        step = known.join(jump, ["path", "seq"]).where(F.col("nxt").isNotNull()).select("path", F.col("nxt").alias("seq"))
+        step = cut_lineage(step)
+        if step.isEmpty():
+            break
+        chain.append(step)
+        known = cut_lineage(known.unionByName(step))
+        twice = jump.select("path", F.col("seq").alias("nxt"), F.col("nxt").alias("nxt2"))
+        jump = cut_lineage(jump.join(twice, ["path", "nxt"], "left").select("path", "seq", F.col("nxt2").alias("nxt")))
+
+    links = chain[0]
+    for c in chain[1:]:
+        links = links.unionByName(c)
+    chained = explicit.join(links, ["path", "seq"], "left_semi").select("path", "seq", "op", "payload")
+    wildcards = scanned.where(any_version).select("path", "seq", "op", "payload")
+    applied = chained.unionByName(wildcards)
+    per_key = applied.groupBy("path").agg(
+        F.count(F.lit(1)).alias("applied"),
+        F.max((F.col("op") == "delete").cast("int")).alias("deleted"),
+        F.max((F.col("op") == "put").cast("int")).alias("has_put"),
+        F.max_by("payload", F.when(F.col("op") == "put", F.col("seq"))).alias("last_payload"),
+    )
+    out = state.join(per_key, "path", "left").where(F.coalesce(F.col("deleted"), F.lit(0)) == 0)
+    return out.select(
+        "path",
+        F.when(F.col("has_put") == 1, F.col("last_payload")).otherwise(F.col("payload")).alias("payload"),
+        (F.col("version") + F.coalesce(F.col("applied"), F.lit(0))).cast("int").alias("version"),
+        F.coalesce(F.col("applied"), F.lit(0)).cast("long").alias("applied"),
     )
-    return reqs.unionByName(snap).groupBy("path").applyInPandas(_replay_key, _REPLAY_SCHEMA)
