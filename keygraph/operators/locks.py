@@ -74,10 +74,13 @@ def hold_report(requests: DataFrame) -> DataFrame:
 def overlapping_holds(requests: DataFrame, bucket_ms: int = 60_000) -> DataFrame:
     """Pairs of entries on one resource whose half-open holding intervals share an instant.
 
-    Each entry is listed under every ``bucket_ms`` time bucket its interval touches, and
-    candidate pairs meet only inside a ``(resource, bucket)``, so a busy resource is split
-    over its time range instead of pairing all its entries. A pair is reported in the one
-    bucket holding the later of the two starts, which both intervals cover.
+    Time is cut into ``bucket_ms`` buckets. Every entry is listed under each bucket its
+    interval covers, and is looked up only in the bucket where it starts. Of two
+    overlapping entries, the one that starts later (ties by ``seq``) starts inside the
+    other's interval, so the pair meets in exactly one bucket and needs no
+    de-duplication. A busy resource is split over its time range, and the candidates in
+    a bucket are the entries covering it times the entries starting in it, not all pairs
+    of the resource.
     """
     start = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("requested_at"))
     end = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("released_at"))
@@ -85,17 +88,21 @@ def overlapping_holds(requests: DataFrame, bucket_ms: int = 60_000) -> DataFrame
     held = requests.where(F.col("released_at").isNotNull()).select(
         "resource", "seq", start.alias("s"), end.alias("e")
     ).where(F.col("e") > F.col("s"))
-    spread = held.withColumn(
-        "bucket", F.explode(F.sequence(F.floor(F.col("s") / width), F.floor((F.col("e") - 1) / width)))
+    covering = held.withColumn("bucket", F.explode(F.sequence(F.floor(F.col("s") / width), F.floor((F.col("e") - 1) / width))))
+    starting = held.withColumn("bucket", F.floor(F.col("s") / width))
+    a = covering.alias("a")
+    b = starting.alias("b")
+    earlier = (F.col("a.s") < F.col("b.s")) | ((F.col("a.s") == F.col("b.s")) & (F.col("a.seq") < F.col("b.seq")))
+    pairs = a.join(
+        b,
+        (F.col("a.resource") == F.col("b.resource")) & (F.col("a.bucket") == F.col("b.bucket")) & earlier
+        & (F.col("b.s") < F.col("a.e")),
     )
-    a = spread.alias("a")
-    b = spread.alias("b")
-    pairs = a.join(b, (F.col("a.resource") == F.col("b.resource")) & (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.seq") < F.col("b.seq")))
-    later_start = F.greatest(F.col("a.s"), F.col("b.s"))
-    shared = F.least(F.col("a.e"), F.col("b.e")) - later_start
-    pairs = pairs.where((shared > 0) & (F.floor(later_start / width) == F.col("a.bucket")))
+    shared = F.least(F.col("a.e"), F.col("b.e")) - F.col("b.s")
     return pairs.select(
-        F.col("a.resource").alias("resource"), F.col("a.seq").alias("first_seq"), F.col("b.seq").alias("second_seq"),
+        F.col("a.resource").alias("resource"),
+        F.least(F.col("a.seq"), F.col("b.seq")).alias("first_seq"),
+        F.greatest(F.col("a.seq"), F.col("b.seq")).alias("second_seq"),
         (shared.cast("double") / 1000.0).alias("overlap_ms"),
     )
 
