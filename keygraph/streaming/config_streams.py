@@ -29,6 +29,9 @@ from keygraph.functions.keys import relative_key, valid_key, valid_op, within_sc
 from keygraph.sources.tables import stream_table
 
 WATCHED_KEY = "/shared/feature-flags"
+# Log files read per micro-batch. It bounds a micro-batch, and with it the rows one key
+# brings to the change feed's per-key state update.
+FILES_PER_TRIGGER = 64
 
 
 def _file_sink(df: DataFrame, out: str, checkpoint: str, mode: str = "append"):
@@ -100,7 +103,10 @@ def _feed_key(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterat
         last_seq, present = state.get
     else:
         last_seq, present = None, False
-    rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("seq").sort_values("seq", kind="stable")
+    parts = [b for b in batches if len(b)]
+    if not parts:
+        return
+    rows = pd.concat(parts, ignore_index=True).drop_duplicates("seq").sort_values("seq", kind="stable")
     if last_seq is not None:
         rows = rows[rows["seq"] > last_seq]
     kinds, values = [], []
@@ -149,22 +155,22 @@ def read_latest(spark: SparkSession, out: str) -> DataFrame:
 
 
 def config_watch(spark: SparkSession, root: str, out: str) -> DataFrame:
-    _run(watch_key(stream_table(spark, root, "config_changes"), out))
+    _run(watch_key(stream_table(spark, root, "config_changes", FILES_PER_TRIGGER), out))
     return read_events(spark, out, "seq long, path string, op string, value string, ts timestamp_ntz", ["seq"])
 
 
 def config_watch_scoped(spark: SparkSession, root: str, out: str, prefix: str) -> DataFrame:
-    _run(watch_scope(stream_table(spark, root, "config_changes"), out, prefix))
+    _run(watch_scope(stream_table(spark, root, "config_changes", FILES_PER_TRIGGER), out, prefix))
     return read_events(spark, out, "seq long, rel_path string, op string, value string", ["seq"])
 
 
 def config_state_stream(spark: SparkSession, root: str, out: str) -> DataFrame:
-    _run(track_latest(stream_table(spark, root, "config_changes"), out))
+    _run(track_latest(stream_table(spark, root, "config_changes", FILES_PER_TRIGGER), out))
     return read_latest(spark, out)
 
 
 def config_feed_stream(spark: SparkSession, root: str, out: str) -> DataFrame:
-    _run(stream_change_feed(stream_table(spark, root, "config_changes"), out))
+    _run(stream_change_feed(stream_table(spark, root, "config_changes", FILES_PER_TRIGGER), out))
     return read_events(spark, out, _FEED_SCHEMA, ["path", "seq"])
 
 
