@@ -67,10 +67,10 @@ def strong_components(edges: DataFrame, max_passes: int = 100, max_rounds: int =
         by_src = lay_out(live, "src", "dst")
         by_dst = lay_out(live, "dst", "src")
         labels = _propagate(pending, by_src, by_dst, max_rounds)
+        # labels is already materialised, so both parts are plain filters of it
         done = labels.where(F.col("fwd") == F.col("bwd")).select("id", F.col("fwd").alias("component"))
-        settled.append(cut_lineage(done))
+        settled.append(done)
         rest = labels.where(F.col("fwd") != F.col("bwd"))
-        rest = cut_lineage(rest)
         if rest.isEmpty():
             break
         s = rest.select(F.col("id").alias("src"), F.col("fwd").alias("sf"), F.col("bwd").alias("sb"))

@@ -118,8 +118,10 @@ def lay_out(edges: DataFrame, key: str, spread: str, partitions: int | None = No
     """
     total = edges.count()
     n = partitions or layout_partitions(edges.sparkSession, total)
-    hot = HotKeys.of(edges, key, n, total=total)
-    if hot.size == 0:
+    floor_rows = int(edges.sparkSession.conf.get(HOT_ROWS_CONF, str(DEFAULT_HOT_ROWS)))
+    # No key can pass a threshold of at least floor_rows when the table is not larger.
+    hot = HotKeys.of(edges, key, n, total=total) if total > floor_rows else None
+    if hot is None or hot.size == 0:
         laid = edges.repartition(n, key).sortWithinPartitions(key)
         return Layout(cut_lineage(laid, keep_layout=True), key, None)
     tagged = hot.tag(edges, F.col(spread)).repartition(n, key, PART).sortWithinPartitions(key, PART)

@@ -44,7 +44,7 @@ def extend_paths(held: DataFrame | None, received: DataFrame | None, edges: Data
     """
     if held is None:
         msgs = edges.select("c", "dst", F.array("src", "dst").alias("path"))
-        had = msgs.select("c", "dst").limit(0).withColumn("had", F.lit(True))
+        had = msgs.select("c", "dst", F.lit(True).alias("had")).where(F.lit(False))
     else:
         repeated = held.select(
             "c", F.col("v").alias("dst"),
