@@ -36,6 +36,45 @@ def queue_positions(
     return ranked.withColumn("is_head", F.col("position") < leases)
 
 
+def wait_times(requests: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """How long each request of a sequential lock waits for the entry ahead of it.
+
+    ``(resource, seq, predecessor, wait_us)``: a request at the head waits 0; any other
+    waits from its ``requested_at`` until its predecessor's ``released_at`` (0 when that
+    came first), and the wait is null when the predecessor was never seen released.
+    """
+    scanned = sequence_scan(
+        requests.select("resource", "seq", "requested_at", "released_at"), ["resource"], ["seq"],
+        lags={"predecessor": Lag("seq", 1), "ahead_released": Lag("released_at", 1)}, bucket_width=bucket_width,
+    )
+    gap = F.timestamp_diff("MICROSECOND", F.col("requested_at"), F.col("ahead_released"))
+    wait = F.when(F.col("predecessor").isNull(), F.lit(0).cast("long")).otherwise(F.greatest(gap, F.lit(0).cast("long")))
+    return scanned.select("resource", "seq", "predecessor", wait.alias("wait_us"))
+
+
+def wait_report(requests: DataFrame) -> DataFrame:
+    """Per resource: requests, those that waited, waits of unknown length, mean and longest wait in ms.
+
+    The mean and maximum cover the queued requests (not the head) whose wait is known.
+    """
+    w = wait_times(requests)
+    queued = F.col("predecessor").isNotNull()
+    known = F.when(queued, F.col("wait_us"))
+    g = w.groupBy("resource").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum((F.col("wait_us") > 0).cast("long")).alias("waiting"),
+        F.sum((queued & F.col("wait_us").isNull()).cast("long")).alias("unknown_waits"),
+        F.sum(known).alias("sum_us"),
+        F.count(known).alias("n_us"),
+        F.max(known).alias("max_us"),
+    )
+    return g.select(
+        "resource", "requests", "waiting", "unknown_waits",
+        (F.col("sum_us").cast("double") / F.col("n_us") / 1000.0).alias("mean_wait_ms"),
+        (F.col("max_us").cast("double") / 1000.0).alias("max_wait_ms"),
+    )
+
+
 def first_claims(requests: DataFrame) -> DataFrame:
     """Per resource the earliest request, which wins a race to create the lock."""
     g = requests.groupBy("resource").agg(

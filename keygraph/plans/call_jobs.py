@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keygraph.operators.graph import degrees, endpoints
 from keygraph.plans.components import component_edges, component_members, strong_components
-from keygraph.plans.cycles import reach, simple_cycles, simple_paths
+from keygraph.plans.cycles import cycle_members, reach, simple_cycles, simple_paths
 from keygraph.plans.path_set_cycles import path_set_cycles
 from keygraph.plans.pregel import min_label_propagation
 from keygraph.session import run_folder
@@ -88,6 +88,11 @@ def call_cycle_job(spark: SparkSession, root: str) -> DataFrame:
     return cycle_job(links(spark, root), run_folder(spark, "call_cycles"))
 
 
+def call_cycle_members(spark: SparkSession, root: str) -> DataFrame:
+    """Per call graph vertex, how many simple cycles up to the length limit pass through it."""
+    return cycle_members(simple_cycles(links(spark, root), CYCLE_MAX_LENGTH))
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the queries above; the
 # tests compare each query with it. Components come from the reachability closure.
 
@@ -143,3 +148,8 @@ walk(root, tip, path) AS (
   WHERE l.dst > w.root AND NOT list_contains(w.path, l.dst) AND len(w.path) < {CYCLE_MAX_LENGTH})
 SELECT array_to_string(w.path, '->') AS path, w.path AS cycle, CAST(len(w.path) AS INTEGER) AS length
 FROM walk w JOIN inner_links l ON l.src = w.tip AND l.dst = w.root"""
+
+CYCLE_MEMBERS_SQL = f"""
+SELECT id, count(*) AS cycles, CAST(min(length) AS INTEGER) AS shortest
+FROM (SELECT unnest(cycle) AS id, length FROM ({SIMPLE_CYCLES_SQL}) c) m
+GROUP BY id"""

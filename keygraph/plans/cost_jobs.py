@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -202,6 +202,26 @@ def cost_mode_gap(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def cost_rollup_by_kind(spark: SparkSession, root: str) -> DataFrame:
+    """Conserved totals summed per node kind, with each kind's share of all own costs.
+
+    With nothing lost on the way, the kinds without out-links (divisions) hold close to
+    a share of 1: a check that the roll-up conserves what it moves.
+    """
+    valid, good = valid_graph(spark, root)
+    valid = cut_lineage(valid.select("node_id", "kind", "cost"))
+    totals, _ = rollup_conserving(valid.select(F.col("node_id").alias("id"), "cost"), good)
+    per_node = valid.join(totals.withColumnRenamed("id", "node_id"), "node_id")
+    per_kind = per_node.groupBy("kind").agg(
+        F.count(F.lit(1)).alias("nodes"),
+        F.sum(F.col("cost").cast("double")).alias("own"),
+        F.sum(F.col("total").cast("double")).alias("total"),
+    )
+    # one row per kind, so the total over all kinds is a window over a handful of rows
+    everything = F.sum("own").over(Window.partitionBy())
+    return per_kind.select("kind", "nodes", "total", (F.col("total") / everything).alias("share"))
+
+
 def rollup_job(raw_nodes: DataFrame, raw_links: DataFrame, out: str, mode: str = "cumulative", max_iter: int = 100) -> DataFrame:
     """Validate, quarantine, roll up and write; returns the written result table.
 
@@ -370,3 +390,8 @@ flow(node_id, amount, depth) AS (
 SELECT v.node_id, v.kind, v.action_id, sum(f.amount) AS total
 FROM vnodes v JOIN flow f ON f.node_id = v.node_id
 GROUP BY v.node_id, v.kind, v.action_id"""
+
+COST_BY_KIND_SQL = f"""
+SELECT t.kind, count(*) AS nodes, sum(t.total) AS total,
+       sum(t.total) / (SELECT sum(CAST(cost AS DOUBLE)) FROM (WITH {_VALID_GRAPH} SELECT cost FROM vnodes) c) AS share
+FROM ({CONSERVING_TOTALS_SQL}) t GROUP BY t.kind"""

@@ -98,3 +98,13 @@ def simple_cycles(
     for f in found[1:]:
         cycles = cycles.unionByName(f)
     return cycles.select(format_path(F.col("cycle")).alias("path"), "cycle", F.size("cycle").cast("int").alias("length"))
+
+
+def cycle_members(cycles: DataFrame) -> DataFrame:
+    """Per vertex, the number of cycles through it and the shortest of them: ``(id, cycles, shortest)``.
+
+    Vertices on many cycles are the ones whose removal breaks the most of them. The count
+    aggregates partially before the shuffle, so a vertex on most cycles costs one row per task.
+    """
+    on = cycles.select(F.explode("cycle").alias("id"), "length")
+    return on.groupBy("id").agg(F.count(F.lit(1)).alias("cycles"), F.min("length").cast("int").alias("shortest"))

@@ -43,6 +43,11 @@ def queue_job(reqs: DataFrame, out: str) -> DataFrame:
     return write_table(ranked.select("seq", "resource", "client_id", "position", "is_head", "predecessor"), f"{out}/queue")
 
 
+def lock_wait_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per lock resource, how long queued requests waited for the entry ahead of them."""
+    return locks.wait_report(requests(spark, root))
+
+
 def lock_queue_job(spark: SparkSession, root: str) -> DataFrame:
     return queue_job(requests(spark, root), run_folder(spark, "lock_queue"))
 
@@ -129,3 +134,16 @@ WITH {_VALID_SPANS}
 SELECT run, CASE WHEN contains(run, '-') THEN regexp_extract(run, '^(.*)-', 1) ELSE run END AS lock_kind,
        count(*) AS tasks, max(end_ms) - min(start_ms) AS makespan_ms, avg(duration_ms) AS mean_ms, max(duration_ms) AS max_ms
 FROM valid WHERE run IS NOT NULL GROUP BY run"""
+
+WAIT_REPORT_SQL = f"""
+WITH {_REQUESTS},
+w AS (SELECT resource, seq, requested_at, lag(seq) OVER win AS predecessor, lag(released_at) OVER win AS ahead_released
+      FROM req WINDOW win AS (PARTITION BY resource ORDER BY seq)),
+x AS (SELECT *, CASE WHEN predecessor IS NULL THEN 0
+                     ELSE greatest(epoch_us(ahead_released) - epoch_us(requested_at), 0) END AS wait_us FROM w)
+SELECT resource, count(*) AS requests, count(*) FILTER (WHERE wait_us > 0) AS waiting,
+       count(*) FILTER (WHERE predecessor IS NOT NULL AND wait_us IS NULL) AS unknown_waits,
+       sum(wait_us) FILTER (WHERE predecessor IS NOT NULL)::DOUBLE
+         / count(wait_us) FILTER (WHERE predecessor IS NOT NULL) / 1000.0 AS mean_wait_ms,
+       max(wait_us) FILTER (WHERE predecessor IS NOT NULL) / 1000.0 AS max_wait_ms
+FROM x GROUP BY resource"""

@@ -27,6 +27,7 @@ CASES = {
     "cost_drop_isolated": (cost_jobs.cost_drop_isolated, cost_jobs.LINKED_NODES_SQL),
     "cost_inflow_one_round": (cost_jobs.cost_inflow_one_round, cost_jobs.ONE_ROUND_INFLOW_SQL),
     "cost_rollup_conserving_job": (cost_jobs.cost_rollup_conserving_job, cost_jobs.CONSERVING_TOTALS_SQL),
+    "cost_rollup_by_kind": (cost_jobs.cost_rollup_by_kind, cost_jobs.COST_BY_KIND_SQL),
     "call_degrees": (call_jobs.call_degrees, call_jobs.CALL_DEGREES_SQL),
     "call_scc_labels": (call_jobs.call_scc_labels, call_jobs.SCC_LABELS_SQL),
     "call_component_members": (call_jobs.call_component_members, call_jobs.SCC_MEMBERS_SQL),
@@ -35,6 +36,7 @@ CASES = {
     "call_paths_three": (call_jobs.call_paths_three, call_jobs.THREE_LINK_PATHS_SQL),
     "call_graph_without_hubs": (call_jobs.call_graph_without_hubs, call_jobs.HUB_FREE_LINKS_SQL),
     "call_cycle_job": (call_jobs.call_cycle_job, call_jobs.SIMPLE_CYCLES_SQL),
+    "call_cycle_members": (call_jobs.call_cycle_members, call_jobs.CYCLE_MEMBERS_SQL),
     "config_log_clean": (config_jobs.config_log_clean, config_jobs.CLEAN_LOG_SQL),
     "config_change_feed": (config_jobs.config_change_feed, config_jobs.CHANGE_FEED_SQL),
     "config_versions": (config_jobs.config_versions, config_jobs.VERSIONS_SQL),
@@ -57,6 +59,7 @@ CASES = {
     "config_feed_stream_job": (config_streams.config_feed_stream_job, config_jobs.CHANGE_FEED_SQL),
     "lock_first_claim": (lock_jobs.lock_first_claim, lock_jobs.FIRST_CLAIMS_SQL),
     "lock_hold_report": (lock_jobs.lock_hold_report, lock_jobs.HOLD_REPORT_SQL),
+    "lock_wait_report": (lock_jobs.lock_wait_report, lock_jobs.WAIT_REPORT_SQL),
     "lock_overlap_check": (lock_jobs.lock_overlap_check, lock_jobs.OVERLAPPING_HOLDS_SQL),
     "lock_queue_job": (lock_jobs.lock_queue_job, lock_jobs.QUEUE_SQL),
     "lock_queue_positions_leases": (lock_jobs.lock_queue_positions_leases, lock_jobs.SEMAPHORE_QUEUE_SQL),
