@@ -286,6 +286,11 @@ SELECT seq, CASE WHEN path = '{TENANT_PREFIX}' THEN '/' ELSE substr(path, {len(T
        CASE WHEN op = 'put' THEN payload END AS value
 FROM clean WHERE (path = '{TENANT_PREFIX}' OR starts_with(path, '{TENANT_PREFIX}/')) AND (op = 'delete' OR payload IS NOT NULL)"""
 
+LISTED_KEYS_EVENTS_SQL = """
+SELECT seq, path, op, CASE WHEN op = 'put' THEN payload END AS value
+FROM (SELECT DISTINCT * FROM config_changes)
+WHERE path IN (SELECT path FROM config_state) AND op IN ('put', 'delete') AND (op = 'delete' OR payload IS NOT NULL)"""
+
 TOMBSTONE_STATE_SQL = f"""
 WITH {_CLEAN}, {_SETTING}
 SELECT path, seq, op, payload FROM setting QUALIFY row_number() OVER (PARTITION BY path ORDER BY seq DESC) = 1"""

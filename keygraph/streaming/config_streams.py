@@ -67,6 +67,28 @@ def watch_key(changes: DataFrame, out: str, key: str = WATCHED_KEY) -> list:
     ]
 
 
+def watch_keys(changes: DataFrame, keys: DataFrame, out: str) -> list:
+    """Start the watch of every key listed in the static frame ``keys`` (a ``path`` column).
+
+    Events ``(seq, path, op, value)`` go to ``out/events`` as in :func:`watch_key`. The
+    watched keys are kept by a stream-static left semi join, so the key list can be a
+    table of any size: Spark broadcasts it when it is small and shuffles both sides
+    otherwise.
+    """
+    ok = valid_op(F.col("op"))
+    mine = changes.join(keys.select("path").distinct(), "path", "left_semi")
+    events = mine.where(ok & ((F.col("op") == "delete") | F.col("payload").isNotNull())).select(
+        "seq", "path", "op", F.when(F.col("op") == "put", F.col("payload")).alias("value")
+    )
+    return [_file_sink(events, f"{out}/events", f"{out}/_checkpoints/events")]
+
+
+def config_watch_listed(spark: SparkSession, root: str, keys: DataFrame, out: str) -> DataFrame:
+    """Watch the keys of ``keys`` in ``root``'s change log; returns the committed events."""
+    _run(watch_keys(stream_table(spark, root, "config_changes", FILES_PER_TRIGGER), keys, out))
+    return read_events(spark, out, "seq long, path string, op string, value string", ["seq"])
+
+
 def watch_scope(changes: DataFrame, out: str, prefix: str) -> list:
     """Start the watch of a subtree: ``(seq, rel_path, op, value)`` to ``out/events``."""
     ok = valid_op(F.col("op")) & valid_key(F.col("path")) & within_scope(F.col("path"), prefix)

@@ -42,3 +42,14 @@ def test_stream_survives_restart(spark, deliveries, name):
     pq.write_table(second, os.path.join(folder, "config_changes-2.parquet"))
     result = job(spark, folder, out)
     assert_same(result, duck(full), sql)
+
+
+def test_watch_of_a_key_table_survives_restart(spark, deliveries):
+    folder, second, full = deliveries
+    keys = spark.read.parquet(os.path.join(full, "config_state.parquet")).select("path")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    config_streams.config_watch_listed(spark, folder, keys, out)
+    pq.write_table(second, os.path.join(folder, "config_changes-2.parquet"))
+    result = config_streams.config_watch_listed(spark, folder, keys, out)
+    assert result.count() > 0
+    assert_same(result, duck(full), config_jobs.LISTED_KEYS_EVENTS_SQL)
