@@ -84,11 +84,6 @@ def first_claims(requests: DataFrame) -> DataFrame:
     return g.select("resource", "f.seq", "f.client_id", "f.requested_at", "requests")
 
 
-def hold_ms(start, end):
-    """Milliseconds between two timestamps, fractions kept."""
-    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / 1000.0
-
-
 def hold_report(requests: DataFrame) -> DataFrame:
     """Per resource: entries, still-open entries, mean and longest hold in milliseconds.
 
