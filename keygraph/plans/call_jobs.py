@@ -28,31 +28,38 @@ def links(spark: SparkSession, root: str) -> DataFrame:
 
 
 def call_degrees(spark: SparkSession, root: str) -> DataFrame:
+    """In- and out-degree of every call graph vertex, to find hubs such as a shared callee."""
     return degrees(links(spark, root))
 
 
 def call_scc_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Every call graph vertex labelled with its strongly connected component's smallest id."""
     return strong_components(links(spark, root))
 
 
 def call_component_members(spark: SparkSession, root: str) -> DataFrame:
+    """Members of every call graph component of more than one vertex, the only places cycles can be."""
     return component_members(strong_components(links(spark, root)))
 
 
 def call_component_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Call links that stay inside one multi-vertex component, tagged with it."""
     e = links(spark, root)
     return component_edges(e, strong_components(e))
 
 
 def call_min_ancestor_label(spark: SparkSession, root: str) -> DataFrame:
+    """For every call graph vertex, the smallest id that can reach it, itself included."""
     return min_label_propagation(links(spark, root))
 
 
 def call_reach_from_entry(spark: SparkSession, root: str) -> DataFrame:
+    """Every vertex reachable from the shared entry caller, with its fewest-link distance."""
     return reach(links(spark, root), ENTRY).withColumn("hops", F.col("hops").cast("int"))
 
 
 def call_paths_three(spark: SparkSession, root: str) -> DataFrame:
+    """Every simple directed path of exactly three call links."""
     return simple_paths(links(spark, root), 3)
 
 
@@ -85,6 +92,7 @@ def cycle_job(e: DataFrame, out: str, max_length: int = CYCLE_MAX_LENGTH, max_fr
 
 
 def call_cycle_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every simple call cycle up to the length limit, in canonical form, written to a fresh run folder."""
     return cycle_job(links(spark, root), run_folder(spark, "call_cycles"))
 
 

@@ -46,14 +46,17 @@ def config_log_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def config_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Per-key events of the configuration log: created, changed or deleted, with the new value."""
     return cl.change_feed(clean(spark, root), carry=["ts"])
 
 
 def config_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The key version every write of the configuration log produces."""
     return cl.with_versions(clean(spark, root)).select("seq", "path", "op", "version")
 
 
 def config_latest_state(spark: SparkSession, root: str) -> DataFrame:
+    """The current value of every configuration key according to the log."""
     return cl.latest_state(clean(spark, root))
 
 
@@ -69,40 +72,49 @@ def config_latest_state_as_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def config_scope(spark: SparkSession, root: str) -> DataFrame:
+    """The configuration log limited to one tenant's subtree, with keys relative to it."""
     return cl.scope(clean(spark, root), TENANT_PREFIX).select("seq", "rel_path", "op", "payload")
 
 
 def config_split_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Every configuration key split into its parent key and its last name."""
     log_keys = changes(spark, root).where(valid_key(F.col("path"))).select("path")
     keys = state(spark, root).select("path").unionByName(log_keys).distinct()
     return cl.key_parts(keys)
 
 
 def config_list_children(spark: SparkSession, root: str) -> DataFrame:
+    """For every parent key in the snapshot, its children's names in sorted order."""
     return cl.list_children(state(spark, root))
 
 
 def config_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """The snapshot value of every key that write requests name, null for keys it lacks."""
     return cl.lookup(updates(spark, root), state(spark, root))
 
 
 def config_insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
+    """The snapshot seeded with every key the log creates and the snapshot lacks."""
     return cl.insert_if_absent(state(spark, root), clean(spark, root))
 
 
 def config_state_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Every key where the store snapshot and the log's latest state disagree."""
     return cl.state_drift(state(spark, root), clean(spark, root))
 
 
 def config_repeat_writes(spark: SparkSession, root: str) -> DataFrame:
+    """Writes that set a key to the value it already holds; watchers are still notified."""
     return cl.repeat_writes(clean(spark, root))
 
 
 def config_first_writer(spark: SparkSession, root: str) -> DataFrame:
+    """The first writer of every configuration key: the earliest put in the log."""
     return cl.first_writers(clean(spark, root))
 
 
 def config_hot_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Write load per configuration key: changes, deletes, distinct writers and share of all changes."""
     return cl.hot_paths(clean(spark, root))
 
 
@@ -118,6 +130,7 @@ def rebuild_state_job(raw_changes: DataFrame, out: str) -> DataFrame:
 
 
 def config_rebuild_state_job(spark: SparkSession, root: str) -> DataFrame:
+    """The versioned key store rebuilt from the log alone, written as a snapshot table."""
     return rebuild_state_job(changes(spark, root), run_folder(spark, "config_rebuild_state"))
 
 
@@ -129,6 +142,7 @@ def apply_updates_job(snapshot: DataFrame, requests: DataFrame, out: str) -> Dat
 
 
 def config_apply_updates_job(spark: SparkSession, root: str) -> DataFrame:
+    """One batch of versioned write requests applied to the snapshot, one winner per key, written with the rejections."""
     return apply_updates_job(state(spark, root), updates(spark, root), run_folder(spark, "config_apply_updates"))
 
 
@@ -137,6 +151,7 @@ def replay_updates_job(snapshot: DataFrame, requests: DataFrame, out: str) -> Da
 
 
 def config_replay_updates_job(spark: SparkSession, root: str) -> DataFrame:
+    """All versioned write requests replayed in order against the snapshot; the final state is written."""
     return replay_updates_job(state(spark, root), updates(spark, root), run_folder(spark, "config_replay_updates"))
 
 

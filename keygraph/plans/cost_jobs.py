@@ -125,6 +125,8 @@ def legacy_code_to_int(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cost_nodes_typed(spark: SparkSession, root: str) -> DataFrame:
+    """Typed cost nodes: action id as a strict 32-bit integer, cost as an exact decimal,
+    legacy code wrapped to 32 bits, and a validity flag."""
     return typed_nodes(nodes(spark, root))
 
 
@@ -149,14 +151,17 @@ def cost_graph_vertices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cost_endpoints(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct vertex id that sends or receives a cost link."""
     return endpoints(links(spark, root), name="node_id")
 
 
 def cost_in_degrees(spark: SparkSession, root: str) -> DataFrame:
+    """Incoming cost links per receiving vertex, parallel links counted each time."""
     return in_degrees(links(spark, root), name="node_id")
 
 
 def cost_out_degrees(spark: SparkSession, root: str) -> DataFrame:
+    """Outgoing cost links per sending vertex, parallel links counted each time."""
     return out_degrees(links(spark, root), name="node_id")
 
 
@@ -171,12 +176,14 @@ def cost_sources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cost_triplets(spark: SparkSession, root: str) -> DataFrame:
+    """Every cost link with the attributes of both of its endpoints."""
     one = distinct_nodes(nodes(spark, root)).select(F.col("node_id").alias("id"), "kind", "cost_text")
     t = triplets(one, links(spark, root).select("src", "dst"), ["kind", "cost_text"])
     return t.select("src", "dst", "src_kind", "src_cost_text", "dst_kind", "dst_cost_text")
 
 
 def cost_drop_isolated(spark: SparkSession, root: str) -> DataFrame:
+    """The listed cost nodes that take part in at least one link."""
     one = distinct_nodes(nodes(spark, root)).select(F.col("node_id").alias("id"), "kind")
     return drop_isolated(one, links(spark, root)).select(F.col("id").alias("node_id"), "kind")
 

@@ -22,18 +22,22 @@ def spans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lock_first_claim(spark: SparkSession, root: str) -> DataFrame:
+    """For every lock resource, the request that wins a race to claim it: the earliest in sequence order."""
     return locks.first_claims(requests(spark, root))
 
 
 def lock_hold_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per lock resource: entries, still-open entries, and mean and longest hold."""
     return locks.hold_report(requests(spark, root))
 
 
 def lock_overlap_check(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of entries on one lock resource whose holding times overlap, which mutual exclusion forbids."""
     return locks.overlapping_holds(requests(spark, root))
 
 
 def lock_queue_positions_leases(spark: SparkSession, root: str) -> DataFrame:
+    """Lock requests ranked for a semaphore with several leases, each naming the entry it waits on."""
     ranked = locks.queue_positions(requests(spark, root), leases=SEMAPHORE_LEASES)
     return ranked.select("seq", "resource", "position", "is_head", "predecessor")
 
@@ -49,20 +53,24 @@ def lock_wait_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lock_queue_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every lock request ranked in its resource queue with its head mark, written to a fresh run folder."""
     return queue_job(requests(spark, root), run_folder(spark, "lock_queue"))
 
 
 def span_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Task spans from fastest to slowest, ties in task order."""
     valid, _ = locks.valid_spans(spans(spark, root))
     return locks.span_ranking(valid)
 
 
 def run_makespan(spark: SparkSession, root: str) -> DataFrame:
+    """Every stress run's wall time, from its first task start to its last task end."""
     valid, _ = locks.valid_spans(spans(spark, root))
     return locks.run_makespans(valid)
 
 
 def worker_busy_time(spark: SparkSession, root: str) -> DataFrame:
+    """Busy time and task count per worker thread and run."""
     valid, _ = locks.valid_spans(spans(spark, root))
     return locks.worker_busy_time(valid)
 
@@ -76,6 +84,7 @@ def stress_report_job(raw_spans: DataFrame, out: str) -> DataFrame:
 
 
 def lock_stress_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per stress run: tasks, makespan and per-task times, after setting broken spans aside; written."""
     return stress_report_job(spans(spark, root), run_folder(spark, "lock_stress_report"))
 
 

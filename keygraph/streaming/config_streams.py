@@ -212,12 +212,14 @@ def config_watch_scoped_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def config_state_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """The latest value of every key kept from the change stream, deletes as tombstones, resumable."""
     from keygraph.session import run_folder
 
     return config_state_stream(spark, root, run_folder(spark, "config_state_stream"))
 
 
 def config_feed_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """The change feed of every key emitted from the change stream, resumable."""
     from keygraph.session import run_folder
 
     return config_feed_stream(spark, root, run_folder(spark, "config_feed_stream"))
