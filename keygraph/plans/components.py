@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keygraph.operators.graph import endpoints
+from keygraph.operators.graph import degrees, endpoints
 from keygraph.plans.hot_keys import Layout, lay_out
 from keygraph.plans.pregel import NotSettled
 from keygraph.session import cut_lineage
@@ -56,13 +56,24 @@ def strong_components(edges: DataFrame, max_passes: int = 100, max_rounds: int =
     """Label every endpoint of ``edges(src, dst)`` with its component's smallest id: ``(id, component)``.
 
     Repeated edges count once and self-loops join nothing; a vertex on no cycle is its own
-    component.
+    component. Vertices without an incoming or an outgoing link are settled first, so
+    only vertices that may lie on a cycle take part in the label rounds.
     """
     ids = endpoints(edges)
     live = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
     live = cut_lineage(live)
-    pending = cut_lineage(ids)
-    settled = []
+    # Trim: a vertex with no incoming or no outgoing link lies on no cycle, so it is a
+    # component of its own. Sources and sinks, hubs among them, leave before any round.
+    deg = degrees(live)
+    cyclic = cut_lineage(deg.where((F.col("in_degree") > 0) & (F.col("out_degree") > 0)).select("id"))
+    trivial = ids.join(cyclic, "id", "left_anti").select("id", F.col("id").alias("component"))
+    settled = [cut_lineage(trivial)]
+    live = cut_lineage(
+        live.join(cyclic.withColumnRenamed("id", "src"), "src", "left_semi").join(cyclic.withColumnRenamed("id", "dst"), "dst", "left_semi")
+    )
+    if cyclic.isEmpty():
+        return settled[0]
+    pending = cyclic
     for _ in range(max_passes):
         by_src = lay_out(live, "src", "dst")
         by_dst = lay_out(live, "dst", "src")
