@@ -3,7 +3,7 @@
 Every vertex has an own cost. A sender splits a cost equally over its out-edges
 (parallel edges count each time) and receivers add what they get. Two modes:
 
-* **cumulative** -- the resending roll-up of the classic message-passing sample. Sources
+* **cumulative** -- the resending roll-up, run as message passing. Sources
   (no in-edge) start active. In round 1 every active vertex sends ``cost / out_degree``
   per out-edge. Receivers add the round's summed input to their cost and turn active for
   good when that sum is above zero; in each later round, active vertices that received in

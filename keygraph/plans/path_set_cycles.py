@@ -1,4 +1,4 @@
-"""The path-set cycle search of the classic message-passing sample, reproduced exactly.
+"""The path-set cycle search, with its known blind spots, for comparison.
 
 This is kept for comparison with :func:`keygraph.plans.cycles.simple_cycles`, which is
 the one to use. The path-set search runs, per strongly connected component of more than
