@@ -16,11 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keygraph.llm.linked import components
+from keygraph.llm.sketches import SKETCH_SCHEMA, CellCounts, maybe_repeated, merged_sketch, sketch_bits
+from keygraph.llm.word_encoder import gather
 from keygraph.llm.words import Words, mix, range_hashes, sliced_texts
 from keygraph.session import cut_lineage
 
 PERMUTATIONS = 64
 ROWS_PER_BAND = 4
+#: Rounds in which every bucket compares its texts with one of them, before the rest is compared in full.
+PIVOT_ROUNDS = 3
+#: Texts whose sets are compared at once with a stream of others, and how many others one task streams.
+BLOCK_TEXTS = 64
+STREAMED_TEXTS = 20_000
 
 
 def _shingle_sets(texts, size: int):
@@ -90,6 +97,29 @@ def _sets(batches, size: int):
             yield pa.RecordBatch.from_arrays([ids.slice(first, len(sets)), pa.array(sets, pa.binary())], names=["id", "shingles"])
 
 
+def _shingle_counts(batches, bits: int):
+    counts = CellCounts(bits)
+    for batch in batches:
+        for value in batch.column(0):
+            yield from counts.add(np.frombuffer(value.as_buffer(), np.uint64))
+    yield from counts.rest()
+
+
+def _shareable(batches, bits: int, repeated):
+    """For each set its size and how many of its shingles may occur in another set."""
+    for batch in batches:
+        sets = [np.frombuffer(value.as_buffer(), np.uint64) for value in batch.column(1)]
+        n = [len(s) for s in sets]
+        common = [int(np.count_nonzero(maybe_repeated(s, repeated.value, bits))) for s in sets]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int32()), pa.array(common, pa.int32())], names=["rep", "n", "common"])
+
+
+def _can_link(percent: int, one: str, other: str):
+    """Whether two sets could be similar enough if they shared all shingles that occur elsewhere."""
+    both = F.least(f"{one}.common", f"{other}.common")
+    return both * 100 >= (F.col(f"{one}.n") + F.col(f"{other}.n") - both) * percent
+
+
 def _confirmed(batches, percent: int):
     """Keep the pairs with ``100 * intersection >= percent * union``."""
     for batch in batches:
@@ -105,11 +135,9 @@ def _confirmed(batches, percent: int):
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose whole shingle sets are similar enough."""
-    size = F.octet_length("shingles") * 100
     joined = (
-        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"), size.alias("na")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"), size.alias("nb")), "b")
-        .where(F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent)
+        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
+        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
         .select("a", "b", "left", "right")
     )
     return joined.mapInArrow(partial(_confirmed, percent=percent), "a long, b long")
@@ -123,9 +151,10 @@ def near_duplicates(
     Two texts are linked if the intersection of their sets of lower-cased word shingles is
     at least ``percent`` % of the union. ``component_id`` is the smallest id reachable over
     links. Links are searched in linear rounds: in every bucket one pivot is compared with
-    all texts that are not yet in its component. When a round finds no more links, the few
-    texts that are still apart are compared with every text of their buckets, so no
-    candidate is left out. A pair at exactly 80 % shares no bucket in 5 of 10**8 cases.
+    all texts that are not yet in its component. Then the few texts that are still apart
+    are compared with every text of their buckets, so no candidate is left out. Pairs are
+    skipped only if they cannot be similar enough: a count-min sketch tells how many
+    shingles of a text occur in no other. A pair at exactly 80 % shares no bucket in 5 of 10**8 cases.
 
     Texts that are null or without words have no shingles and link with nothing. Rows with
     a null id are their own component (null). An id that repeats with different texts is
@@ -148,7 +177,11 @@ def near_duplicates(
         .groupBy("id").agg(F.min("text").alias("text"))
         .mapInArrow(partial(_sets, size=shingle_words), "id long, shingles binary")
     )
-    links = _search(entries, sets, percent)
+    bits = sketch_bits(sets.agg(F.sum(F.octet_length("shingles") * 2)).first()[0])
+    repeated = merged_sketch(sets.select("shingles").mapInArrow(partial(_shingle_counts, bits=bits), SKETCH_SCHEMA), bits)
+    sizes = sets.mapInArrow(partial(_shareable, bits=bits, repeated=repeated), "rep long, n int, common int")
+    able = sizes.where(F.col("common") * 100 >= F.col("n") * percent)
+    links = _search(cut_lineage(entries.join(able, "rep").select("bucket", F.struct("rep", "n", "common").alias("text"))), sets, percent)
     labels = classes.select("key", "other", "n_shingles", "rep").join(
         links.withColumnRenamed("id", "rep"), "rep", "left"
     ).select("key", "other", "n_shingles", F.coalesce("component_id", "rep").alias("component_id"))
@@ -160,44 +193,104 @@ def near_duplicates(
 
 
 def _search(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Components ``(id, component_id)`` of the class representatives that meet in buckets."""
-    spark = entries.sparkSession
-    found = spark.createDataFrame([], "id long, component_id long")
-    turn, last = 0, False
-    while True:
-        labelled = entries.join(found.withColumnRenamed("id", "rep"), "rep", "left").select(
-            "bucket", "rep", F.coalesce("component_id", "rep").alias("label")
+    """Components ``(id, component_id)`` of the texts that meet in buckets: ``entries(bucket, text)``."""
+    found = entries.sparkSession.createDataFrame([], "id long, component_id long")
+    for turn in range(PIVOT_ROUNDS + 1):
+        labelled = entries.join(found, F.col("text.rep") == F.col("id"), "left").select(
+            "bucket", "text", F.coalesce("component_id", "text.rep").alias("label")
         )
-        if last:
-            pairs = _all_apart(labelled)
+        if turn == PIVOT_ROUNDS:
+            good = _compare_rest(labelled, sets, percent)
         else:
-            pivots = labelled.groupBy("bucket").agg(
-                F.min_by(F.struct("rep", "label"), F.xxhash64("rep", F.lit(turn)) if turn else F.col("rep")).alias("pivot"),
-                F.min("label").alias("low"), F.max("label").alias("high"),
-            ).where("low < high").select("bucket", "pivot.*").toDF("bucket", "pivot", "pivot_label")
-            pairs = labelled.join(pivots, "bucket").where("label <> pivot_label").select(F.col("rep").alias("a"), F.col("pivot").alias("b"))
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        if turn == 0:  # most texts are settled by the smallest text they meet
-            pairs = pairs.groupBy(F.col("b")).agg(F.min("a").alias("a")).select("a", "b")
-        good = cut_lineage(_confirm(pairs, sets, percent))
-        grew = not good.isEmpty()
-        if grew:
-            found = components(good.union(found.select("id", "component_id")))
-        if last:
-            return found
-        last, turn = not grew and turn > 0, turn + 1
-
-
-def _all_apart(labelled: DataFrame) -> DataFrame:
-    """Every pair of texts that share a bucket but no component.
-
-    The largest component of a bucket is never paired with itself: only the others' texts
-    meet all texts of the bucket.
+            pairs = _with_pivots(labelled, turn, percent)
+            pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            if turn == 0:  # most texts are settled by the smallest text they meet
+                pairs = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+            good = _confirm(pairs, sets, percent)
+        good = cut_lineage(good)
+        if not good.isEmpty():
+            found = components(good.union(found))
+    return found
+
+
+def _with_pivots(labelled: DataFrame, turn: int, percent: int) -> DataFrame:
+    """One text of each bucket with all texts there that are not in its component yet."""
+    order = F.xxhash64("text.rep", F.lit(turn)) if turn else F.col("text.rep")
+    pivots = labelled.groupBy("bucket").agg(
+        F.min_by(F.struct("text", "label"), order).alias("pivot"), F.min("label").alias("low"), F.max("label").alias("high")
+    ).where("low < high").select("bucket", F.col("pivot.text").alias("pivot"), F.col("pivot.label").alias("pivot_label"))
+    apart = (F.col("label") != F.col("pivot_label")) & _can_link(percent, "text", "pivot")
+    return labelled.join(pivots, "bucket").where(apart).select(F.col("text.rep").alias("a"), F.col("pivot.rep").alias("b"))
+
+
+def _compare_rest(labelled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between texts that share a bucket but no component, without listing their pairs.
+
+    The largest component of a bucket is not compared with itself: only the others' texts
+    meet all texts of the bucket. They do so in blocks of up to ``BLOCK_TEXTS``, past which
+    the sets of the bucket's texts are streamed.
     """
+    labelled = labelled.select("bucket", F.col("text.rep").alias("id"), "label")
     sizes = labelled.groupBy("bucket", "label").count()
     main = sizes.groupBy("bucket").agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count(F.lit(1)).alias("labels"))
-    apart = labelled.join(main.where("labels > 1"), "bucket").where("label <> main").select("bucket", F.col("rep").alias("a"), F.col("label").alias("own"))
-    return apart.join(labelled, "bucket").where("own <> label").select("a", F.col("rep").alias("b"))
+    rest = cut_lineage(labelled.join(main.where("labels > 1"), "bucket").where("label <> main"))
+    homes = rest.groupBy("id", "label").agg(F.min("main").alias("home"))
+    shares = homes.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).alias("blocks"))
+    asking = homes.join(shares, "home").select("id", "label", F.xxhash64("home", F.pmod(F.xxhash64("id"), "blocks")).alias("block"))
+    met = rest.select("bucket", "id").join(asking.select("id", "block"), "id").select("bucket", "block").distinct()
+    met = cut_lineage(met.join(labelled, "bucket").select("block", "id", "label").distinct())
+    parts = met.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / STREAMED_TEXTS).cast("int").alias("parts"))
+    placed = lambda rows, kind, part: rows.join(parts, "block").select("block", part.alias("part"), F.lit(kind).alias("kind"), "id", "label")
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    both = placed(asking, 0, every_part).union(placed(met, 1, F.pmod(F.hash("id"), "parts")))
+    return (
+        both.join(sets, "id").select("block", "part", "kind", "id", "label", "shingles")
+        .repartition("block", "part").sortWithinPartitions("block", "part", "kind")
+        .mapInArrow(partial(_compare_blocks, percent=percent), "a long, b long")
+    )
+
+
+class _Block:
+    """Some shingle sets, ready to be compared with one set after another."""
+
+    def __init__(self):
+        self.ids, self.labels, self.sets, self.linked = [], [], [], set()
+
+    def close(self) -> None:
+        self.sizes = np.array([len(s) for s in self.sets])
+        shingles, owners = np.concatenate(self.sets), np.repeat(np.arange(len(self.sets)), self.sizes)
+        order = np.argsort(shingles, kind="stable")
+        self.shingles, self.owners, self.sets = shingles[order], owners[order], None
+
+    def links(self, text: int, label: int, shingles: np.ndarray, percent: int):
+        """Links to the sets of other components, one for each pair of a set and a component."""
+        first, last = np.searchsorted(self.shingles, shingles, "left"), np.searchsorted(self.shingles, shingles, "right")
+        both = np.bincount(gather(self.owners, first, last - first), minlength=len(self.ids))
+        for i in np.flatnonzero(100 * both >= percent * (self.sizes + len(shingles) - both)).tolist():
+            if self.labels[i] != label and (i, label) not in self.linked:
+                self.linked.add((i, label))
+                yield self.ids[i], text
+
+
+def _compare_blocks(batches, percent: int):
+    now, block = None, None
+    for batch in batches:
+        links = []
+        names = zip(*(batch.column(i).to_pylist() for i in range(5)))
+        for (key, part, kind, text, label), value in zip(names, batch.column(5)):
+            if (key, part) != now:
+                now, block = (key, part), _Block()
+            shingles = np.frombuffer(value.as_buffer(), np.uint64)
+            if kind == 0:
+                block.ids.append(text)
+                block.labels.append(label)
+                block.sets.append(shingles.copy())
+                continue
+            if block.sets is not None:
+                block.close()
+            links += block.links(text, label, shingles, percent)
+        a, b = zip(*links) if links else ((), ())
+        yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

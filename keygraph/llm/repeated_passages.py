@@ -17,16 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keygraph.llm.sketches import SKETCH_SCHEMA, CellCounts, maybe_repeated, merged_sketch, sketch_bits
 from keygraph.llm.words import Words, mix, range_hashes, sliced_texts
 
 #: Words of an anchor.
 ANCHOR_WORDS = 8
-#: Largest sketch that is sent to every worker, as a power of two of one-bit cells (64 MB).
-MAX_SKETCH_BITS = 29
-#: A sketch is merged in slices of this many cells, as a power of two.
-SLICE_BITS = 22
-#: Anchors that a partition holds before it hands on what it has counted.
-HELD_ANCHORS = 1 << 22
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -62,73 +57,12 @@ class Windows:
             self.anchors, self.anchor_of = lowest[new] & ~place, np.cumsum(new) - 1
 
 
-def _cells(anchors: np.ndarray, bits: int) -> list[np.ndarray]:
-    """The cell of every anchor in each of the sketch's two rows, which share one range of cells."""
-    half = np.uint64(1 << (bits - 1))
-    return [mix(anchors) >> np.uint64(65 - bits), (mix(anchors ^ np.uint64(0x5851F42D4C957F2D)) >> np.uint64(65 - bits)) + half]
-
-
-def _partial_sketches(batches, size: int, bits: int):
-    """Cells that a partition has counted, in slices; a cell is listed twice if it was met more than once."""
-    held, count = [], 0
-
-    def flush():
-        cells, n = np.unique(np.concatenate(held), return_counts=True)
-        cells = np.repeat(cells, np.minimum(n, 2))
-        slices = (cells >> np.uint64(SLICE_BITS)).astype(np.int64)
-        edges = np.flatnonzero(np.diff(slices, prepend=-1, append=-1))
-        low = (cells & np.uint64((1 << SLICE_BITS) - 1)).astype("<u4")
-        parts = [low[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])]
-        return pa.RecordBatch.from_arrays([pa.array(slices[edges[:-1]].astype(np.int32)), pa.array(parts, pa.binary())], names=["slice", "cells"])
-
+def _anchor_counts(batches, size: int, bits: int):
+    counts = CellCounts(bits)
     for batch in batches:
         for _, _, data, offsets in sliced_texts(batch.column(1)):
-            anchors = Windows(data, offsets, size).anchors
-            if len(anchors):
-                held += _cells(anchors, bits)
-                count += len(anchors)
-            if count > HELD_ANCHORS:
-                yield flush()
-                held, count = [], 0
-    if count:
-        yield flush()
-
-
-def _merge_sketches(batches):
-    """Rows sorted by slice become one bitmap per slice: the cells counted more than once."""
-    now, seen, again = None, None, None
-    for batch in batches:
-        for number, cells in zip(batch.column(0).to_pylist(), batch.column(1)):
-            if number != now:
-                if now is not None:
-                    yield _bitmap(now, again)
-                now, seen, again = number, np.zeros(1 << SLICE_BITS, bool), np.zeros(1 << SLICE_BITS, bool)
-            cells = np.frombuffer(cells.as_buffer(), "<u4")
-            again[cells[1:][cells[1:] == cells[:-1]]] = True
-            again[cells[seen[cells]]] = True
-            seen[cells] = True
-    if now is not None:
-        yield _bitmap(now, again)
-
-
-def _bitmap(number: int, again: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([np.packbits(again).tobytes()], pa.binary())], names=["slice", "bits"])
-
-
-def _repeated_cells(source: DataFrame, size: int):
-    """The merged sketch as one bitmap, broadcast; its size follows the text up to the stated bound."""
-    length = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(MAX_SKETCH_BITS, max(SLICE_BITS, int(length).bit_length()))
-    merged = (
-        source.mapInArrow(partial(_partial_sketches, size=size, bits=bits), "slice int, cells binary")
-        .repartition("slice").sortWithinPartitions("slice")
-        .mapInArrow(_merge_sketches, "slice int, bits binary")
-    )
-    repeated = np.zeros(1 << (bits - 3), np.uint8)
-    for row in merged.toLocalIterator():
-        part = np.frombuffer(row["bits"], np.uint8)
-        repeated[row["slice"] * len(part) : (row["slice"] + 1) * len(part)] = part
-    return source.sparkSession.sparkContext.broadcast(repeated), bits
+            yield from counts.add(Windows(data, offsets, size).anchors)
+    yield from counts.rest()
 
 
 def _candidates(batches, size: int, bits: int, repeated):
@@ -141,9 +75,7 @@ def _candidates(batches, size: int, bits: int, repeated):
             windows = Windows(data, offsets, size)
             if not len(windows.anchors):
                 continue
-            hit = np.ones(len(windows.anchors), bool)
-            for cells in _cells(windows.anchors, bits):
-                hit &= (sketch[cells >> np.uint64(3)] >> (7 - (cells & np.uint64(7))).astype(np.uint8)) & 1 == 1
+            hit = maybe_repeated(windows.anchors, sketch, bits)
             picked = np.flatnonzero(hit[windows.anchor_of])
             if not len(picked):
                 continue
@@ -223,7 +155,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     named = source.where("id is not null")
-    repeated, bits = _repeated_cells(named, window)
+    bits = sketch_bits(named.agg(F.sum(F.octet_length("text"))).first()[0])
+    repeated = merged_sketch(named.mapInArrow(partial(_anchor_counts, size=window, bits=bits), SKETCH_SCHEMA), bits)
     spans = (
         named.mapInArrow(partial(_candidates, size=window, bits=bits, repeated=repeated), "one long, other long, id long, start int, n int")
         .repartition("one", "other").sortWithinPartitions("one", "other", "id", "start")

@@ -2,19 +2,21 @@
 
 For tokenizers that drop white space, the ids of a text are the ids of its words in a row:
 no token crosses white space. So every different word is encoded once per worker by the
-tokenizers library, and texts are put together from those ids.
+tokenizers library, and texts are put together from those ids. Plain Latin words skip the
+library's normalising and splitting steps, which leave them as they are.
 """
 
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 
 from keygraph.llm.words import Words
 
 #: Words that one worker remembers; when more have come, it starts afresh.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 1_500_000
 
 _encoders: dict[str, "WordEncoder"] = {}
 
@@ -46,22 +48,45 @@ def word_encoder(path: str) -> "WordEncoder":
 def _parts(word: str) -> tuple[str, str]:
     """A plain Latin word apart from the stops behind it; the split pattern always parts them."""
     core = word.rstrip(".,;:!?%&*#$")
-    if core and core is not word and core.isalpha() and max(core) < "ɐ":
-        return (core.lower() if core.isascii() else core), word[len(core) :]
-    return (word.lower() if word.isascii() and word.isalpha() else word), ""
+    if core and _is_plain(core):
+        return core.lower(), word[len(core) :]
+    return word, ""
+
+
+def _is_plain(word: str) -> bool:
+    """Latin letters only, each with a single small form."""
+    return word.isalpha() and max(word) < "ɐ" and "İ" not in word
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: itself if it is visible, else one from 256 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
 class WordEncoder:
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
+        self.letters = _byte_letters()
+        samples = ["the", "été", "straße", "ordinary"]
+        self.direct = self._whole_ids(samples) == [self._plain_ids(w) for w in samples]
         self._forget()
 
+    def _whole_ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _plain_ids(self, word: str) -> list[int]:
+        """Ids of a plain word in small letters, from the vocabulary's merges alone."""
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.letters)
+        return [token.id for token in self.tokenizer.model.tokenize(word)]
+
     def _forget(self) -> None:
         self.keys = np.zeros(0, np.uint64)
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
-        self.parts: dict[str, np.ndarray] = {"": np.zeros(0, np.uint32)}
 
     def encode(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the words in a row, and the number of ids of each word."""
@@ -82,14 +107,19 @@ class WordEncoder:
     def _learn(self, words: Words, keys: np.ndarray, first: np.ndarray) -> None:
         data = words.data.tobytes()
         pairs = [_parts(data[a:b].decode("utf-8", "replace")) for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
-        new = list({p for pair in pairs for p in pair if p not in self.parts})
-        for part, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.parts[part] = np.array(encoded.ids, np.uint32)
-        pieces = [self.parts[p] for pair in pairs for p in pair]
+        parts: dict[str, list[int]] = {"": []}
+        rest = []
+        for part in {p for pair in pairs for p in pair if p}:
+            if self.direct and _is_plain(part) and part == part.lower():
+                parts[part] = self._plain_ids(part)
+            else:
+                rest.append(part)
+        parts.update(zip(rest, self._whole_ids(rest)))
+        pieces = [parts[p] for pair in pairs for p in pair]
         lengths = np.array([len(p) for p in pieces], np.int64).reshape(-1, 2).sum(axis=1)
         starts = len(self.ids) + np.cumsum(lengths) - lengths
         place = np.searchsorted(self.keys, keys)
         self.keys = np.insert(self.keys, place, keys)
         self.starts = np.insert(self.starts, place, starts)
         self.lengths = np.insert(self.lengths, place, lengths)
-        self.ids = np.concatenate([self.ids, *pieces])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(pieces), np.uint32)])
