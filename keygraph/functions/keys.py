@@ -33,11 +33,15 @@ def join_key(parent: Column, name: Column) -> Column:
 
 
 def within_scope(path: Column, prefix: str) -> Column:
-    """The key is ``prefix`` itself or lies below it (``prefix + '/'``)."""
+    """The key is ``prefix`` itself or lies below it (``prefix + '/'``); all keys lie below '/'."""
+    if prefix == "/":
+        return path.startswith("/")
     return (path == prefix) | path.startswith(prefix + "/")
 
 
 def relative_key(path: Column, prefix: str) -> Column:
     """The key as a client rooted at ``prefix`` sees it; '/' for the prefix itself."""
+    if prefix == "/":
+        return path
     rest = F.substring(path, len(prefix) + 1, 1 << 30)
     return F.when(rest == "", F.lit("/")).otherwise(rest)

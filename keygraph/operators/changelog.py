@@ -83,7 +83,12 @@ def latest_entries(clean: DataFrame) -> DataFrame:
 
 
 def change_feed(clean: DataFrame, carry: list[str] | None = None, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Per-key events ``(path, seq, kind, value, *carry)`` in log order.
+    """The events of :func:`change_kinds`, without the rows that change nothing."""
+    return change_kinds(clean, carry, bucket_width).where(F.col("kind").isNotNull())
+
+
+def change_kinds(clean: DataFrame, carry: list[str] | None = None, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Per-key rows ``(path, seq, kind, value, *carry)`` in log order.
 
     A put with a payload gives 'created' when the key did not exist, else 'changed'; a
     delete of an existing key gives 'deleted' with a null value. Whether a key exists
@@ -97,8 +102,7 @@ def change_feed(clean: DataFrame, carry: list[str] | None = None, bucket_width:
         .when((F.col("op") == "delete") & existed, F.lit("deleted"))
     )
     value = F.when(F.col("op") == "put", F.col("payload"))
-    events = scanned.select("path", "seq", kind.alias("kind"), value.alias("value"), *carry)
-    return events.where(F.col("kind").isNotNull())
+    return scanned.select("path", "seq", kind.alias("kind"), value.alias("value"), *carry)
 
 
 def with_versions(clean: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:

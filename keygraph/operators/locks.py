@@ -48,7 +48,7 @@ def wait_times(requests: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) ->
         lags={"predecessor": Lag("seq", 1), "ahead_released": Lag("released_at", 1)}, bucket_width=bucket_width,
     )
     gap = F.timestamp_diff("MICROSECOND", F.col("requested_at"), F.col("ahead_released"))
-    wait = F.when(F.col("predecessor").isNull(), F.lit(0).cast("long")).otherwise(F.greatest(gap, F.lit(0).cast("long")))
+    wait = F.when(F.col("predecessor").isNull(), F.lit(0).cast("long")).when(gap > 0, gap).when(gap <= 0, F.lit(0).cast("long"))
     return scanned.select("resource", "seq", "predecessor", wait.alias("wait_us"))
 
 

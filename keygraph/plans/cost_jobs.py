@@ -248,7 +248,7 @@ def rollup_job(raw_nodes: DataFrame, raw_links: DataFrame, out: str, mode: str =
         rolled, _ = rollup_cumulative(v, good, max_iter=max_iter)
         value = F.col("cost").cast("double").alias("cost")
     elif mode == "conserving":
-        rolled, _ = rollup_conserving(v, good, max_iter=max_iter)
+        rolled, _ = rollup_conserving(v, good)
         value = F.col("total").cast("double").alias("total")
     else:
         raise ValueError("mode must be 'cumulative' or 'conserving'")

@@ -77,40 +77,41 @@ def rollup_cumulative(vertices: DataFrame, edges: DataFrame, max_iter: int = 100
     return state.select("id", "cost", "active"), rounds
 
 
-def rollup_conserving(vertices: DataFrame, edges: DataFrame, max_iter: int = 100) -> tuple[DataFrame, int]:
+def rollup_conserving(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, int]:
     """Conserving roll-up of ``vertices(id, cost)`` over ``edges(src, dst)``: ``(id, total)``.
 
-    Raises :class:`NotSettled` when shares still travel after ``max_iter`` rounds, which on
-    a graph of at most ``max_iter`` levels means it has a cycle.
+    A vertex sends once, when all its inputs have arrived, so every edge carries one share
+    and the rounds are as many as the graph has levels. Raises :class:`NotSettled` if
+    vertices are left waiting for each other, which is so exactly if there is a cycle.
     """
     e = cut_lineage(edges.select("src", "dst"))
-    vertices = cut_lineage(vertices.select("id", "cost"))
-    outdeg = cut_lineage(e.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_degree")))
-    own = vertices.select("id", F.col("cost").cast(MONEY).alias("amount"))
+    vertices = vertices.select("id", F.col("cost").cast(MONEY).alias("total"))
+    deg = degrees(e, vertices.select("id"))
+    state = cut_lineage(
+        deg.join(vertices, "id", "left")
+        .select("id", F.coalesce("total", F.lit(0).cast(MONEY)).alias("total"), "out_degree", F.col("in_degree").alias("waiting"), (F.col("in_degree") == 0).alias("ready"))
+        .repartition("id")
+    )
     laid = edges_by_src(e)
-    wave = cut_lineage(own.join(outdeg, "id").where(F.col("out_degree") > 0))
-    waves = [own]
     rounds = 0
     while True:
-        sent = wave.where(F.col("out_degree") > 0).select(
-            F.col("id").alias("src"), _share(F.col("amount"), F.col("out_degree")).alias("share")
+        sent = state.where(F.col("ready") & (F.col("out_degree") > 0)).select(
+            F.col("id").alias("src"), _share(F.col("total"), F.col("out_degree")).alias("share")
         )
-        arrived = laid.join(sent).groupBy(F.col("dst").alias("id")).agg(F.sum("share").cast(MONEY).alias("amount"))
-        arrived = cut_lineage(arrived.join(outdeg, "id", "left"))
-        if arrived.isEmpty():
+        arrived = laid.join(sent).groupBy(F.col("dst").alias("id")).agg(F.sum("share").cast(MONEY).alias("inflow"), F.count(F.lit(1)).alias("n"))
+        got = F.col("n").isNotNull()
+        state = cut_lineage(
+            state.join(arrived, "id", "left").select(
+                "id", F.when(got, (F.col("total") + F.col("inflow")).cast(MONEY)).otherwise(F.col("total")).alias("total"), "out_degree",
+                (F.col("waiting") - F.coalesce("n", F.lit(0))).alias("waiting"), (got & (F.col("waiting") == F.col("n"))).alias("ready"),
+            )
+        )
+        if state.where("ready").isEmpty():
             break
-        if rounds >= max_iter:
-            raise NotSettled(f"conserving roll-up did not drain after {max_iter} rounds: the graph has a cycle")
         rounds += 1
-        waves.append(arrived.select("id", "amount"))
-        wave = arrived
-    every = waves[0]
-    for w in waves[1:]:
-        every = every.unionByName(w)
-    totals = every.groupBy("id").agg(F.sum("amount").cast(MONEY).alias("total"))
-    ids = degrees(e, vertices.select("id")).select("id")
-    out = ids.join(totals, "id", "left").select("id", F.coalesce(F.col("total"), F.lit(0).cast(MONEY)).alias("total"))
-    return out, rounds
+    if not state.where("waiting > 0").isEmpty():
+        raise NotSettled("the graph has a cycle: some vertices wait for each other's costs")
+    return state.select("id", "total"), rounds
 
 
 def one_round_inflow(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -132,12 +133,13 @@ def allocate_costs(vertices: DataFrame, edges: DataFrame, mode: str = "cumulativ
     """Roll ``vertices(id, cost)`` up ``edges(src, dst)`` in either mode: ``(id, cost)``.
 
     ``mode`` is 'cumulative' (resending running totals) or 'conserving' (each cost counted
-    once). Raises :class:`NotSettled` when the roll-up does not settle in ``max_iter`` rounds.
+    once). Raises :class:`NotSettled` when the cumulative roll-up does not settle in
+    ``max_iter`` rounds, or when the graph of a conserving one has a cycle.
     """
     if mode == "cumulative":
         out, _ = rollup_cumulative(vertices, edges, max_iter)
         return out.select("id", "cost")
     if mode == "conserving":
-        out, _ = rollup_conserving(vertices, edges, max_iter)
+        out, _ = rollup_conserving(vertices, edges)
         return out.select("id", F.col("total").alias("cost"))
     raise ValueError(f"unknown mode {mode!r}: use 'cumulative' or 'conserving'")

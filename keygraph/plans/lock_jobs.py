@@ -149,7 +149,7 @@ WITH {_REQUESTS},
 w AS (SELECT resource, seq, requested_at, lag(seq) OVER win AS predecessor, lag(released_at) OVER win AS ahead_released
       FROM req WINDOW win AS (PARTITION BY resource ORDER BY seq)),
 x AS (SELECT *, CASE WHEN predecessor IS NULL THEN 0
-                     ELSE greatest(epoch_us(ahead_released) - epoch_us(requested_at), 0) END AS wait_us FROM w)
+                     WHEN ahead_released IS NOT NULL THEN greatest(epoch_us(ahead_released) - epoch_us(requested_at), 0) END AS wait_us FROM w)
 SELECT resource, count(*) AS requests, count(*) FILTER (WHERE wait_us > 0) AS waiting,
        count(*) FILTER (WHERE predecessor IS NOT NULL AND wait_us IS NULL) AS unknown_waits,
        sum(wait_us) FILTER (WHERE predecessor IS NOT NULL)::DOUBLE

@@ -12,25 +12,21 @@ de-duplication state.
 * :func:`track_latest` -- the latest row per key with deletes kept as tombstones: a
   streaming aggregation holding one state row per key; it keeps the highest ``seq``, so
   arrival order does not matter and a late put never revives a deleted key.
-* :func:`stream_change_feed` -- created / changed / deleted events per key, keeping per
-  key the last ``seq`` seen and whether the key exists.
+* :func:`stream_change_feed` -- created / changed / deleted events per key; events are
+  revised when rows arrive late.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keygraph.functions.keys import relative_key, valid_key, valid_op, within_scope
+from keygraph.operators.changelog import change_kinds
 from keygraph.sources.tables import stream_table
 
 WATCHED_KEY = "/shared/feature-flags"
-# Log files read per micro-batch. It bounds a micro-batch, and with it the rows one key
-# brings to the change feed's per-key state update.
+# Log files read per micro-batch; it bounds a micro-batch.
 FILES_PER_TRIGGER = 64
 
 
@@ -50,7 +46,7 @@ def _run(queries) -> None:
 
 
 def watch_key(changes: DataFrame, out: str, key: str = WATCHED_KEY) -> list:
-    """Start the watch of ``key``: values to ``out/events``, rows with an invalid op to ``out/quarantine``.
+    """Start the watch of ``key``: values to ``out/events``, and the log's rows with an invalid op to ``out/quarantine``.
 
     An event is a delete (value null; every delete emits, also of an absent key) or a put
     with a payload. Returns the started queries.
@@ -60,7 +56,7 @@ def watch_key(changes: DataFrame, out: str, key: str = WATCHED_KEY) -> list:
     events = mine.where(ok & ((F.col("op") == "delete") | F.col("payload").isNotNull())).select(
         "seq", "path", "op", F.when(F.col("op") == "put", F.col("payload")).alias("value"), "ts"
     )
-    bad = mine.where(~ok)
+    bad = changes.where(~ok)
     return [
         _file_sink(events, f"{out}/events", f"{out}/_checkpoints/events"),
         _file_sink(bad, f"{out}/quarantine", f"{out}/_checkpoints/quarantine"),
@@ -116,52 +112,41 @@ def track_latest(changes: DataFrame, out: str) -> list:
     return [q]
 
 
-_FEED_SCHEMA = "path string, seq long, kind string, value string, ts timestamp_ntz"
-_FEED_STATE = "last_seq long, present boolean"
-
-
-def _feed_key(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        last_seq, present = state.get
-    else:
-        last_seq, present = None, False
-    parts = [b for b in batches if len(b)]
-    if not parts:
-        return
-    rows = pd.concat(parts, ignore_index=True).drop_duplicates("seq").sort_values("seq", kind="stable")
-    if last_seq is not None:
-        rows = rows[rows["seq"] > last_seq]
-    kinds, values = [], []
-    for op, payload in zip(rows["op"].tolist(), rows["payload"].tolist()):
-        if op == "put":
-            has_value = payload is not None and not (isinstance(payload, float) and pd.isna(payload))
-            kinds.append(("changed" if present else "created") if has_value else None)
-            values.append(payload if has_value else None)
-            present = True
-        else:
-            kinds.append("deleted" if present else None)
-            values.append(None)
-            present = False
-    if len(rows):
-        state.update((int(rows["seq"].iloc[-1]), present))
-    out = pd.DataFrame({"path": rows["path"].tolist(), "seq": rows["seq"].tolist(), "kind": kinds, "value": values, "ts": rows["ts"].tolist()})
-    yield out[out["kind"].notna()]
+_LOG_SCHEMA = "path string, seq long, op string, payload string, ts timestamp_ntz"
+_FEED_SCHEMA = "path string, seq long, kind string, value string, ts timestamp_ntz, batch_id long"
 
 
 def stream_change_feed(changes: DataFrame, out: str) -> list:
-    """Start the change feed: ``(path, seq, kind, value, ts)`` events to ``out/events``.
+    """Start the change feed: revisions of created / changed / deleted events to ``out/events``.
 
-    Per key the state is the last ``seq`` processed and whether the key exists; rows of a
-    micro-batch are taken in ``seq`` order and rows at or below the last processed
-    ``seq`` (redelivered copies) are skipped. The result equals the batch feed when each
-    key's rows arrive in ``seq`` order across micro-batches, as a log delivers them.
+    Rows may arrive in any order. What an event is depends only on the row before it, so a
+    late row can change the events after it. Each micro-batch adds its rows to ``out/log``
+    and judges again all rows of its keys from its first new one on. :func:`read_feed`
+    takes the last revision of each event.
     """
-    ok = valid_op(F.col("op")) & valid_key(F.col("path"))
-    rows = changes.where(ok).select("path", "seq", "op", "payload", "ts")
-    events = rows.groupBy("path").applyInPandasWithState(
-        _feed_key, _FEED_SCHEMA, _FEED_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return [_file_sink(events, f"{out}/events", f"{out}/_checkpoints/events")]
+    rows_in = changes.where(valid_op(F.col("op")) & valid_key(F.col("path"))).select("path", "seq", "op", "payload", "ts")
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(f"{out}/log")
+        log = batch.sparkSession.read.schema(_LOG_SCHEMA).parquet(f"{out}/log")
+        first = batch.groupBy("path").agg(F.min("seq").alias("first"))
+        before = log.join(first, "path").where("seq < first").groupBy("path").agg(F.max("seq").alias("start"))
+        spans = first.join(before, "path", "left").select("path", "first", F.coalesce("start", "first").alias("start"))
+        rows = log.join(spans, "path").where("seq >= start").dropDuplicates(["path", "seq"])
+        events = change_kinds(rows, ["ts", "first"]).where("seq >= first").drop("first")
+        events.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{out}/events")
+
+    return [
+        rows_in.writeStream.option("checkpointLocation", f"{out}/_checkpoints/events")
+        .foreachBatch(revise).trigger(availableNow=True).start()
+    ]
+
+
+def read_feed(spark: SparkSession, out: str) -> DataFrame:
+    """``(path, seq, kind, value, ts)``: the last revision of every event of :func:`stream_change_feed`."""
+    revisions = spark.read.schema(_FEED_SCHEMA).parquet(f"{out}/events")
+    last = revisions.groupBy("path", "seq").agg(F.max_by(F.struct("kind", "value", "ts"), F.col("batch_id")).alias("e"))
+    return last.select("path", "seq", "e.kind", "e.value", "e.ts").where(F.col("kind").isNotNull())
 
 
 def read_events(spark: SparkSession, out: str, schema: str, key: list[str]) -> DataFrame:
@@ -193,7 +178,7 @@ def config_state_stream(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 def config_feed_stream(spark: SparkSession, root: str, out: str) -> DataFrame:
     _run(stream_change_feed(stream_table(spark, root, "config_changes", FILES_PER_TRIGGER), out))
-    return read_events(spark, out, _FEED_SCHEMA, ["path", "seq"])
+    return read_feed(spark, out)
 
 
 def config_watch_job(spark: SparkSession, root: str) -> DataFrame:

@@ -66,7 +66,7 @@ def test_cycle_without_source_stays_inactive(spark):
     rows = {r["id"]: (float(r["cost"]), r["active"]) for r in out.collect()}
     assert rows == {1: (1.0, False), 2: (1.0, False)}
     with pytest.raises(NotSettled):
-        rollup_conserving(v, e, max_iter=20)
+        rollup_conserving(v, e)
 
 
 def test_source_feeding_cycle_raises(spark):
