@@ -203,9 +203,8 @@ def _search(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             good = _compare_rest(labelled, sets, percent)
         else:
             pairs = _with_pivots(labelled, turn, percent)
-            pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            if turn == 0:  # most texts are settled by the smallest text they meet
-                pairs = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+            # One pivot for each text and round keeps the sets that move in proportion to the texts.
+            pairs = pairs.groupBy("a").agg(F.min_by("b", F.xxhash64("b", F.lit(turn)) if turn else F.col("b")).alias("b"))
             good = _confirm(pairs, sets, percent)
         good = cut_lineage(good)
         if not good.isEmpty():
