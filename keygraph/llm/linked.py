@@ -27,6 +27,15 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
     return moved.where("a <> b").distinct()
 
 
+def rough_groups(links: DataFrame) -> DataFrame:
+    """``(id, group)`` after a single contraction of ``links(a, b)``.
+
+    Vertices of one group are connected, but a component may still have several groups.
+    """
+    moved = _star(_star(links.where("a <> b").select("a", "b"), large=True), large=False)
+    return cut_lineage(moved.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("group")))
+
+
 def components(links: DataFrame) -> DataFrame:
     """``(id, component_id)`` for every vertex of ``links(a, b)`` but the smallest of each component.
 

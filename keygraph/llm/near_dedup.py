@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keygraph.llm.linked import components
+from keygraph.llm.linked import components, rough_groups
 from keygraph.llm.sketches import SKETCH_SCHEMA, CellCounts, maybe_repeated, merged_sketch, sketch_bits
 from keygraph.llm.word_encoder import gather
 from keygraph.llm.words import Words, mix, range_hashes, sliced_texts
@@ -24,9 +24,9 @@ from keygraph.session import cut_lineage
 PERMUTATIONS = 64
 ROWS_PER_BAND = 4
 #: Rounds in which every bucket compares its texts with one of them, before the rest is compared in full.
-PIVOT_ROUNDS = 3
-#: Texts whose sets are compared at once with a stream of others, and how many others one task streams.
-BLOCK_TEXTS = 64
+PIVOT_ROUNDS = 2
+#: Shingles whose texts are compared at once with a stream of others, and how many others one task streams.
+BLOCK_SHINGLES = 1 << 16
 STREAMED_TEXTS = 20_000
 
 
@@ -194,22 +194,18 @@ def near_duplicates(
 
 def _search(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components ``(id, component_id)`` of the texts that meet in buckets: ``entries(bucket, text)``."""
-    found = entries.sparkSession.createDataFrame([], "id long, component_id long")
-    for turn in range(PIVOT_ROUNDS + 1):
-        labelled = entries.join(found, F.col("text.rep") == F.col("id"), "left").select(
-            "bucket", "text", F.coalesce("component_id", "text.rep").alias("label")
+    labelled, links = entries.select("bucket", "text", F.col("text.rep").alias("label")), None
+    for turn in range(PIVOT_ROUNDS):
+        pairs = _with_pivots(labelled, turn, percent)
+        # One pivot for each text and round keeps the sets that move in proportion to the texts.
+        pairs = pairs.groupBy("a").agg(F.min_by("b", F.xxhash64("b", F.lit(turn)) if turn else F.col("b")).alias("b"))
+        good = cut_lineage(_confirm(pairs, sets, percent))
+        links = good if links is None else links.union(good)
+        # Labels only save comparisons here, so they need not be final before the last links are in.
+        labelled = entries.join(rough_groups(links), F.col("text.rep") == F.col("id"), "left").select(
+            "bucket", "text", F.coalesce("group", "text.rep").alias("label")
         )
-        if turn == PIVOT_ROUNDS:
-            good = _compare_rest(labelled, sets, percent)
-        else:
-            pairs = _with_pivots(labelled, turn, percent)
-            # One pivot for each text and round keeps the sets that move in proportion to the texts.
-            pairs = pairs.groupBy("a").agg(F.min_by("b", F.xxhash64("b", F.lit(turn)) if turn else F.col("b")).alias("b"))
-            good = _confirm(pairs, sets, percent)
-        good = cut_lineage(good)
-        if not good.isEmpty():
-            found = components(good.union(found))
-    return found
+    return components(links.union(_compare_rest(labelled, sets, percent)))
 
 
 def _with_pivots(labelled: DataFrame, turn: int, percent: int) -> DataFrame:
@@ -226,16 +222,20 @@ def _compare_rest(labelled: DataFrame, sets: DataFrame, percent: int) -> DataFra
     """Links between texts that share a bucket but no component, without listing their pairs.
 
     The largest component of a bucket is not compared with itself: only the others' texts
-    meet all texts of the bucket. They do so in blocks of up to ``BLOCK_TEXTS``, past which
-    the sets of the bucket's texts are streamed.
+    meet all texts of the bucket. They do so in blocks of about ``BLOCK_SHINGLES``, past which
+    the sets of the bucket's texts are streamed. Texts that meet the same component share
+    blocks, and components that few texts meet share a block too.
     """
-    labelled = labelled.select("bucket", F.col("text.rep").alias("id"), "label")
+    labelled = labelled.select("bucket", F.col("text.rep").alias("id"), F.col("text.n").alias("n"), "label")
     sizes = labelled.groupBy("bucket", "label").count()
     main = sizes.groupBy("bucket").agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count(F.lit(1)).alias("labels"))
     rest = cut_lineage(labelled.join(main.where("labels > 1"), "bucket").where("label <> main"))
-    homes = rest.groupBy("id", "label").agg(F.min("main").alias("home"))
-    shares = homes.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).alias("blocks"))
-    asking = homes.join(shares, "home").select("id", "label", F.xxhash64("home", F.pmod(F.xxhash64("id"), "blocks")).alias("block"))
+    homes = cut_lineage(rest.groupBy("id", "n", "label").agg(F.min("main").alias("home")))
+    blocks = (homes.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES + 1
+    shares = homes.groupBy("home").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("share"))
+    own = F.xxhash64("home", F.pmod(F.xxhash64("id"), "share"))
+    block = F.when(F.col("share") > 1, own).otherwise(F.pmod(F.xxhash64("home"), F.lit(blocks)))
+    asking = homes.join(shares, "home").select("id", "label", block.alias("block"))
     met = rest.select("bucket", "id").join(asking.select("id", "block"), "id").select("bucket", "block").distinct()
     met = cut_lineage(met.join(labelled, "bucket").select("block", "id", "label").distinct())
     parts = met.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / STREAMED_TEXTS).cast("int").alias("parts"))
