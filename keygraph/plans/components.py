@@ -23,15 +23,17 @@ from pyspark.sql import functions as F
 
 from keygraph.operators.graph import degrees, endpoints
 from keygraph.plans.hot_keys import Layout, lay_out
-from keygraph.plans.pregel import NotSettled
 from keygraph.session import cut_lineage
 
 
-def _propagate(ids: DataFrame, by_src: Layout, by_dst: Layout, max_rounds: int) -> DataFrame:
-    """``(id, fwd, bwd)``: smallest ancestor and descendant over the given edges, self included."""
+def _propagate(ids: DataFrame, by_src: Layout, by_dst: Layout) -> DataFrame:
+    """``(id, fwd, bwd)``: smallest ancestor and descendant over the given edges, self included.
+
+    Labels only ever drop, so the rounds end on every graph.
+    """
     start = ids.select("id", F.col("id").alias("fwd"), F.col("id").alias("bwd"), F.lit(True).alias("cf"), F.lit(True).alias("cb"))
     state = cut_lineage(start.repartition("id"))
-    for _ in range(max_rounds):
+    while True:
         f_front = state.where("cf").select(F.col("id").alias("src"), F.col("fwd").alias("m"))
         b_front = state.where("cb").select(F.col("id").alias("dst"), F.col("bwd").alias("m"))
         f_msgs = by_src.join(f_front).select(F.col("dst").alias("id"), F.col("m").alias("mf"), F.lit(None).cast("long").alias("mb"))
@@ -49,10 +51,9 @@ def _propagate(ids: DataFrame, by_src: Layout, by_dst: Layout, max_rounds: int)
         state = cut_lineage(nxt)
         if state.where(F.col("cf") | F.col("cb")).isEmpty():
             return state.select("id", "fwd", "bwd")
-    raise NotSettled(f"label propagation did not settle in {max_rounds} rounds")
 
 
-def strong_components(edges: DataFrame, max_passes: int = 100, max_rounds: int = 1000) -> DataFrame:
+def strong_components(edges: DataFrame) -> DataFrame:
     """Label every endpoint of ``edges(src, dst)`` with its component's smallest id: ``(id, component)``.
 
     Repeated edges count once and self-loops join nothing; a vertex on no cycle is its own
@@ -74,10 +75,10 @@ def strong_components(edges: DataFrame, max_passes: int = 100, max_rounds: int =
     if cyclic.isEmpty():
         return settled[0]
     pending = cyclic
-    for _ in range(max_passes):
+    while True:
         by_src = lay_out(live, "src", "dst")
         by_dst = lay_out(live, "dst", "src")
-        labels = _propagate(pending, by_src, by_dst, max_rounds)
+        labels = _propagate(pending, by_src, by_dst)
         # labels is already materialised, so both parts are plain filters of it
         done = labels.where(F.col("fwd") == F.col("bwd")).select("id", F.col("fwd").alias("component"))
         settled.append(done)
@@ -89,8 +90,6 @@ def strong_components(edges: DataFrame, max_passes: int = 100, max_rounds: int =
         live = live.join(s, "src").join(d, "dst").where((F.col("sf") == F.col("df")) & (F.col("sb") == F.col("db"))).select("src", "dst")
         live = cut_lineage(live)
         pending = rest.select("id")
-    else:
-        raise NotSettled(f"components not settled after {max_passes} passes")
     out = settled[0]
     for s in settled[1:]:
         out = out.unionByName(s)

@@ -11,13 +11,14 @@ object, and the frontier join is keyed by the path's tip.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keygraph.functions.paths import format_path
 from keygraph.plans.components import component_edges, strong_components
 from keygraph.plans.hot_keys import lay_out
-from keygraph.plans.pregel import NotSettled
 from keygraph.session import cut_lineage
 
 
@@ -25,20 +26,22 @@ class FrontierTooLarge(RuntimeError):
     """Raised instead of truncating when a path frontier exceeds its row limit."""
 
 
-def reach(edges: DataFrame, start: int, max_rounds: int = 10_000) -> DataFrame:
-    """Vertices reachable from ``start`` with their fewest-edge distance: ``(id, hops)``."""
+def reach(edges: DataFrame, start: int) -> DataFrame:
+    """Vertices reachable from ``start`` with their fewest-edge distance: ``(id, hops)``.
+
+    Every round but the last finds new vertices, so the rounds end on every graph.
+    """
     laid = lay_out(edges.select("src", "dst").distinct(), "src", "dst")
     spark = edges.sparkSession
     frontier = spark.createDataFrame([(int(start),)], "id long")
     seen = cut_lineage(frontier.withColumn("hops", F.lit(0)))
-    for hops in range(1, max_rounds + 1):
+    for hops in count(1):
         step = laid.join(frontier.withColumnRenamed("id", "src")).select(F.col("dst").alias("id")).distinct()
         new = cut_lineage(step.join(seen, "id", "left_anti"))
         if new.isEmpty():
             return seen
         seen = cut_lineage(seen.unionByName(new.withColumn("hops", F.lit(hops))))
         frontier = new
-    raise NotSettled(f"reach did not settle in {max_rounds} rounds")
 
 
 def simple_paths(edges: DataFrame, links: int) -> DataFrame:
@@ -55,13 +58,13 @@ def simple_paths(edges: DataFrame, links: int) -> DataFrame:
 
 
 def simple_cycles(
-    edges: DataFrame, max_length: int, labels: DataFrame | None = None, max_frontier: int = 50_000_000
+    edges: DataFrame, max_length: int, labels: DataFrame | None = None, max_frontier: int | None = None
 ) -> DataFrame:
     """Every simple directed cycle of 2 to ``max_length`` vertices: ``(path, cycle, length)``.
 
     ``cycle`` lists the vertices in link direction from the smallest id without repeating
-    it; ``path`` joins them with '->'. Self-loops are not cycles. Raises
-    :class:`FrontierTooLarge` when a round holds more than ``max_frontier`` partial paths.
+    it; ``path`` joins them with '->'. Self-loops are not cycles. With ``max_frontier``,
+    raises :class:`FrontierTooLarge` when a round holds more partial paths than that.
     """
     if max_length < 2:
         raise ValueError("max_length must be at least 2")
@@ -92,7 +95,7 @@ def simple_cycles(
         size = paths.count()
         if size == 0:
             break
-        if size > max_frontier:
+        if max_frontier is not None and size > max_frontier:
             raise FrontierTooLarge(f"{size} partial paths of {length + 1} vertices exceed the limit of {max_frontier}")
     cycles = found[0]
     for f in found[1:]:

@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from keygraph.functions.paths import closing_loop, format_path, min_position, occurrences, rotate
 from keygraph.plans.components import component_edges, strong_components
-from keygraph.plans.cycles import FrontierTooLarge
 from keygraph.session import cut_lineage
 
 
@@ -76,22 +75,16 @@ def canonicalize_cycles(paths: DataFrame) -> DataFrame:
     return cycles.select(format_path(F.col("cycle")).alias("path"), "cycle", F.size("cycle").cast("int").alias("length"))
 
 
-def path_set_cycles(edges: DataFrame, num_iter: int = 10, max_paths: int = 50_000_000) -> DataFrame:
-    """Cycles as the path-set search reports them: ``(path, cycle, length)``.
-
-    Raises :class:`FrontierTooLarge` when the held paths exceed ``max_paths`` rows.
-    """
+def path_set_cycles(edges: DataFrame, num_iter: int = 10) -> DataFrame:
+    """Cycles as the path-set search reports them: ``(path, cycle, length)``."""
     labels = strong_components(edges)
     e = cut_lineage(component_edges(edges, labels, keep_exits=True).withColumnRenamed("component", "c"))
     held = None
     received = None
     for _ in range(num_iter):
         new_paths = cut_lineage(extend_paths(held, received, e))
-        size = new_paths.count()
-        if size == 0:
+        if new_paths.isEmpty():
             break
-        if size > max_paths:
-            raise FrontierTooLarge(f"{size} held paths exceed the limit of {max_paths}")
         receivers = new_paths.select("c", "v").distinct()
         kept = held.join(receivers, ["c", "v"], "left_anti") if held is not None else None
         held = cut_lineage(new_paths if kept is None else kept.unionByName(new_paths))
