@@ -108,29 +108,36 @@ def hold_report(requests: DataFrame) -> DataFrame:
 def overlapping_holds(requests: DataFrame, bucket_ms: int = 60_000) -> DataFrame:
     """Pairs of entries on one resource whose half-open holding intervals share an instant.
 
-    Time is cut into ``bucket_ms`` buckets. Every entry is listed under each bucket its
-    interval covers, and is looked up only in the bucket where it starts. Of two
-    overlapping entries, the one that starts later (ties by ``seq``) starts inside the
-    other's interval, so the pair meets in exactly one bucket and needs no
-    de-duplication. A busy resource is split over its time range, and the candidates in
-    a bucket are the entries covering it times the entries starting in it, not all pairs
-    of the resource.
+    Time is cut into buckets of ``bucket_ms``, and again into buckets 4, 16, 64, ... times
+    as wide. Every entry is listed at the one width that fits its own length, under the
+    few buckets it covers there, and looked up in the bucket of every width where it
+    starts. Of two overlapping entries, the one that starts later (ties by ``seq``) starts
+    inside the other's interval, so the pair meets in exactly one bucket and needs no
+    de-duplication. However long a hold is, it makes a few rows at most.
     """
     start = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("requested_at"))
     end = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("released_at"))
-    width = bucket_ms * 1000
+    # Bucket widths in microseconds, up to the first that spans every 64-bit time.
+    widths = [bucket_ms * 1000]
+    while widths[-1] < 1 << 60:
+        widths.append(widths[-1] * 4)
     held = requests.where(F.col("released_at").isNotNull()).select(
         "resource", "seq", start.alias("s"), end.alias("e")
     ).where(F.col("e") > F.col("s"))
-    covering = held.withColumn("bucket", F.explode(F.sequence(F.floor(F.col("s") / width), F.floor((F.col("e") - 1) / width))))
-    starting = held.withColumn("bucket", F.floor(F.col("s") / width))
+    all_widths = F.array(*[F.lit(w).cast("long") for w in widths])
+    bucket = lambda t: F.floor(t / F.col("width"))
+    fitting = F.element_at(F.filter(all_widths, lambda w: w >= F.col("e") - F.col("s")), 1)
+    covering = held.withColumn("width", fitting).withColumn("bucket", F.explode(F.sequence(bucket(F.col("s")), bucket(F.col("e") - 1))))
+    # Widths that no entry is listed at need no look-up; there are at most len(widths) of them.
+    used = F.broadcast(held.select(fitting.alias("width")).distinct())
+    starting = held.withColumn("width", F.explode(all_widths)).join(used, "width", "left_semi").withColumn("bucket", bucket(F.col("s")))
     a = covering.alias("a")
     b = starting.alias("b")
     earlier = (F.col("a.s") < F.col("b.s")) | ((F.col("a.s") == F.col("b.s")) & (F.col("a.seq") < F.col("b.seq")))
     pairs = a.join(
         b,
-        (F.col("a.resource") == F.col("b.resource")) & (F.col("a.bucket") == F.col("b.bucket")) & earlier
-        & (F.col("b.s") < F.col("a.e")),
+        (F.col("a.resource") == F.col("b.resource")) & (F.col("a.width") == F.col("b.width"))
+        & (F.col("a.bucket") == F.col("b.bucket")) & earlier & (F.col("b.s") < F.col("a.e")),
     )
     shared = F.least(F.col("a.e"), F.col("b.e")) - F.col("b.s")
     return pairs.select(

@@ -40,3 +40,19 @@ def test_overlaps_match_all_pairs(spark):
     got = {(r["resource"], r["first_seq"], r["second_seq"], r["overlap_ms"]) for r in overlapping_holds(df, bucket_ms=60_000).collect()}
     assert got == brute_force(rows)
     assert len(overlapping_holds(df, bucket_ms=60_000).collect()) == len(got)
+
+
+def test_long_holds_match_all_pairs_with_few_rows(spark):
+    """Holds from a millisecond to four months on one resource, also starting before 1970."""
+    rng = random.Random(8)
+    month = 30 * 86_400_000
+    lengths = [1, 59_999, 60_001, 240_000, 86_400_000, month, 4 * month]
+    rows = [("/locks/a", seq, start := rng.randrange(0, 5 * month), start + rng.choice(lengths)) for seq in range(80)]
+    rows.append(("/locks/a", 80, -2_000_000_000_000, 4 * month))
+    df = spark.createDataFrame(
+        [(r, q, _ts(s), _ts(e)) for r, q, s, e in rows],
+        "resource string, seq long, requested_at timestamp_ntz, released_at timestamp_ntz",
+    )
+    got = [(r["resource"], r["first_seq"], r["second_seq"], r["overlap_ms"]) for r in overlapping_holds(df).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == brute_force(rows)
