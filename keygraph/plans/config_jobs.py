@@ -15,7 +15,7 @@ from keygraph.functions.keys import valid_key
 from keygraph.operators import changelog as cl
 from keygraph.operators.updates import apply_updates, replay_updates
 from keygraph.session import run_folder
-from keygraph.sources.tables import read_table, write_table
+from keygraph.sources.tables import publish_table, read_table, write_table
 
 # Tenant subtree used by the scoped reports.
 TENANT_PREFIX = "/tenants/t0000001"
@@ -121,12 +121,12 @@ def config_hot_paths(spark: SparkSession, root: str) -> DataFrame:
 def rebuild_state_job(raw_changes: DataFrame, out: str) -> DataFrame:
     """Write the key store the log implies to ``out/snapshot`` and the rejected rows to ``out/quarantine``.
 
-    Each run writes a new snapshot folder; readers switch to it, which replaces the
-    previous snapshot without deleting it.
+    Both tables replace those of an earlier run to ``out`` once they are complete; read them
+    with :func:`keygraph.sources.tables.read_published`.
     """
     good, bad = cl.clean_log(raw_changes)
-    write_table(bad, f"{out}/quarantine")
-    return write_table(cl.rebuild_state(good), f"{out}/snapshot")
+    publish_table(bad, f"{out}/quarantine")
+    return publish_table(cl.rebuild_state(good), f"{out}/snapshot")
 
 
 def config_rebuild_state_job(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -34,3 +37,22 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def publish_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new version of the table ``path`` and make it the one that readers get.
+
+    The version is announced only after it is complete, so a failed run leaves the previous
+    one in place. Older versions stay on disk for readers that still use them.
+    """
+    spark, version = df.sparkSession, uuid.uuid4().hex
+    write_table(df, f"{path}/versions/{version}")
+    entry = spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("published_at"))
+    entry.write.mode("append").parquet(f"{path}/published")
+    return read_published(spark, path)
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a table written by :func:`publish_table`."""
+    version = spark.read.parquet(f"{path}/published").agg(F.max_by("version", "published_at")).first()[0]
+    return spark.read.parquet(f"{path}/versions/{version}")

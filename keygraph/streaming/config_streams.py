@@ -208,3 +208,11 @@ def config_feed_stream_job(spark: SparkSession, root: str) -> DataFrame:
     from keygraph.session import run_folder
 
     return config_feed_stream(spark, root, run_folder(spark, "config_feed_stream"))
+
+
+def config_watch_snapshot_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Every new value of the keys that the store snapshot lists, as their watchers would see them."""
+    from keygraph.session import run_folder
+    from keygraph.sources.tables import read_table
+
+    return config_watch_listed(spark, root, read_table(spark, root, "config_state"), run_folder(spark, "config_watch_snapshot_keys"))

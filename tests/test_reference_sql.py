@@ -55,6 +55,7 @@ CASES = {
     "config_apply_updates_job": (config_jobs.config_apply_updates_job, config_jobs.ONE_BATCH_MERGE_SQL),
     "config_watch_job": (config_streams.config_watch_job, config_jobs.WATCHED_KEY_EVENTS_SQL),
     "config_watch_scoped_stream": (config_streams.config_watch_scoped_stream, config_jobs.SCOPED_EVENTS_SQL),
+    "config_watch_snapshot_keys": (config_streams.config_watch_snapshot_keys, config_jobs.LISTED_KEYS_EVENTS_SQL),
     "config_state_stream_job": (config_streams.config_state_stream_job, config_jobs.TOMBSTONE_STATE_SQL),
     "config_feed_stream_job": (config_streams.config_feed_stream_job, config_jobs.CHANGE_FEED_SQL),
     "lock_first_claim": (lock_jobs.lock_first_claim, lock_jobs.FIRST_CLAIMS_SQL),
