@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 
+from keygraph.llm import near_dedup
 from keygraph.llm.chunked_bpe import decode_ids, encode_texts
 from keygraph.llm.decontaminate import drop_contaminated, find_benchmark_passages
 from keygraph.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
@@ -64,22 +65,42 @@ def test_exact_duplicates(docs):
     assert exact_duplicates(docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("size", [2, 5])
-def test_near_duplicates(docs, size):
-    rows = {r["doc_id"]: r["text"] or "" for r in docs.where("doc_id is not null").collect()}
+def all_pairs_components(rows: dict[int, str], size: int) -> dict[int, tuple[int, int]]:
+    """``{id: (set size, smallest linked id)}`` by comparing every text with every other."""
     sets = {}
     for i, text in rows.items():
         w = words_of(text.lower())
         sets[i] = {tuple(w[j : j + size]) for j in range(max(1, len(w) - size + 1))} if w else set()
+    links = [(a, b) for a in rows for b in rows if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     component = {i: i for i in rows}
     for _ in rows:
-        for a in rows:
-            for b in rows:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    component[a] = component[b] = min(component[a], component[b])
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    return {i: (len(sets[i]), component[i]) for i in rows}
+
+
+@pytest.mark.parametrize("size", [2, 5])
+def test_near_duplicates(docs, size):
+    rows = {r["doc_id"]: r["text"] or "" for r in docs.where("doc_id is not null").collect()}
     got = near_duplicates(docs, shingle_words=size).collect()
     assert len(got) == docs.count()
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got if r["doc_id"] is not None} == {i: (len(sets[i]), component[i]) for i in rows}
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got if r["doc_id"] is not None} == all_pairs_components(rows, size)
+
+
+def test_near_duplicates_that_pivots_miss(spark, monkeypatch):
+    """Chains of texts with a common passage: neighbours are linked, most texts and their pivot are not."""
+    monkeypatch.setattr(near_dedup, "PIVOT_ROUNDS", 1)
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 500)
+    monkeypatch.setattr(near_dedup, "STREAMED_TEXTS", 7)
+    passage, rows = made_up_text(50, 60), {}
+    for chain in range(4):
+        words = made_up_text(60 + chain, 150).split()
+        for step in range(12):
+            rows[(step * 7 + chain * 13) % 48 + 100 * chain] = passage + " " + " ".join(words[6 * step : 6 * step + 60])
+    table = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
+    expected = all_pairs_components(rows, 5)
+    assert 1 < len({c for _, c in expected.values()}) < len(rows) / 2
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates(table).collect()} == expected
 
 
 def test_near_duplicates_of_an_empty_table(docs):
