@@ -240,3 +240,17 @@ def rebuild_state(clean: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) ->
     deletes = clean.where(F.col("op") == "delete").groupBy("path").agg(F.max("seq").alias("last_delete"))
     out = latest.join(deletes, "path", "left").where(F.col("last_delete").isNull() | (F.col("g.last_put") > F.col("last_delete")))
     return out.select("path", F.col("g.payload").alias("payload"), (F.col("g.puts") - 1).cast("int").alias("version"), F.col("g.mtime").alias("mtime"))
+
+
+def rollback_writes(clean: DataFrame, as_of: int) -> DataFrame:
+    """The writes that give every key its value at log position ``as_of`` back: ``(path, op, payload, expected_version)``.
+
+    Keys whose value is the same now are left out; a key without a value counts like an
+    absent one. ``op`` is 'delete' for keys that had no value, 'create' for keys that are
+    absent now, else 'put'. ``expected_version`` is the version now, null for 'create'.
+    """
+    old = rebuild_state(clean.where(F.col("seq") <= as_of)).select("path", F.col("payload").alias("old"))
+    now = rebuild_state(clean).select("path", F.col("payload").alias("now"), F.col("version").alias("expected_version"))
+    op = F.when(F.col("old").isNull(), "delete").when(F.col("expected_version").isNull(), "create").otherwise("put")
+    changed = old.join(now, "path", "full").where(~F.col("old").eqNullSafe(F.col("now")))
+    return changed.select("path", op.alias("op"), F.col("old").alias("payload"), "expected_version")

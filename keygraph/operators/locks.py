@@ -148,6 +148,40 @@ def overlapping_holds(requests: DataFrame, bucket_ms: int = 60_000) -> DataFrame
     )
 
 
+def waits_between_clients(open_entries: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """``(src, dst)``: clients and others they wait for, enough to reach everyone ahead of them.
+
+    Every entry names the clients 1, 2, 4, 8, ... places ahead in its queue. Whoever is
+    ahead can be reached over a few such steps, so a queue of n entries gives about
+    n log n waits instead of one for each pair.
+    """
+    placed = sequence_scan(open_entries, ["resource"], ["seq"], counts={"position": RunningCount(F.lit(1))}, bucket_width=bucket_width)
+    placed = cut_lineage(placed.select("resource", "client_id", "position"))
+    steps = F.transform(F.sequence(F.lit(0), F.lit(62)), lambda i: F.call_function("shiftleft", F.lit(1).cast("long"), i))
+    asking = placed.select(
+        "resource", F.col("client_id").alias("src"),
+        F.explode(F.filter(steps, lambda s: s <= F.col("position"))).alias("step"), "position",
+    ).select("resource", "src", (F.col("position") - F.col("step")).alias("position"))
+    ahead = placed.select("resource", "position", F.col("client_id").alias("dst"))
+    return asking.join(ahead, ["resource", "position"]).where("src <> dst").select("src", "dst").distinct()
+
+
+def blocked_entries(open_entries: DataFrame, deadlocks: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Open entries behind another client of their own deadlock.
+
+    ``deadlocks`` holds ``(client_id, deadlock, clients)``. ``blocked_by`` is the closest
+    such entry ahead: the one before the run of entries of the same client.
+    """
+    group = ["resource", "deadlock"]
+    mine = open_entries.select("seq", "resource", "client_id").join(deadlocks, "client_id")
+    after = sequence_scan(mine, group, ["seq"], lags={"before": Lag("seq"), "client_before": Lag("client_id")}, bucket_width=bucket_width)
+    starts = (~F.col("client_before").eqNullSafe(F.col("client_id"))).cast("int")
+    runs = sequence_scan(after.withColumn("starts", starts), group, ["seq"], counts={"run": RunningCount(F.col("starts"))}, bucket_width=bucket_width)
+    runs = cut_lineage(runs.withColumn("run", F.col("run") + F.col("starts")))
+    ahead = runs.where("starts = 1 and before is not null").select(*group, "run", F.col("before").alias("blocked_by"))
+    return runs.join(ahead, [*group, "run"]).select("seq", "resource", "client_id", "blocked_by", "deadlock", "clients")
+
+
 def valid_spans(spans: DataFrame, require_run: bool = False) -> tuple[DataFrame, DataFrame]:
     """``(valid, quarantine)``: a span is valid with an end not before its start (and a run)."""
     reason = F.when(F.col("end_ms").isNull(), F.lit("no_end")).when(F.col("end_ms") < F.col("start_ms"), F.lit("end_before_start"))

@@ -81,33 +81,11 @@ def _next_at_level_above(explicit: DataFrame, bucket_width: int) -> DataFrame:
     return q.select("path", "seq", F.coalesce(F.col("next_in"), F.col("next_out")).alias("nxt"))
 
 
-def replay_updates(state: DataFrame, updates: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Replay every request in ``seq`` order against the snapshot: final ``(path, payload, version, applied)``.
+def _applied(live: DataFrame, bucket_width: int) -> DataFrame:
+    """The rows of ``live(path, seq, op, payload, expected_version, v0)`` that apply in ``seq`` order.
 
-    Requests never create a key, so only snapshot keys are replayed, and keys without an
-    applicable request keep their snapshot row with ``applied`` 0. The ordered replay is
-    computed without sending a key's requests to one task:
-
-    * a request expecting any version (-1) always applies while the key exists, so the
-      number of them before a request is a running count;
-    * an explicit request ``r`` applies exactly when the explicit requests applied before
-      it number ``level(r) = expected_version - snapshot version - (any-version requests
-      before r)``. The applied explicit requests are therefore the chain that starts at
-      the first request of level 0 and moves each time to the first later request one
-      level up;
-    * each request's successor in that chain is found by a bucketed as-of lookup, and
-      the chain is followed from its start by pointer doubling: round ``j`` knows the
-      first ``2^j`` links and the ``2^j``-th successor of every request, so a chain of
-      length ``m`` takes about ``log2(m)`` rounds of joins on request ids.
-
-    A key ends absent when any applied request deletes it. Otherwise its version grows by
-    the number of applied requests and its payload is that of the last applied put.
+    Deletes count like puts here, so the answer holds up to a key's first applied delete.
     """
-    valid, _ = split_updates(updates)
-    current = state.select("path", F.col("version").alias("v0"))
-    # Versions only grow while a key exists, so a request expecting a version below the
-    # snapshot's can never apply.
-    live = valid.join(current, "path").where((F.col("expected_version") == -1) | (F.col("expected_version") >= F.col("v0")))
     any_version = F.col("expected_version") == -1
     scanned = sequence_scan(
         live.select("path", "seq", "op", "payload", "expected_version", "v0"), ["path"], ["seq"],
@@ -136,8 +114,77 @@ def replay_updates(state: DataFrame, updates: DataFrame, bucket_width: int = DEF
     for c in chain[1:]:
         links = links.unionByName(c)
     chained = explicit.join(links, ["path", "seq"], "left_semi").select("path", "seq", "op", "payload")
-    wildcards = scanned.where(any_version).select("path", "seq", "op", "payload")
-    applied = chained.unionByName(wildcards)
+    return chained.unionByName(scanned.where(any_version).select("path", "seq", "op", "payload"))
+
+
+def judge_updates(state: DataFrame, updates: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """What becomes of every request in ``seq`` order, ties by ``update_id``: ``(update_id, path, seq, outcome)``.
+
+    ``outcome`` is 'applied' or why not: 'bad_op'; 'no_key' (the key is absent by then);
+    'stale' or 'ahead' (the expected version is below or above the key's). Exact repeats
+    count once. Rows need a path.
+    """
+    valid, invalid = split_updates(updates)
+    placed = sequence_scan(
+        valid.select("update_id", "path", "op", "payload", "expected_version", F.col("seq").alias("at")), ["path"], ["at", "update_id"],
+        counts={"seq": RunningCount(F.lit(1))}, bucket_width=bucket_width,
+    )
+    placed = cut_lineage(placed.join(state.select("path", F.col("version").alias("v0")), "path", "left"))
+    live = placed.where((F.col("expected_version") == -1) | (F.col("expected_version") >= F.col("v0"))).where("v0 is not null")
+    applied = _applied(live, bucket_width).select("path", "seq", F.lit(True).alias("applied"))
+    marked = placed.join(applied, ["path", "seq"], "left").withColumn("applied", F.coalesce("applied", F.lit(False)))
+    run = sequence_scan(
+        marked, ["path"], ["seq"], bucket_width=bucket_width,
+        counts={
+            "applied_before": RunningCount(F.col("applied").cast("int")),
+            "deletes_before": RunningCount((F.col("applied") & (F.col("op") == "delete")).cast("int")),
+        },
+    )
+    outcome = (
+        F.when(F.col("v0").isNull() | (F.col("deletes_before") > 0), "no_key").when(F.col("applied"), "applied")
+        .when(F.col("expected_version") < F.col("v0") + F.col("applied_before"), "stale").otherwise("ahead")
+    )
+    judged = run.select("update_id", "path", F.col("at").alias("seq"), outcome.alias("outcome"))
+    return judged.unionByName(invalid.select("update_id", "path", "seq", F.lit("bad_op").alias("outcome")))
+
+
+def outcomes_by_client(judged: DataFrame, writers: DataFrame) -> DataFrame:
+    """Per client the requests, and how many had each outcome; requests without a writer share a null client."""
+    named = judged.join(writers.select("update_id", "client_id").distinct(), "update_id", "left")
+    return named.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("requests"),
+        *[F.count_if(F.col("outcome") == o).alias(o) for o in ("applied", "bad_op", "no_key", "stale", "ahead")],
+    )
+
+
+def replay_updates(state: DataFrame, updates: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Replay every request in ``seq`` order against the snapshot: final ``(path, payload, version, applied)``.
+
+    Requests never create a key, so only snapshot keys are replayed, and keys without an
+    applicable request keep their snapshot row with ``applied`` 0. The ordered replay is
+    computed without sending a key's requests to one task:
+
+    * a request expecting any version (-1) always applies while the key exists, so the
+      number of them before a request is a running count;
+    * an explicit request ``r`` applies exactly when the explicit requests applied before
+      it number ``level(r) = expected_version - snapshot version - (any-version requests
+      before r)``. The applied explicit requests are therefore the chain that starts at
+      the first request of level 0 and moves each time to the first later request one
+      level up;
+    * each request's successor in that chain is found by a bucketed as-of lookup, and
+      the chain is followed from its start by pointer doubling: round ``j`` knows the
+      first ``2^j`` links and the ``2^j``-th successor of every request, so a chain of
+      length ``m`` takes about ``log2(m)`` rounds of joins on request ids.
+
+    A key ends absent when any applied request deletes it. Otherwise its version grows by
+    the number of applied requests and its payload is that of the last applied put.
+    """
+    valid, _ = split_updates(updates)
+    current = state.select("path", F.col("version").alias("v0"))
+    # Versions only grow while a key exists, so a request expecting a version below the
+    # snapshot's can never apply.
+    live = valid.join(current, "path").where((F.col("expected_version") == -1) | (F.col("expected_version") >= F.col("v0")))
+    applied = _applied(live, bucket_width)
     per_key = applied.groupBy("path").agg(
         F.count(F.lit(1)).alias("applied"),
         F.max((F.col("op") == "delete").cast("int")).alias("deleted"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keygraph.operators.graph import degrees, endpoints
-from keygraph.plans.components import component_edges, component_members, strong_components
+from keygraph.plans.components import component_edges, component_members, release_order, strong_components
 from keygraph.plans.cycles import cycle_members, reach, simple_cycles, simple_paths
 from keygraph.plans.path_set_cycles import path_set_cycles
 from keygraph.plans.pregel import min_label_propagation
@@ -101,6 +101,11 @@ def call_cycle_members(spark: SparkSession, root: str) -> DataFrame:
     return cycle_members(simple_cycles(links(spark, root), CYCLE_MAX_LENGTH))
 
 
+def call_order_job(spark: SparkSession, root: str) -> DataFrame:
+    """The call graph in bottom-up release order, members of a cycle together; written to a fresh run folder."""
+    return write_table(release_order(links(spark, root)), f"{run_folder(spark, 'call_order')}/stages")
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the queries above; the
 # tests compare each query with it. Components come from the reachability closure.
 
@@ -133,6 +138,15 @@ SELECT l.src, l.dst, s.component
 FROM links l JOIN comp s ON s.id = l.src JOIN comp d ON d.id = l.dst
 WHERE s.component = d.component AND s.component IN (SELECT component FROM big)"""
 
+RELEASE_ORDER_SQL = f"""
+WITH RECURSIVE {_CLOSURE},
+between AS (SELECT DISTINCT s.component AS a, d.component AS b FROM links l JOIN comp s ON s.id = l.src JOIN comp d ON d.id = l.dst
+            WHERE s.component <> d.component),
+steps(component, stage) AS (
+  SELECT component, 0 FROM comp UNION SELECT b.a, s.stage + 1 FROM steps s JOIN between b ON b.b = s.component)
+SELECT comp.id, comp.component, stage FROM comp JOIN (SELECT component, max(stage) AS stage FROM steps GROUP BY component) m
+ON m.component = comp.component"""
+
 MIN_ANCESTOR_SQL = f"""
 WITH RECURSIVE {_CLOSURE}
 SELECT ids.id, least(ids.id, coalesce(min(r.a), ids.id)) AS label FROM ids LEFT JOIN reach r ON r.b = ids.id GROUP BY ids.id"""

@@ -119,3 +119,33 @@ def component_edges(edges: DataFrame, labels: DataFrame, min_size: int = 2, keep
         d = labels.select(F.col("id").alias("dst"), F.col("component").alias("dst_component"))
         out = out.join(d, "dst").where(F.col("component") == F.col("dst_component")).drop("dst_component")
     return out.select("src", "dst", "component")
+
+
+def release_order(edges: DataFrame) -> DataFrame:
+    """Every vertex with its component and the stage at which it can be released: ``(id, component, stage)``.
+
+    A component that links to no other has stage 0; any other comes one stage after the
+    last of those it links to. Components pass their stage on once, when all they link to
+    are placed, so every link between components is used once.
+    """
+    labels = cut_lineage(strong_components(edges))
+    callers = labels.select(F.col("id").alias("src"), F.col("component").alias("caller"))
+    callees = labels.select(F.col("id").alias("dst"), F.col("component").alias("callee"))
+    links = edges.select("src", "dst").distinct().join(callers, "src").join(callees, "dst").where("caller <> callee")
+    links = cut_lineage(links.select(F.col("callee").alias("src"), F.col("caller").alias("dst")).distinct())
+    laid = lay_out(links, "src", "dst")
+    waiting = links.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("waiting"))
+    state = labels.select(F.col("component").alias("id")).distinct().join(waiting, "id", "left").select(
+        "id", F.lit(0).alias("stage"), F.coalesce("waiting", F.lit(0)).alias("waiting"), F.col("waiting").isNull().alias("ready")
+    )
+    state = cut_lineage(state.repartition("id"))
+    while not state.where("ready").isEmpty():
+        placed = state.where("ready").select(F.col("id").alias("src"), F.col("stage").alias("below"))
+        arrived = laid.join(placed).groupBy(F.col("dst").alias("id")).agg((F.max("below") + 1).alias("least"), F.count(F.lit(1)).alias("n"))
+        state = cut_lineage(
+            state.join(arrived, "id", "left").select(
+                "id", F.greatest("stage", "least").alias("stage"), (F.col("waiting") - F.coalesce("n", F.lit(0))).alias("waiting"),
+                F.coalesce(F.col("waiting") == F.col("n"), F.lit(False)).alias("ready"),
+            )
+        )
+    return labels.join(state.select(F.col("id").alias("component"), "stage"), "component").select("id", "component", "stage")

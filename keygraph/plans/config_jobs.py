@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from keygraph.functions.keys import valid_key
 from keygraph.operators import changelog as cl
-from keygraph.operators.updates import apply_updates, replay_updates
-from keygraph.session import run_folder
+from keygraph.operators.updates import apply_updates, judge_updates, outcomes_by_client, replay_updates
+from keygraph.session import cut_lineage, run_folder
 from keygraph.sources.tables import publish_table, read_table, write_table
 
 # Tenant subtree used by the scoped reports.
@@ -155,6 +155,19 @@ def config_replay_updates_job(spark: SparkSession, root: str) -> DataFrame:
     return replay_updates_job(state(spark, root), updates(spark, root), run_folder(spark, "config_replay_updates"))
 
 
+def config_updates_by_client(spark: SparkSession, root: str) -> DataFrame:
+    """Write requests, applied writes and rejections by reason per client, to find writers that work from stale versions."""
+    judged = judge_updates(state(spark, root), updates(spark, root))
+    return outcomes_by_client(judged, read_table(spark, root, "config_update_writers"))
+
+
+def config_rollback_job(spark: SparkSession, root: str) -> DataFrame:
+    """The versioned writes that return the key store to the middle of the log, written as a plan."""
+    log = cut_lineage(clean(spark, root))
+    middle = log.select(F.expr("(min(seq) + max(seq)) div 2")).scalar()
+    return write_table(cl.rollback_writes(log, middle), f"{run_folder(spark, 'config_rollback')}/writes")
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the queries above; the
 # tests compare each query with it.
 
@@ -281,6 +294,28 @@ agg AS (
   FROM gen GROUP BY path)
 SELECT path, payload, CAST(puts - 1 AS INTEGER) AS version, mtime FROM agg"""
 
+_STORE_AT = """
+  SELECT path, CAST(count(*) - 1 AS INTEGER) AS version, max_by(payload, CASE WHEN payload IS NOT NULL THEN seq END) AS payload
+  FROM (SELECT *, max(CASE WHEN op = 'delete' THEN seq END) OVER (PARTITION BY path) AS gone FROM clean WHERE {rows}) r
+  WHERE op = 'put' AND (gone IS NULL OR seq > gone) GROUP BY path"""
+ROLLBACK_SQL = f"""
+WITH {_CLEAN},
+middle AS (SELECT (min(seq) + max(seq)) // 2 AS as_of FROM clean),
+old AS ({_STORE_AT.format(rows="seq <= (SELECT as_of FROM middle)")}),
+now AS ({_STORE_AT.format(rows="true")})
+SELECT coalesce(old.path, now.path) AS path,
+       CASE WHEN old.payload IS NULL THEN 'delete' WHEN now.path IS NULL THEN 'create' ELSE 'put' END AS op,
+       old.payload, now.version AS expected_version
+FROM old FULL JOIN now ON old.path = now.path WHERE old.payload IS DISTINCT FROM now.payload"""
+
+FIRST_AND_NEW_VALUES_SQL = """
+WITH keys AS (SELECT DISTINCT path FROM config_updates)
+SELECT k.path, 'first' AS origin, -1 AS seq, s.payload AS value FROM keys k LEFT JOIN config_state s ON s.path = k.path
+WHERE s.path IS NULL OR s.payload IS NOT NULL
+UNION ALL
+SELECT path, 'change', seq, CASE WHEN op = 'put' THEN payload END FROM (SELECT DISTINCT * FROM config_changes)
+WHERE path IN (SELECT path FROM keys) AND op IN ('put', 'delete') AND (op = 'delete' OR payload IS NOT NULL)"""
+
 ONE_BATCH_MERGE_SQL = """
 WITH u AS (SELECT DISTINCT * FROM config_updates WHERE op IN ('put', 'delete')),
 m AS (SELECT u.* FROM u JOIN config_state s ON s.path = u.path

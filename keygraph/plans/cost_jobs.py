@@ -21,13 +21,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keygraph.functions.coerce import to_decimal, to_int, to_long, wrap_to_int
+from keygraph.functions.coerce import coerce_columns, to_decimal, to_int, to_long, unreadable_values, wrap_to_int
 from keygraph.operators.graph import degrees, drop_isolated, endpoints, graph_vertices, in_degrees, out_degrees, sources, triplets
 from keygraph.plans.costs import one_round_inflow, rollup_conserving, rollup_cumulative
 from keygraph.session import cut_lineage, run_folder
 from keygraph.sources.tables import read_table, write_table
 
 NODE_COLS = ["node_id", "kind", "action_ref", "cost_text", "legacy_code", "label", "updated_at"]
+NODE_TYPES = {"action_ref": "int", "cost_text": "decimal", "legacy_code": "int"}
 
 
 def nodes(spark: SparkSession, root: str) -> DataFrame:
@@ -130,6 +131,23 @@ def cost_nodes_typed(spark: SparkSession, root: str) -> DataFrame:
     return typed_nodes(nodes(spark, root))
 
 
+def load_nodes_job(raw: DataFrame, out: str, strict: bool = False) -> DataFrame:
+    """Write the typed node table to ``out/nodes`` and return the unreadable values, written to ``out/unreadable``.
+
+    The typed table holds every column of the nodes without an unreadable value. With
+    ``strict`` the first such value fails the job instead, with the name of its column.
+    """
+    rows = raw.dropDuplicates()
+    typed = coerce_columns(rows, NODE_TYPES, on_error="raise" if strict else "null")
+    write_table(typed if strict else typed.dropna(subset=list(NODE_TYPES)), f"{out}/nodes")
+    return write_table(unreadable_values(rows, NODE_TYPES, "node_id"), f"{out}/unreadable")
+
+
+def cost_nodes_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """The raw cost node export loaded into typed columns; returns every value that cannot be read, with its reason."""
+    return load_nodes_job(nodes(spark, root), run_folder(spark, "cost_nodes_load"))
+
+
 def cost_graph_validate(spark: SparkSession, root: str) -> DataFrame:
     """Data problems: ``(node_id, issue, rows)`` for repeated rows, conflicting rows, unlisted endpoints."""
     raw = nodes(spark, root)
@@ -315,6 +333,18 @@ STRICT_INT_READ_SQL = f"""
 WITH {_ONE_NODE}
 SELECT node_id, action_ref, {_ACTION_INT} AS value, ({_ACTION_INT}) IS NOT NULL AS ok FROM nodes1"""
 
+UNREADABLE_VALUES_SQL = f"""
+WITH rows1 AS (SELECT DISTINCT * FROM cost_nodes)
+SELECT node_id, 'action_ref' AS column_name, action_ref AS value,
+       CASE WHEN action_ref IS NULL THEN 'null' WHEN {_WHOLE} THEN 'does_not_fit' ELSE 'not_a_number' END AS reason
+FROM rows1 WHERE ({_ACTION_INT}) IS NULL
+UNION ALL
+SELECT node_id, 'cost_text', cost_text,
+       CASE WHEN cost_text IS NULL THEN 'null' WHEN {_NUMBER} THEN 'does_not_fit' ELSE 'not_a_number' END
+FROM rows1 WHERE ({_EXACT_COST}) IS NULL
+UNION ALL
+SELECT node_id, 'legacy_code', NULL, 'null' FROM rows1 WHERE legacy_code IS NULL"""
+
 STRICT_LONG_READ_SQL = f"""
 WITH {_ONE_NODE}
 SELECT node_id, action_ref, CASE WHEN {_WHOLE} THEN TRY_CAST(action_ref AS BIGINT) END AS value,

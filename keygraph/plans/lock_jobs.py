@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keygraph.operators import locks
-from keygraph.session import run_folder
+from keygraph.plans.components import strong_components
+from keygraph.session import cut_lineage, run_folder
 from keygraph.sources.tables import read_table, write_table
 
 # Leases of the semaphore ranked by the multi-lease queue report.
@@ -57,6 +59,23 @@ def lock_queue_job(spark: SparkSession, root: str) -> DataFrame:
     return queue_job(requests(spark, root), run_folder(spark, "lock_queue"))
 
 
+def deadlock_job(reqs: DataFrame, out: str) -> DataFrame:
+    """Write the entries that block each other to ``out/blocked``; no deadlock gives no rows.
+
+    Clients that wait for each other in a circle form a deadlock, named by its smallest
+    client. Entries without a client or already released take no part.
+    """
+    waiting = cut_lineage(reqs.where("released_at is null and client_id is not null").select("seq", "resource", "client_id"))
+    members = strong_components(locks.waits_between_clients(waiting)).select(F.col("id").alias("client_id"), F.col("component").alias("deadlock"))
+    sizes = members.groupBy("deadlock").agg(F.count(F.lit(1)).alias("clients")).where("clients > 1")
+    return write_table(locks.blocked_entries(waiting, cut_lineage(members.join(sizes, "deadlock"))), f"{out}/blocked")
+
+
+def lock_deadlock_job(spark: SparkSession, root: str) -> DataFrame:
+    """Clients still queued for locks that wait for each other in a circle, with the entries that block them."""
+    return deadlock_job(requests(spark, root), run_folder(spark, "lock_deadlocks"))
+
+
 def span_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Task spans from fastest to slowest, ties in task order."""
     valid, _ = locks.valid_spans(spans(spark, root))
@@ -99,6 +118,19 @@ WITH {_REQUESTS}
 SELECT resource, seq, client_id, requested_at, count(*) OVER (PARTITION BY resource) AS requests FROM req
 QUALIFY row_number() OVER (PARTITION BY resource ORDER BY seq) = 1"""
 
+DEADLOCKS_SQL = """
+WITH RECURSIVE open AS (SELECT DISTINCT seq, resource, client_id FROM lock_requests WHERE released_at IS NULL AND client_id IS NOT NULL),
+waits AS (SELECT DISTINCT a.client_id AS a, b.client_id AS b FROM open a JOIN open b
+          ON a.resource = b.resource AND b.seq < a.seq AND a.client_id <> b.client_id),
+reach(a, b) AS (SELECT a, b FROM waits UNION SELECT r.a, w.b FROM reach r JOIN waits w ON w.a = r.b),
+mutual AS (SELECT r.a, r.b FROM reach r JOIN reach q ON q.a = r.b AND q.b = r.a),
+dead AS (SELECT a AS client_id, min(b) AS deadlock, count(*) AS clients FROM mutual GROUP BY a HAVING count(*) > 1)
+SELECT o.seq, o.resource, o.client_id, max(p.seq) AS blocked_by, d.deadlock, d.clients
+FROM open o JOIN dead d ON d.client_id = o.client_id
+JOIN open p ON p.resource = o.resource AND p.seq < o.seq AND p.client_id <> o.client_id
+JOIN dead e ON e.client_id = p.client_id AND e.deadlock = d.deadlock
+GROUP BY o.seq, o.resource, o.client_id, d.deadlock, d.clients"""
+
 HOLD_REPORT_SQL = f"""
 WITH {_REQUESTS},
 h AS (SELECT *, epoch_us(released_at) - epoch_us(requested_at) AS hold_us FROM req)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,3 +57,11 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete version of a table written by :func:`publish_table`."""
     version = spark.read.parquet(f"{path}/published").agg(F.max_by("version", "published_at")).first()[0]
     return spark.read.parquet(f"{path}/versions/{version}")
+
+
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`publish_table` has completed a version of the table ``path``."""
+    try:
+        return not spark.read.parquet(f"{path}/published").isEmpty()
+    except AnalysisException:  # no such folder, or no complete file in it
+        return False

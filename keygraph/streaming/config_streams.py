@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keygraph.functions.keys import relative_key, valid_key, valid_op, within_scope
-from keygraph.operators.changelog import change_kinds
-from keygraph.sources.tables import stream_table
+from keygraph.operators.changelog import change_kinds, lookup
+from keygraph.sources.tables import is_published, publish_table, read_published, stream_table
 
 WATCHED_KEY = "/shared/feature-flags"
 # Log files read per micro-batch; it bounds a micro-batch.
@@ -216,3 +216,30 @@ def config_watch_snapshot_keys(spark: SparkSession, root: str) -> DataFrame:
     from keygraph.sources.tables import read_table
 
     return config_watch_listed(spark, root, read_table(spark, root, "config_state"), run_folder(spark, "config_watch_snapshot_keys"))
+
+
+def config_watch_with_first_values(spark: SparkSession, root: str, keys: DataFrame, state: DataFrame, out: str) -> DataFrame:
+    """Watch ``keys``, starting from what ``state`` holds: ``(path, origin, seq, value)``.
+
+    The first start notes the keys and their values in ``out/watched``; restarts go on with
+    these. A key has a 'first' row with ``seq`` -1, null if ``state`` lacks it; a key that is
+    there without a value has none. Every new value follows as a 'change'.
+    """
+    if not is_published(spark, f"{out}/watched"):
+        publish_table(lookup(keys, state), f"{out}/watched")
+    watched = read_published(spark, f"{out}/watched")
+    _run(watch_keys(stream_table(spark, root, "config_changes", FILES_PER_TRIGGER), watched, out))
+    changes = read_events(spark, out, "seq long, path string, op string, value string", ["path", "seq"])
+    first = watched.where("not present or payload is not null")
+    return first.select("path", F.lit("first").alias("origin"), F.lit(-1).cast("long").alias("seq"), F.col("payload").alias("value")).unionByName(
+        changes.select("path", F.lit("change").alias("origin"), "seq", "value")
+    )
+
+
+def config_watch_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    """Watch every key that write requests name: its snapshot value first, then each new value."""
+    from keygraph.session import run_folder
+    from keygraph.sources.tables import read_table
+
+    keys, state = read_table(spark, root, "config_updates"), read_table(spark, root, "config_state")
+    return config_watch_with_first_values(spark, root, keys, state, run_folder(spark, "config_watch_keys"))

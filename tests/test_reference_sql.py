@@ -16,6 +16,7 @@ CASES = {
     "cost_text_to_decimal": (cost_jobs.cost_text_to_decimal, cost_jobs.EXACT_DECIMAL_READ_SQL),
     "legacy_code_to_int": (cost_jobs.legacy_code_to_int, cost_jobs.WRAPPED_INT_READ_SQL),
     "cost_nodes_typed": (cost_jobs.cost_nodes_typed, cost_jobs.TYPED_NODES_SQL),
+    "cost_nodes_load_job": (cost_jobs.cost_nodes_load_job, cost_jobs.UNREADABLE_VALUES_SQL),
     "cost_graph_validate": (cost_jobs.cost_graph_validate, cost_jobs.GRAPH_PROBLEMS_SQL),
     "cost_graph_vertices": (cost_jobs.cost_graph_vertices, cost_jobs.GRAPH_VERTICES_SQL),
     "cost_endpoints": (cost_jobs.cost_endpoints, cost_jobs.ENDPOINTS_SQL),
@@ -34,6 +35,7 @@ CASES = {
     "call_component_edges": (call_jobs.call_component_edges, call_jobs.SCC_EDGES_SQL),
     "call_min_ancestor_label": (call_jobs.call_min_ancestor_label, call_jobs.MIN_ANCESTOR_SQL),
     "call_paths_three": (call_jobs.call_paths_three, call_jobs.THREE_LINK_PATHS_SQL),
+    "call_order_job": (call_jobs.call_order_job, call_jobs.RELEASE_ORDER_SQL),
     "call_graph_without_hubs": (call_jobs.call_graph_without_hubs, call_jobs.HUB_FREE_LINKS_SQL),
     "call_cycle_job": (call_jobs.call_cycle_job, call_jobs.SIMPLE_CYCLES_SQL),
     "call_cycle_members": (call_jobs.call_cycle_members, call_jobs.CYCLE_MEMBERS_SQL),
@@ -53,12 +55,15 @@ CASES = {
     "config_hot_paths": (config_jobs.config_hot_paths, config_jobs.WRITE_LOAD_SQL),
     "config_rebuild_state_job": (config_jobs.config_rebuild_state_job, config_jobs.IMPLIED_STORE_SQL),
     "config_apply_updates_job": (config_jobs.config_apply_updates_job, config_jobs.ONE_BATCH_MERGE_SQL),
+    "config_rollback_job": (config_jobs.config_rollback_job, config_jobs.ROLLBACK_SQL),
+    "config_watch_keys_job": (config_streams.config_watch_keys_job, config_jobs.FIRST_AND_NEW_VALUES_SQL),
     "config_watch_job": (config_streams.config_watch_job, config_jobs.WATCHED_KEY_EVENTS_SQL),
     "config_watch_scoped_stream": (config_streams.config_watch_scoped_stream, config_jobs.SCOPED_EVENTS_SQL),
     "config_watch_snapshot_keys": (config_streams.config_watch_snapshot_keys, config_jobs.LISTED_KEYS_EVENTS_SQL),
     "config_state_stream_job": (config_streams.config_state_stream_job, config_jobs.TOMBSTONE_STATE_SQL),
     "config_feed_stream_job": (config_streams.config_feed_stream_job, config_jobs.CHANGE_FEED_SQL),
     "lock_first_claim": (lock_jobs.lock_first_claim, lock_jobs.FIRST_CLAIMS_SQL),
+    "lock_deadlock_job": (lock_jobs.lock_deadlock_job, lock_jobs.DEADLOCKS_SQL),
     "lock_hold_report": (lock_jobs.lock_hold_report, lock_jobs.HOLD_REPORT_SQL),
     "lock_wait_report": (lock_jobs.lock_wait_report, lock_jobs.WAIT_REPORT_SQL),
     "lock_overlap_check": (lock_jobs.lock_overlap_check, lock_jobs.OVERLAPPING_HOLDS_SQL),
