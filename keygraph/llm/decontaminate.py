@@ -1,8 +1,8 @@
 """Find benchmark passages in documents, also where single words were replaced.
 
-Spaced seeds compare a few words of a short stretch and ignore the others. Benchmark items
-are hashed at every position and documents at every second one, under each seed; a shared
-passage of ten words or more thus always has a position that both hash.
+Spaced seeds compare a few words of a short stretch and ignore the others. Documents and
+benchmark items are hashed at every position under each seed. Whichever three of fifteen
+words are replaced, one of the seeds still fits somewhere, so no overlap is missed.
 Around each hit, document and item are laid side by side, and the overlap is confirmed word
 by word. All of it is DataFrame functions.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Positions that are compared; the words at a dot may differ.
-SEEDS = ("##.#..###", "###.#.##")
+SEEDS = ("##.#..###", "###.#.##", "##...#.###")
 #: The item hashes are broadcast up to this many rows; beyond, Spark joins by shuffling.
 BROADCAST_ROWS = 2_000_000
 
@@ -23,22 +23,15 @@ def passage_words(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\s\p{Punct}]+"), lambda w: w != "")
 
 
-def _seed_hashes(words: str, seeds: tuple[str, ...], step: int) -> Column:
-    """One array per seed with the hashes of every ``step``-th position that the seed fits."""
-    def hashes(number: int, seed: str) -> Column:
-        last = F.size(words) - len(seed)
-        picked = [i for i, mark in enumerate(seed) if mark == "#"]
-        places = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step))).otherwise(F.array().cast("array<int>"))
-        return F.transform(places, lambda at: F.xxhash64(F.lit(number), *[F.get(words, at + i) for i in picked]))
+def _placed(table: DataFrame, seeds: tuple[str, ...], at: str) -> DataFrame:
+    """Hash ``table(id, words)`` at every position that a seed fits: ``(id, position, seed hash)``."""
+    def hashed(number: int, seed: str) -> Column:
+        picked = [F.get("words", F.col(at) + i) for i, mark in enumerate(seed) if mark == "#"]
+        return F.when(F.col(at) + len(seed) <= F.size("words"), F.xxhash64(F.lit(number), *picked))
 
-    return F.array(*[hashes(n, s) for n, s in enumerate(seeds)])
-
-
-def _placed(table: DataFrame, seeds: tuple[str, ...], at: str, step: int = 1) -> DataFrame:
-    """Explode the hashes of ``table(id, words)`` to ``(id, position, seed hash)``."""
     name = table.columns[0]
-    by_seed = table.select(name, F.explode(_seed_hashes("words", seeds, step)).alias("hashes"))
-    return by_seed.select(name, F.posexplode("hashes").alias("place", "hash")).select(name, (F.col("place") * step).alias(at), "hash")
+    places = table.select(name, "words", F.posexplode("words").alias(at, "word"))
+    return places.select(name, at, F.explode(F.array(*[hashed(n, s) for n, s in enumerate(seeds)])).alias("hash")).where("hash is not null")
 
 
 def find_benchmark_passages(
@@ -57,7 +50,7 @@ def find_benchmark_passages(
     if keys.count() <= BROADCAST_ROWS:
         keys = F.broadcast(keys)
     texts = docs.select(F.col(id_col).alias("id"), passage_words(F.col(text_col)).alias("words")).where("id is not null")
-    hits = _placed(texts, seeds, "at", step=2).join(keys, "hash").select("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    hits = _placed(texts, seeds, "at").join(keys, "hash").select("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
     side = hits.join(items.withColumnRenamed("words", "item_words"), "item").join(texts, "id")
     equal = F.transform("item_words", lambda w, i: (F.when(i + F.col("shift") >= 0, F.get("words", i + F.col("shift"))).eqNullSafe(w)).cast("int"))
     sized = side.select("id", "item", equal.alias("equal")).withColumn("n", F.least(F.lit(window), F.size("equal")))

@@ -7,6 +7,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -207,6 +208,15 @@ def test_benchmark_passages(spark, docs):
     assert drop_contaminated(both, benchmark.limit(0)).count() == both.count()
 
 
+def test_benchmark_passages_with_any_three_words_replaced(spark):
+    item = [f"w{i}" for i in range(15)]
+    edits = [(start, gone) for start in (0, 1) for gone in combinations(range(15), 3)]
+    texts = [" ".join(["before"] * start + ["edited" if i in gone else w for i, w in enumerate(item)]) for start, gone in edits]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert sorted(tuple(r) for r in find_benchmark_passages(table, benchmark).collect()) == [(i, 7, 12) for i in range(len(edits))]
+
+
 def test_preferences(spark):
     # Turns made up for the test.
     shared = [(0, "user", "hi"), (1, "assistant", "hello"), (2, "user", "well?")]
