@@ -29,7 +29,7 @@ BLOCKS = frozenset(
 )
 #: Elements that can hold several blocks; the innermost open ones decide what a block belongs to.
 HOLDERS = frozenset("article aside body details dialog div dl fieldset figure footer form header main menu nav ol section table ul".split())
-AROUND = frozenset("aside dialog footer form menu nav".split())
+AROUND = frozenset("aside dialog footer menu nav".split())
 #: Words in class, id and role attributes that name parts of a page around its article.
 AROUND_NAMES = frozenset(
     "ad ads adbox advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments commentlist complementary consent "
@@ -44,6 +44,8 @@ STOP_WORDS = frozenset(
     "au avec ce dans de du elle en est et il la le les mais ne par pas plus pour que qui se sont sur un une "
     "como con del el la las lo los más no para pero por se sin su sus una y".split()
 )
+#: Before one of these names, they tell how a page is laid out: "has-sidebar", "content-with-sidebar".
+LAYOUT_WORDS = frozenset("has have hide no show with without".split())
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -53,19 +55,44 @@ MIN_STOP_SHARE = 0.15
 MAX_LINK_SHARE = 0.5
 
 
-def _role(tag: str, attributes: str, outer: str) -> str:
-    """What an opening holder makes of its content: the article, something around it, or as outside."""
-    names = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z0-9-]+|(?<=[a-z])-", (m[1] or m[2] or m[3] or "").lower())}
-    if outer == "around" or tag in AROUND or names & AROUND_NAMES:
-        return "around"
-    if tag in ("article", "main"):
-        return "article"
-    return "around" if tag == "header" and outer != "article" else outer
+def _names_around(attributes: str) -> bool:
+    """Whether a class, id or role names a part around the article."""
+    for m in _NAMES.finditer(attributes):
+        for name in re.split(r"[^a-z0-9-]+", (m[1] or m[2] or m[3] or "").lower()):
+            words = re.split(r"(?<=[a-z])-", name)
+            if name in AROUND_NAMES or any(w in AROUND_NAMES and before not in LAYOUT_WORDS for before, w in zip(["", *words], words)):
+                return True
+    return False
+
+
+def _place(tag: str, attributes: str, outer: tuple[str, int, int]) -> tuple[str, int, int]:
+    """Where the content of an opening holder stands: its role, and how many named parts and forms are around it."""
+    role, named, forms = outer
+    if tag in AROUND or tag == "header" and role != "article":
+        role = "around"
+    elif tag in ("article", "main") and role != "around":
+        role = "article"
+    return role, named + (tag != "body" and _names_around(attributes)), forms + (tag == "form")
+
+
+def _settled(blocks: list[tuple[str, tuple[str, int, int], int]]) -> list[tuple[str, str, int]]:
+    """Decide which named parts and forms are around the article, and which ones hold it.
+
+    Those around every article of the page hold it, and so do forms around all its text.
+    """
+    article = min((named + forms for _, (role, named, forms), _ in blocks if role == "article"), default=0)
+    page = min((forms for text, (role, _, forms), links in blocks if role != "around" and links <= MAX_LINK_SHARE * len(text)), default=0)
+
+    def settle(role: str, named: int, forms: int) -> str:
+        inside = named + forms <= article if role == "article" else not named and forms <= page
+        return role if inside else "around"
+
+    return [(text, settle(*place), links) for text, place, links in blocks]
 
 
 def page_blocks(page: str) -> list[tuple[str, str, int]]:
     """``(text, role, characters in links)`` of every block with text, in page order."""
-    blocks, pieces, open_holders, linked, links = [], [], [("", "open")], 0, 0
+    blocks, pieces, open_holders, linked, links = [], [], [("", ("open", 0, 0))], 0, 0
 
     def close():
         nonlocal links
@@ -94,13 +121,13 @@ def page_blocks(page: str) -> list[tuple[str, str, int]]:
             if tag not in HOLDERS:
                 continue
             if not closing:
-                open_holders.append((tag, _role(tag, token[4] or token[7] or "", open_holders[-1][1])))
+                open_holders.append((tag, _place(tag, token[4] or token[7] or "", open_holders[-1][1])))
                 linked = False
             elif any(t == tag for t, _ in open_holders):
                 while open_holders.pop()[0] != tag:
                     pass
     close()
-    return blocks
+    return _settled(blocks)
 
 
 def main_text(page: str) -> str:

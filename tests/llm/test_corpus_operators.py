@@ -196,6 +196,23 @@ def test_main_text(spark):
     assert {(r["page_id"], r["text"], r["n_chars"]) for r in extract_main_text(rows).collect()} == {(1, want, len(want)), (2, "", 0), (None, "", 0)}
 
 
+SENTENCE = "The cat sat on the mat and it was a good day for all of them."
+COMMENT = "I like that one and it is the best of the bunch, said he."
+
+
+@pytest.mark.parametrize("page", [
+    '<body class="no-sidebar"><p>{}</p><div class="comments"><p>{}</p></div></body>',
+    '<body class="sidebar"><article><p>{}</p></article><div class="comments"><p>{}</p></div></body>',
+    '<div class="content-with-sidebar"><p>{}</p><div class="sidebar"><p>{}</p></div></div>',
+    '<div class="sidebar-left"><article><p>{}</p><div class="share"><p>{}</p></div></article></div>',
+    '<body><form id="page"><nav><a href="/">Home</a></nav><article><p>{}</p></article><div class="comments"><p>{}</p></div></form></body>',
+    '<body><form id="page"><nav><a href="/">Home</a></nav><p>{}</p><form class="search"><p>{}</p></form></form></body>',
+    '<article><p>{}</p></article><div class="related"><article><p>{}</p></article></div>',
+])
+def test_main_text_inside_wrappers(page):
+    assert main_text(page.format(SENTENCE, COMMENT)) == SENTENCE
+
+
 def test_benchmark_passages(spark, docs):
     item = made_up_text(9, 30)
     edited = item.split()
