@@ -134,10 +134,13 @@ def main_text(page: str) -> str:
     """The blocks of the article, joined by line feeds; empty if there are none.
 
     Short blocks follow the nearest decided block of their kind. Without any, those in an
-    article stay, and so do all others on a page that has no clear article text.
+    article stay, and so do all others on a page that has no clear article text. The share of
+    stop words tells only on pages where at least half of the long text reaches it; others
+    are in another language.
     """
     blocks = page_blocks(page)
     labels: list[bool | None] = []
+    unsure, reached, long_words = [], 0, 0
     for text, role, links in blocks:
         words = _WORD.findall(text.lower())
         if role == "around" or links > MAX_LINK_SHARE * len(text) and role != "article":
@@ -145,7 +148,15 @@ def main_text(page: str) -> str:
         elif len(words) < LONG_WORDS:
             labels.append(None)
         else:
-            labels.append(role == "article" or sum(w in STOP_WORDS for w in words) >= MIN_STOP_SHARE * len(words))
+            common = sum(w in STOP_WORDS for w in words) >= MIN_STOP_SHARE * len(words)
+            long_words += len(words)
+            reached += common * len(words)
+            if role != "article" and not common:
+                unsure.append(len(labels))
+            labels.append(role == "article" or common)
+    if 2 * reached < long_words:
+        for i in unsure:
+            labels[i] = True
     before = _nearest(labels, blocks, range(len(blocks)))
     after = _nearest(labels, blocks, range(len(blocks) - 1, -1, -1))
     kept, plain = [], not any(labels)

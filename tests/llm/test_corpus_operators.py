@@ -213,6 +213,16 @@ def test_main_text_inside_wrappers(page):
     assert main_text(page.format(SENTENCE, COMMENT)) == SENTENCE
 
 
+def test_main_text_in_other_languages():
+    russian = "Кошка сидела на старом ковре у окна и смотрела, как медленно падает первый снег."
+    polish = "Kot siedział na starym dywanie przy oknie i patrzył, jak powoli pada pierwszy śnieg."
+    for text in (russian, polish):
+        page = f"<h1>1</h1><p>{text}</p><p>{text}</p><p>{SENTENCE}</p><footer>{text}</footer>"
+        assert main_text(page) == f"1\n{text}\n{text}\n{SENTENCE}"
+    keywords = "cheap shoes boots sandals leather summer winter sale discount brand outlet"
+    assert main_text(f"<p>{SENTENCE}</p><p>{keywords}</p>") == SENTENCE
+
+
 def test_benchmark_passages(spark, docs):
     item = made_up_text(9, 30)
     edited = item.split()
