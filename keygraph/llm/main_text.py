@@ -14,19 +14,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BLOCKS = frozenset(
+    "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form "
+    "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
+)
+_ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^'">])*+"""
+#: Skipped whole: comments, self-closed drawings and formulas, and elements without article
+#: text. A drawing, formula, button or list of choices that is never closed ends at the next block.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|button|svg|math|iframe|object|canvas|title)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>"
+    rf"|<(?:svg|math)(?![\w:-]){_ATTRIBUTES}(?<=/)>"
+    rf"|<(script|style|noscript|template|textarea|iframe|object|canvas|title)(?![\w:-]){_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(svg|math|button|select)(?![\w:-]){_ATTRIBUTES}>"
+    rf"(?:[^<]*+(?:<(?!/?\2(?![\w:-]))[^<]*+)*+</\2\s*>|.*?(?=</?(?:{'|'.join(sorted(BLOCKS))})(?![\w:-])|\Z))"
+    rf"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({_ATTRIBUTES})>"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^<>]*)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)"
     r"|[^<]+|<",
     re.S | re.I,
 )
-BLOCKS = frozenset(
-    "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form "
-    "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
-)
 #: Elements that can hold several blocks; the innermost open ones decide what a block belongs to.
 HOLDERS = frozenset("article aside body details dialog div dl fieldset figure footer form header main menu nav ol section table ul".split())
 AROUND = frozenset("aside dialog footer menu nav".split())
@@ -103,7 +109,7 @@ def page_blocks(page: str) -> list[tuple[str, str, int]]:
         links = 0
 
     for token in _TOKEN.finditer(page):
-        tag = token[3] or token[6]
+        tag = token[4] or token[7]
         if tag is None:
             text = token[0]
             if text[0] != "<" or len(text) == 1:
@@ -111,7 +117,7 @@ def page_blocks(page: str) -> list[tuple[str, str, int]]:
                 if linked:
                     links += len(text)
             continue
-        tag, closing = tag.lower(), token[2] or token[5]
+        tag, closing = tag.lower(), token[3] or token[6]
         if tag == "br":
             pieces.append(" ")
         elif tag == "a":
@@ -121,7 +127,7 @@ def page_blocks(page: str) -> list[tuple[str, str, int]]:
             if tag not in HOLDERS:
                 continue
             if not closing:
-                open_holders.append((tag, _place(tag, token[4] or token[7] or "", open_holders[-1][1])))
+                open_holders.append((tag, _place(tag, token[5] or token[8] or "", open_holders[-1][1])))
                 linked = False
             elif any(t == tag for t, _ in open_holders):
                 while open_holders.pop()[0] != tag:

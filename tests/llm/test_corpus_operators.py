@@ -213,6 +213,14 @@ def test_main_text_inside_wrappers(page):
     assert main_text(page.format(SENTENCE, COMMENT)) == SENTENCE
 
 
+@pytest.mark.parametrize("skipped", [
+    '<svg class="icon"/>', "<math/>", "<svg><g><svg/></g></svg>", "<svg><path d='M0'>", "<button>Send", "<select><option>One<option>Two",
+    "<button><div>Send</div></button>", "<button>Send<p></p><button>Back</button>", "<svg-icon></svg-icon>",
+])
+def test_main_text_after_skipped_elements(skipped):
+    assert main_text(f"<article>{skipped}<p>{SENTENCE}</p><p>{COMMENT}</p><svg></svg></article>") == f"{SENTENCE}\n{COMMENT}"
+
+
 def test_main_text_in_other_languages():
     russian = "Кошка сидела на старом ковре у окна и смотрела, как медленно падает первый снег."
     polish = "Kot siedział na starym dywanie przy oknie i patrzył, jak powoli pada pierwszy śnieg."
