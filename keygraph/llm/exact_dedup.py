@@ -1,10 +1,10 @@
-"""Exact duplicates of whole texts, found by merging sorted runs of digests along a tree.
+"""Exact duplicates of whole texts, found by merging digests along a tree.
 
 Every text becomes a digest of its normalised form. Rows start in one of
 ``fan_in ** rounds`` slots chosen by id. In each round a slot sends its entries to the
 slots that differ from it in one digit only, by the matching digit of the digest. Each
-receiver merges the ``fan_in`` runs it gets and keeps one entry per digest: the smallest
-identifier and the number of texts. After the last round a digest has met all its copies.
+receiver groups what it gets from ``fan_in`` slots by hash aggregation and keeps one entry
+per digest: the smallest identifier and the number of texts. After the last round a digest has met all its copies.
 A text repeated millions of times thus moves as at most ``fan_in`` entries per slot.
 """
 
@@ -23,7 +23,7 @@ def normalised_text(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), SPACES, " ")
 
 
-def merge_runs(runs: DataFrame, fan_in: int, rounds: int) -> DataFrame:
+def merge_entries(entries: DataFrame, fan_in: int, rounds: int) -> DataFrame:
     """Merge ``(slot, digest, check, keep_id, n)`` entries until equal digests have met.
 
     ``check`` is a second, independent hash of the same text. Entries merge only if both
@@ -33,12 +33,12 @@ def merge_runs(runs: DataFrame, fan_in: int, rounds: int) -> DataFrame:
         weight = fan_in ** level
         digit = F.floor(F.col("slot") / weight) % fan_in
         wanted = F.floor(F.pmod("check", F.lit(fan_in**rounds)) / weight) % fan_in
-        runs = (
-            runs.withColumn("slot", (F.col("slot") + (wanted - digit) * weight).cast("int"))
+        entries = (
+            entries.withColumn("slot", (F.col("slot") + (wanted - digit) * weight).cast("int"))
             .groupBy("slot", "digest", "check")
             .agg(F.min("keep_id").alias("keep_id"), F.sum("n").alias("n"))
         )
-    return runs
+    return entries
 
 
 def exact_duplicates(
@@ -59,7 +59,7 @@ def exact_duplicates(
         )
     )
     first = digests.groupBy("slot", "digest", "check").agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("n"))
-    merged = merge_runs(first, fan_in, rounds).drop("slot")
+    merged = merge_entries(first, fan_in, rounds).drop("slot")
     # The answer goes back down through one entry per slot, which spreads the rows of a
     # large group over all slots.
     answers = first.select("slot", "digest", "check").join(merged, ["digest", "check"])
