@@ -1,8 +1,9 @@
 """Find benchmark passages in documents, also where single words were replaced.
 
 Spaced seeds compare a few words of a short stretch and ignore the others. Documents and
-benchmark items are hashed at every position under each seed. Whichever three of fifteen
-words are replaced, one of the seeds still fits somewhere, so no overlap is missed.
+benchmark items are hashed at every position under each seed. Whichever fifth of the words is
+replaced, one of the seeds still fits somewhere, so no overlap is missed. Short items have
+seeds of their own, which documents are hashed under only if there are such items.
 Around each hit, document and item are laid side by side, and the overlap is confirmed word
 by word. All of it is DataFrame functions.
 """
@@ -12,8 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Positions that are compared; the words at a dot may differ.
-SEEDS = ("##.#..###", "###.#.##", "##...#.###")
+#: Positions that are compared; the words at a dot may differ. By the fewest words of an item, up to the next number.
+SEEDS = {
+    1: ("#",),
+    2: ("##",),
+    3: ("###",),
+    4: ("####",),
+    5: ("####", "###.#", "##.##", "#.###"),
+    10: ("#####", "###.##", "##.#..##"),
+    12: ("##.#..###", "###.#.##", "##...#.###"),
+}
 #: The item hashes are broadcast up to this many rows; beyond, Spark joins by shuffling.
 BROADCAST_ROWS = 2_000_000
 
@@ -23,34 +32,43 @@ def passage_words(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\s\p{Punct}]+"), lambda w: w != "")
 
 
-def _placed(table: DataFrame, seeds: tuple[str, ...], at: str) -> DataFrame:
-    """Hash ``table(id, words)`` at every position that a seed fits: ``(id, position, seed hash)``."""
-    def hashed(number: int, seed: str) -> Column:
+def _placed(table: DataFrame, lengths: list[int], at: str) -> DataFrame:
+    """Hash ``table(id, words)`` at every position that a seed fits: ``(id, position, seed hash)``.
+
+    ``lengths`` are the keys of ``SEEDS`` to use. If the table has a column ``length``, each
+    row has only the seeds of its own.
+    """
+    def hashed(length: int, number: int, seed: str) -> Column:
         picked = [F.get("words", F.col(at) + i) for i, mark in enumerate(seed) if mark == "#"]
-        return F.when(F.col(at) + len(seed) <= F.size("words"), F.xxhash64(F.lit(number), *picked))
+        fits = F.col(at) + len(seed) <= F.size("words")
+        return F.when(fits & (F.col("length") == length) if own else fits, F.xxhash64(F.lit(length), F.lit(number), *picked))
 
-    name = table.columns[0]
-    places = table.select(name, "words", F.posexplode("words").alias(at, "word"))
-    return places.select(name, at, F.explode(F.array(*[hashed(n, s) for n, s in enumerate(seeds)])).alias("hash")).where("hash is not null")
+    name, own = table.columns[0], "length" in table.columns
+    places = table.select("*", F.posexplode("words").alias(at, "word"))
+    hashes = F.array(*[hashed(length, n, seed) for length in lengths for n, seed in enumerate(SEEDS[length])]).cast("array<bigint>")
+    return places.select(name, at, F.explode(hashes).alias("hash")).where("hash is not null")
 
 
 def find_benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
-    window: int = 15, percent: int = 80, seeds: tuple[str, ...] = SEEDS,
+    window: int = 15, percent: int = 80,
 ) -> DataFrame:
     """One row per document and benchmark item that overlap: id, item id, ``overlap_words``.
 
     They overlap if, laid side by side, at least ``percent`` % of some ``window`` words in a
     row are equal; for shorter items all their words form the window. ``overlap_words`` is
-    the number of equal words over the whole item. Items shorter than the shortest seed are
-    never found. Null ids and texts match nothing; rows that repeat an id give one result.
+    the number of equal words over the whole item. Below 80 %, some
+    overlaps may be missed. Null ids and texts match nothing; rows that repeat an id give one result.
     """
     items = benchmark.select(F.col(item_col).alias("item"), passage_words(F.col(text_col)).alias("words")).where("item is not null")
-    keys = _placed(items, seeds, "item_at")
+    words = F.least(F.lit(window), F.size("words"))
+    sized_items = items.withColumn("length", F.greatest(*[F.when(words >= length, length) for length in SEEDS])).where("length is not null")
+    lengths = sorted(r["length"] for r in sized_items.select("length").distinct().collect())
+    keys = _placed(sized_items, lengths, "item_at")
     if keys.count() <= BROADCAST_ROWS:
         keys = F.broadcast(keys)
     texts = docs.select(F.col(id_col).alias("id"), passage_words(F.col(text_col)).alias("words")).where("id is not null")
-    hits = _placed(texts, seeds, "at").join(keys, "hash").select("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    hits = _placed(texts, lengths, "at").join(keys, "hash").select("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
     side = hits.join(items.withColumnRenamed("words", "item_words"), "item").join(texts, "id")
     equal = F.transform("item_words", lambda w, i: (F.when(i + F.col("shift") >= 0, F.get("words", i + F.col("shift"))).eqNullSafe(w)).cast("int"))
     sized = side.select("id", "item", equal.alias("equal")).withColumn("n", F.least(F.lit(window), F.size("equal")))

@@ -252,6 +252,15 @@ def test_benchmark_passages_with_any_three_words_replaced(spark):
     assert sorted(tuple(r) for r in find_benchmark_passages(table, benchmark).collect()) == [(i, 7, 12) for i in range(len(edits))]
 
 
+def test_short_benchmark_items_with_any_fifth_of_their_words_replaced(spark):
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in range(1, 15)}
+    edits = [(n, gone) for n in items for gone in combinations(range(n), n // 5)]
+    texts = ["before " + " ".join("edited" if i in gone else w for i, w in enumerate(items[n])) for n, gone in edits]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
+    assert sorted(tuple(r) for r in find_benchmark_passages(table, benchmark).collect()) == [(i, n, n - len(gone)) for i, (n, gone) in enumerate(edits)]
+
+
 def test_preferences(spark):
     # Turns made up for the test.
     shared = [(0, "user", "hi"), (1, "assistant", "hello"), (2, "user", "well?")]
