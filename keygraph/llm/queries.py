@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from keygraph.llm.chunked_bpe import decode_ids, encode_texts
 from keygraph.llm.decontaminate import find_benchmark_passages
 from keygraph.llm.exact_dedup import exact_duplicates
+from keygraph.llm.importance import score_likeness
 from keygraph.llm.main_text import extract_main_text
 from keygraph.llm.near_dedup import near_duplicates
 from keygraph.llm.quality import score_quality
@@ -82,3 +83,8 @@ def document_token_round_trip(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_target_draw(spark: SparkSession, root: str) -> DataFrame:
+    """Draw a quarter of the documents, by preference those that read like the benchmark."""
+    return score_likeness(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

@@ -52,12 +52,13 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
 
 class Words:
     """The words of some texts: ``data[starts[i]:ends[i]]`` is word ``i``; the words of text
-    ``t`` are those from ``splits[t]`` to ``splits[t + 1]``."""
+    ``t`` are those from ``splits[t]`` to ``splits[t + 1]``. ``breaks`` tells for each byte value
+    whether it separates words; white space does so by default."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool = False):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool = False, breaks: np.ndarray = _IS_SPACE):
         self.data = _LOWER[data] if lower else data
         self.offsets = offsets
-        space = _IS_SPACE[data]
+        space = breaks[data]
         opens, closes = np.ones(len(data), bool), np.ones(len(data), bool)
         opens[1:], closes[:-1] = space[:-1], space[1:]
         filled = offsets[:-1] < offsets[1:]
