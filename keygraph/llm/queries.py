@@ -14,6 +14,7 @@ from keygraph.llm.chunked_bpe import decode_ids, encode_texts
 from keygraph.llm.decontaminate import find_benchmark_passages
 from keygraph.llm.exact_dedup import exact_duplicates
 from keygraph.llm.importance import score_likeness
+from keygraph.llm.line_dedup import remove_shared_lines
 from keygraph.llm.main_text import extract_main_text
 from keygraph.llm.near_dedup import near_duplicates
 from keygraph.llm.quality import score_quality
@@ -88,3 +89,9 @@ def document_token_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def document_target_draw(spark: SparkSession, root: str) -> DataFrame:
     """Draw a quarter of the documents, by preference those that read like the benchmark."""
     return score_likeness(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def document_shared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of each document when lines that three or more documents share are removed."""
+    left = remove_shared_lines(read_table(spark, root, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
