@@ -17,6 +17,7 @@ from keygraph.llm.importance import score_likeness
 from keygraph.llm.line_dedup import remove_shared_lines
 from keygraph.llm.main_text import extract_main_text
 from keygraph.llm.near_dedup import near_duplicates
+from keygraph.llm.phrases import cohesive_phrases
 from keygraph.llm.quality import score_quality
 from keygraph.llm.repeated_passages import remove_repeated_passages
 from keygraph.llm.token_files import token_file_report
@@ -95,3 +96,8 @@ def document_shared_lines(spark: SparkSession, root: str) -> DataFrame:
     """What stays of each document when lines that three or more documents share are removed."""
     left = remove_shared_lines(read_table(spark, root, "documents"))
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    return cohesive_phrases(read_table(spark, root, "documents"))
