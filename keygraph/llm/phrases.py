@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from keygraph.llm.words import Words, mix, range_hashes, sliced_texts
 from keygraph.session import cut_lineage
 
 #: A task passes its counts on after about this many words.
-HELD_WORDS = 1 << 21
+HELD_WORDS = 1 << 20
 #: Text bytes whose runs are counted together, on average.
 BUCKET_BYTES = 1 << 21
 #: Fingerprints are 64 bits wide; tests use fewer to make them collide.
@@ -56,14 +57,15 @@ class Runs:
         self.prints, self.starts, self.sizes = np.concatenate(prints), np.concatenate(starts), np.concatenate(sizes)
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """All lowest bytes, then all second ones and so on, so that empty high bytes compress to nothing."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+def _pack(values: np.ndarray) -> bytes:
+    """All lowest bytes, then all second ones and so on, compressed: high bytes are mostly empty."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    return zstandard.compress(planes.tobytes(), 1)
 
 
-def _unplanes(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def _rows(buckets, block: int, *columns) -> pa.RecordBatch:
@@ -80,6 +82,8 @@ def _count(batches, longest: int, bits: int, bucket_bits: int):
 
     def passed_on():
         found, place = np.concatenate(prints), np.concatenate(places)
+        prints.clear()
+        places.clear()
         order = np.argsort(found)
         found = found[order]
         first = np.flatnonzero(np.diff(found, prepend=~found[:1]))
@@ -90,7 +94,7 @@ def _count(batches, longest: int, bits: int, bucket_bits: int):
         spans = list(zip(edges[:-1].tolist(), edges[1:].tolist()))
         yield _rows(
             bucket[edges[:-1]].astype(np.int64), block,
-            [_planes(np.diff(found[a:b], prepend=np.uint64(0))) for a, b in spans], [_planes(place[a:b]) for a, b in spans], [_planes(counts[a:b]) for a, b in spans],
+            [_pack(np.diff(found[a:b], prepend=np.uint64(0))) for a, b in spans], [_pack(place[a:b]) for a, b in spans], [_pack(counts[a:b]) for a, b in spans],
         )
 
     for batch in batches:
@@ -106,7 +110,7 @@ def _count(batches, longest: int, bits: int, bucket_bits: int):
             if held >= HELD_WORDS:
                 yield from passed_on()
                 yield _rows([-1 - block], block, [np.concatenate(listed, axis=1).astype(np.int64).tobytes()], [b""], [b""])
-                prints, places, listed, held, block = [], [], [], 0, block + 1
+                listed, held, block = [], 0, block + 1
     if held:
         yield from passed_on()
         yield _rows([-1 - block], block, [np.concatenate(listed, axis=1).astype(np.int64).tobytes()], [b""], [b""])
@@ -146,7 +150,7 @@ def _merge(batches, min_count: int):
                 yield from frequent()
                 held = []
             now = bucket
-            held.append((np.cumsum(_unplanes(prints, np.uint64), dtype=np.uint64), _unplanes(places, np.uint32), _unplanes(counts, np.uint32), block))
+            held.append((np.cumsum(_unpack(prints, np.uint64), dtype=np.uint64), _unpack(places, np.uint32), _unpack(counts, np.uint32), block))
     if held:
         yield from frequent()
 
