@@ -186,14 +186,17 @@ def _spell_out(batches, longest: int, bits: int, wanted: np.ndarray):
 
 
 def frequent_runs(
-    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", longest: int = 3, min_count: int = 10, bits: int = FINGERPRINT_BITS
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", longest: int = 3, min_count: int = 10,
+    bits: int = FINGERPRINT_BITS,
 ) -> tuple[DataFrame, DataFrame]:
     """All runs of up to ``longest`` words that occur at least ``min_count`` times in a language.
 
     Returns ``(lang, phrase, size, n)`` and the number of words of each language as ``(lang, words)``.
+    Two runs with one fingerprint would go unnoticed only if both occurrences that are looked
+    up belong to the same run.
     """
-    texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    keyed = texts.select(F.xxhash64("lang", "text").alias("text_key"), F.xxhash64("lang").alias("lang_key"), "lang", "text")
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    keyed = texts.select(F.xxhash64("id", "lang", "text").alias("text_key"), F.xxhash64("lang").alias("lang_key"), "lang", "text")
     size = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bucket_bits = min(bits - 1, max(1, (size // BUCKET_BYTES).bit_length()))
     entries = keyed.select("text_key", "lang_key", "text").mapInArrow(partial(_count, longest=longest, bits=bits, bucket_bits=bucket_bits), _ENTRIES)
@@ -232,8 +235,8 @@ def _part(start: str, size: str) -> Column:
 
 
 def cohesive_phrases(
-    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", longest: int = 3, min_count: int = 10, covered: int = 50, top: int = 2000,
-    bits: int = FINGERPRINT_BITS,
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", longest: int = 3, min_count: int = 10,
+    covered: int = 50, top: int = 2000, bits: int = FINGERPRINT_BITS,
 ) -> DataFrame:
     """The ``top`` most cohesive phrases of each language: ``(lang, rank, phrase, a, l, r, n, score)``.
 
@@ -243,9 +246,10 @@ def cohesive_phrases(
     scores the first cut counts. ``l`` and ``r`` are the counts of both parts, ``n`` is the number of
     words of the language. A phrase goes if a longer one around it occurs at least
     ``covered`` % as often. Equal scores are ranked by ``a`` descending, then by phrase. Null
-    texts are empty, a null language is ``und``, and repeated rows count each time.
+    texts are empty, a null language is ``und``, and repeated rows count each time. Ids only help to find texts again
+    and may be null.
     """
-    runs, totals = frequent_runs(docs, text_col, lang_col, longest, min_count, bits)
+    runs, totals = frequent_runs(docs, id_col, text_col, lang_col, longest, min_count, bits)
     all_runs = longest * (totals.agg(F.sum("words")).first()[0] or 0)
     counts = runs.select("lang", "phrase", "n")
     cuts = runs.where("size > 1").select("lang", "phrase", "size", F.col("n").alias("a"), F.explode(F.expr("sequence(1, size - 1)")).alias("cut"))

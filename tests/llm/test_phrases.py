@@ -50,17 +50,24 @@ def rows():
     return made_up + odd
 
 
-@pytest.mark.parametrize("bits, top", [(64, 2000), (64, 5), (3, 2000)])
-def test_phrases(spark, monkeypatch, rows, bits, top):
-    """With 3-bit fingerprints every one is shared by many runs, which are then counted by their words."""
+@pytest.mark.parametrize("top", [2000, 5])
+def test_phrases(spark, monkeypatch, rows, top):
     monkeypatch.setattr(phrases, "BUCKET_BYTES", 1 << 14)
-    docs = spark.createDataFrame([(*r, "clash", 1) for r in rows], "text string, lang string, phrase string, n int").repartition(5)
-    got = cohesive_phrases(docs, top=top, bits=bits)
-    assert {tuple(r) for r in got.collect()} == plain_phrases(rows, top=top)
+    table = [(None if i % 9 == 0 else i // 2, *r, "clash", 1) for i, r in enumerate(rows)]
+    docs = spark.createDataFrame(table, "doc_id long, text string, lang string, phrase string, n int").repartition(5)
+    assert {tuple(r) for r in cohesive_phrases(docs, top=top).collect()} == plain_phrases(rows, top=top)
+
+
+def test_shared_fingerprints(spark):
+    """With 3-bit fingerprints, each one stands for runs of every partition, and no two partitions have a common run."""
+    rng = np.random.default_rng(2)
+    rows = [(" ".join(rng.choice([f"{w}{part}" for w in "abc"], 200)), "en", part) for part in range(5)]
+    docs = spark.createDataFrame(rows, "text string, lang string, doc_id int").repartitionById(5, F.col("doc_id"))
+    assert {tuple(r) for r in cohesive_phrases(docs, bits=3).collect()} == plain_phrases([r[:2] for r in rows])
 
 
 def test_longer_phrases_and_empty_tables(spark, rows):
-    docs = spark.createDataFrame(rows, "text string, lang string")
+    docs = spark.createDataFrame([(f"d{i}", *r) for i, r in enumerate(rows)], "doc_id string, text string, lang string")
     assert {tuple(r) for r in cohesive_phrases(docs, longest=5).collect()} == plain_phrases(rows, longest=5)
     assert cohesive_phrases(docs.limit(0)).count() == 0
 
