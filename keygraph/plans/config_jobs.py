@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keygraph.functions.keys import valid_key
 from keygraph.operators import changelog as cl
 from keygraph.operators.updates import apply_updates, judge_updates, outcomes_by_client, replay_updates
-from keygraph.session import cut_lineage, run_folder
+from keygraph.session import cut_lineage, run_folder, table_folder
 from keygraph.sources.tables import publish_table, read_table, write_table
 
 # Tenant subtree used by the scoped reports.
@@ -130,8 +130,8 @@ def rebuild_state_job(raw_changes: DataFrame, out: str) -> DataFrame:
 
 
 def config_rebuild_state_job(spark: SparkSession, root: str) -> DataFrame:
-    """The versioned key store rebuilt from the log alone, written as a snapshot table."""
-    return rebuild_state_job(changes(spark, root), run_folder(spark, "config_rebuild_state"))
+    """The versioned key store rebuilt from the log alone; its snapshot table replaces that of the run before."""
+    return rebuild_state_job(changes(spark, root), table_folder(spark, "config_rebuild_state", root))
 
 
 def apply_updates_job(snapshot: DataFrame, requests: DataFrame, out: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from keygraph.functions.coerce import coerce_columns, to_decimal, to_int, to_long, unreadable_values, wrap_to_int
 from keygraph.operators.graph import degrees, drop_isolated, endpoints, graph_vertices, in_degrees, out_degrees, sources, triplets
+from keygraph.plans.cost_flows import attribute_to_sinks, costliest_chains
 from keygraph.plans.costs import one_round_inflow, rollup_conserving, rollup_cumulative
 from keygraph.session import cut_lineage, run_folder
 from keygraph.sources.tables import read_table, write_table
@@ -218,8 +219,8 @@ def cost_mode_gap(spark: SparkSession, root: str) -> DataFrame:
     valid, good = valid_graph(spark, root)
     v = cut_lineage(valid.select(F.col("node_id").alias("id"), "cost"))
     good = cut_lineage(good.select("src", "dst"))
+    con, _ = rollup_conserving(v, good)  # raises on a cycle, which the other mode would follow without end
     cum, _ = rollup_cumulative(v, good)
-    con, _ = rollup_conserving(v, good)
     both = v.select("id").join(cum.select("id", F.col("cost").alias("cum")), "id").join(con.select("id", F.col("total").alias("con")), "id")
     return both.select(
         F.col("id").alias("node_id"), F.col("cum").cast("double").alias("cumulative"), F.col("con").cast("double").alias("conserving"),
@@ -284,6 +285,35 @@ def cost_rollup_conserving_job(spark: SparkSession, root: str) -> DataFrame:
     return rollup_job(nodes(spark, root), links(spark, root), run_folder(spark, "cost_rollup_conserving"), "conserving")
 
 
+def attribution_job(raw_nodes: DataFrame, raw_links: DataFrame, out: str) -> DataFrame:
+    """Write where the cost of each valid node ends up to ``out/attribution``, and return that table.
+
+    One row for each node and final receiver that it reaches: ``(node_id, sink_id, share, amount)``.
+    Raises when the valid graph has a cycle.
+    """
+    valid, good = _valid_parts(raw_nodes, raw_links)
+    shares = attribute_to_sinks(valid.select(F.col("node_id").alias("id")), good)
+    named = shares.select(F.col("id").alias("node_id"), F.col("sink").alias("sink_id"), "share").join(valid.select("node_id", "cost"), "node_id")
+    return write_table(named.select("node_id", "sink_id", "share", (F.col("cost").cast("double") * F.col("share")).alias("amount")), f"{out}/attribution")
+
+
+def cost_attribution_job(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every node's own cost ends up in each final receiver, written to a fresh run folder."""
+    return attribution_job(nodes(spark, root), links(spark, root), run_folder(spark, "cost_attribution"))
+
+
+def cost_costliest_chain_job(spark: SparkSession, root: str) -> DataFrame:
+    """The costliest chain of nodes into each final receiver: ``(sink_id, path, chain_cost)``, written to a fresh run folder."""
+    valid, good = _valid_parts(nodes(spark, root), links(spark, root))
+    chains = costliest_chains(valid.select(F.col("node_id").alias("id"), "cost"), good)
+    return write_table(chains.withColumnRenamed("sink", "sink_id"), f"{run_folder(spark, 'cost_costliest_chain')}/chains")
+
+
+def _valid_parts(raw_nodes: DataFrame, raw_links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    valid = cut_lineage(validate_nodes(raw_nodes)[0])
+    return valid, validate_links(raw_links, valid)[0].select("src", "dst")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Roll costs up a validated dependency graph.")
     parser.add_argument("--nodes", required=True, help="Parquet path of the raw node rows")

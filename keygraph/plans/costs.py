@@ -12,10 +12,8 @@ Every vertex has an own cost. A sender splits a cost equally over its out-edges
   unequal length downstream vertices count it more than once.
 * **conserving** -- ``total(v) = cost(v) + sum over in-edges u->v of total(u) / out_degree(u)``.
   Nothing is counted twice, and on an acyclic graph the totals of vertices without
-  out-edges sum to all costs. Because the rule is linear, each cost is pushed downstream
-  as a wave: round ``r`` carries the shares that travelled ``r`` edges, only the wave
-  front is joined to the edges, and the totals are one aggregation of all waves. A graph
-  with a cycle never drains, so the roll-up raises after ``max_iter`` rounds.
+  out-edges sum to all costs. A vertex sends its total once, when all its inputs have
+  arrived. In a graph with a cycle some vertices wait for each other, and the roll-up raises.
 
 Costs are ``DECIMAL(38, 12)`` throughout, so sums do not drift; each step is cast back
 to that type because Spark widens or narrows decimal scales per operator.
@@ -27,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keygraph.operators.graph import degrees
+from keygraph.plans.dependency_order import in_dependency_order
 from keygraph.plans.pregel import NotSettled, edges_by_src
 from keygraph.session import cut_lineage
 
@@ -37,11 +36,12 @@ def _share(total, out_degree):
     return (total.cast(MONEY) / out_degree.cast("int")).cast(MONEY)
 
 
-def rollup_cumulative(vertices: DataFrame, edges: DataFrame, max_iter: int = 100) -> tuple[DataFrame, int]:
+def rollup_cumulative(vertices: DataFrame, edges: DataFrame, max_iter: int | None = None) -> tuple[DataFrame, int]:
     """Cumulative roll-up of ``vertices(id, cost)`` over ``edges(src, dst)``: ``(id, cost, active)``.
 
-    Returns the frame and the number of rounds. Raises :class:`NotSettled` when messages
-    still flow after ``max_iter`` rounds (a cycle fed with cost never settles).
+    Returns the frame and the number of rounds. It ends by itself on an acyclic graph. A
+    cycle fed with cost never settles: unless that is ruled out, set ``max_iter``, and
+    :class:`NotSettled` is raised when messages still flow after that many rounds.
     """
     edges = cut_lineage(edges.select("src", "dst"))
     vertices = cut_lineage(vertices.select("id", "cost"))
@@ -70,7 +70,7 @@ def rollup_cumulative(vertices: DataFrame, edges: DataFrame, max_iter: int = 100
         nxt = cut_lineage(nxt)
         if nxt.where("received").isEmpty():
             break
-        if rounds >= max_iter:
+        if max_iter is not None and rounds >= max_iter:
             raise NotSettled(f"cost roll-up still sending after {max_iter} rounds")
         rounds += 1
         state = nxt
@@ -85,33 +85,15 @@ def rollup_conserving(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame,
     vertices are left waiting for each other, which is so exactly if there is a cycle.
     """
     e = cut_lineage(edges.select("src", "dst"))
-    vertices = vertices.select("id", F.col("cost").cast(MONEY).alias("total"))
-    deg = degrees(e, vertices.select("id"))
-    state = cut_lineage(
-        deg.join(vertices, "id", "left")
-        .select("id", F.coalesce("total", F.lit(0).cast(MONEY)).alias("total"), "out_degree", F.col("in_degree").alias("waiting"), (F.col("in_degree") == 0).alias("ready"))
-        .repartition("id")
+    totals = vertices.select("id", F.col("cost").cast(MONEY).alias("total"))
+    start = degrees(e, vertices.select("id")).join(totals, "id", "left").select("id", F.coalesce("total", F.lit(0).cast(MONEY)).alias("total"), "out_degree")
+    done, rounds = in_dependency_order(
+        start, e,
+        send={"share": _share(F.col("total"), F.col("out_degree"))},
+        merge={"inflow": F.sum("share").cast(MONEY)},
+        update={"total": (F.col("total") + F.col("inflow")).cast(MONEY)},
     )
-    laid = edges_by_src(e)
-    rounds = 0
-    while True:
-        sent = state.where(F.col("ready") & (F.col("out_degree") > 0)).select(
-            F.col("id").alias("src"), _share(F.col("total"), F.col("out_degree")).alias("share")
-        )
-        arrived = laid.join(sent).groupBy(F.col("dst").alias("id")).agg(F.sum("share").cast(MONEY).alias("inflow"), F.count(F.lit(1)).alias("n"))
-        got = F.col("n").isNotNull()
-        state = cut_lineage(
-            state.join(arrived, "id", "left").select(
-                "id", F.when(got, (F.col("total") + F.col("inflow")).cast(MONEY)).otherwise(F.col("total")).alias("total"), "out_degree",
-                (F.col("waiting") - F.coalesce("n", F.lit(0))).alias("waiting"), (got & (F.col("waiting") == F.col("n"))).alias("ready"),
-            )
-        )
-        if state.where("ready").isEmpty():
-            break
-        rounds += 1
-    if not state.where("waiting > 0").isEmpty():
-        raise NotSettled("the graph has a cycle: some vertices wait for each other's costs")
-    return state.select("id", "total"), rounds
+    return done.select("id", "total"), rounds
 
 
 def one_round_inflow(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -129,12 +111,12 @@ def one_round_inflow(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def allocate_costs(vertices: DataFrame, edges: DataFrame, mode: str = "cumulative", max_iter: int = 100) -> DataFrame:
+def allocate_costs(vertices: DataFrame, edges: DataFrame, mode: str = "cumulative", max_iter: int | None = None) -> DataFrame:
     """Roll ``vertices(id, cost)`` up ``edges(src, dst)`` in either mode: ``(id, cost)``.
 
     ``mode`` is 'cumulative' (resending running totals) or 'conserving' (each cost counted
     once). Raises :class:`NotSettled` when the cumulative roll-up does not settle in
-    ``max_iter`` rounds, or when the graph of a conserving one has a cycle.
+    ``max_iter`` rounds, if given, or when the graph of a conserving one has a cycle.
     """
     if mode == "cumulative":
         out, _ = rollup_cumulative(vertices, edges, max_iter)

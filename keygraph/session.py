@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -35,6 +38,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/keygraph-runs/{name}/{uuid.uuid4().hex}"
 
 
+def table_folder(spark: SparkSession, name: str, source: str) -> str:
+    """The output folder of job ``name`` for the tables of folder ``source``: the same one in every run."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/keygraph-tables/{name}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def cut_lineage(df: DataFrame, keep_layout: bool = False) -> DataFrame:
     """Materialise ``df`` into the reliable checkpoint folder and return the cut frame.
 
@@ -50,16 +59,36 @@ def cut_lineage(df: DataFrame, keep_layout: bool = False) -> DataFrame:
     checkpoint_root(df.sparkSession)
     if not keep_layout:
         return _persist_and_checkpoint(df)
-    conf = df.sparkSession.conf
-    before = conf.get(_ADAPTIVE, None)
-    conf.set(_ADAPTIVE, "false")
-    try:
+    with _plain_plans(df.sparkSession):
         return _persist_and_checkpoint(df)
+
+
+def next_round(state: DataFrame, going_on: Column) -> tuple[DataFrame, int]:
+    """Materialise the state of an iterative plan and count the rows that keep it going, in one job.
+
+    The state keeps its partitioning and order, as with ``cut_lineage(keep_layout=True)``, so
+    a state that is partitioned by its key once is never shuffled again.
+    """
+    checkpoint_root(state.sparkSession)
+    seen = Observation()
+    counted = state.observe(seen, F.count(F.when(going_on, 1)).alias("n"))
+    with _plain_plans(state.sparkSession):
+        cut = counted.checkpoint(eager=True)
+    return cut, seen.get["n"]
+
+
+@contextmanager
+def _plain_plans(spark: SparkSession):
+    """Adaptive execution switched off, so that plans tell how their rows are partitioned."""
+    before = spark.conf.get(_ADAPTIVE, None)
+    spark.conf.set(_ADAPTIVE, "false")
+    try:
+        yield
     finally:
         if before is None:
-            conf.unset(_ADAPTIVE)
+            spark.conf.unset(_ADAPTIVE)
         else:
-            conf.set(_ADAPTIVE, before)
+            spark.conf.set(_ADAPTIVE, before)
 
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"

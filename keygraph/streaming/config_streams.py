@@ -98,7 +98,8 @@ def watch_scope(changes: DataFrame, out: str, prefix: str) -> list:
 def track_latest(changes: DataFrame, out: str) -> list:
     """Start the latest-row-per-key aggregation; each micro-batch appends its updated keys to ``out/updates``."""
     ok = valid_op(F.col("op")) & valid_key(F.col("path")) & ~((F.col("op") == "put") & F.col("payload").isNull())
-    latest = changes.where(ok).groupBy("path").agg(F.max_by(F.struct("seq", "op", "payload"), F.col("seq")).alias("last"))
+    value = F.when(F.col("op") == "put", F.col("payload")).alias("payload")
+    latest = changes.where(ok).groupBy("path").agg(F.max_by(F.struct("seq", "op", value), F.col("seq")).alias("last"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.select("path", "last.seq", "last.op", "last.payload").withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
