@@ -97,12 +97,15 @@ def change_kinds(clean: DataFrame, carry: list[str] | None = None, bucket_width:
     carry = carry or []
     scanned = sequence_scan(clean, ["path"], ["seq"], lags={"prev_op": Lag("op", 1)}, bucket_width=bucket_width)
     existed = F.coalesce(F.col("prev_op") == "put", F.lit(False))
-    kind = (
-        F.when((F.col("op") == "put") & F.col("payload").isNotNull(), F.when(existed, F.lit("changed")).otherwise(F.lit("created")))
-        .when((F.col("op") == "delete") & existed, F.lit("deleted"))
-    )
     value = F.when(F.col("op") == "put", F.col("payload"))
-    return scanned.select("path", "seq", kind.alias("kind"), value.alias("value"), *carry)
+    return scanned.select("path", "seq", event_kind(existed).alias("kind"), value.alias("value"), *carry)
+
+
+def event_kind(existed: Column) -> Column:
+    """What a row does to its key, given whether the key existed before; null if nothing."""
+    return F.when((F.col("op") == "put") & F.col("payload").isNotNull(), F.when(existed, F.lit("changed")).otherwise(F.lit("created"))).when(
+        (F.col("op") == "delete") & existed, F.lit("deleted")
+    )
 
 
 def with_versions(clean: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:

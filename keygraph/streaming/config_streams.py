@@ -12,17 +12,17 @@ de-duplication state.
 * :func:`track_latest` -- the latest row per key with deletes kept as tombstones: a
   streaming aggregation holding one state row per key; it keeps the highest ``seq``, so
   arrival order does not matter and a late put never revives a deleted key.
-* :func:`stream_change_feed` -- created / changed / deleted events per key; events are
-  revised when rows arrive late.
+* :func:`stream_change_feed` -- created / changed / deleted events per key; the order of
+  each key's rows is kept in the state store, so late rows revise the events after them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keygraph.functions.keys import relative_key, valid_key, valid_op, within_scope
-from keygraph.operators.changelog import change_kinds, lookup
+from keygraph.operators.changelog import event_kind, lookup
 from keygraph.sources.tables import is_published, publish_table, read_published, stream_table
 
 WATCHED_KEY = "/shared/feature-flags"
@@ -113,41 +113,56 @@ def track_latest(changes: DataFrame, out: str) -> list:
     return [q]
 
 
-_LOG_SCHEMA = "path string, seq long, op string, payload string, ts timestamp_ntz"
-_FEED_SCHEMA = "path string, seq long, kind string, value string, ts timestamp_ntz, batch_id long"
+_ROWS_SCHEMA = "path string, seq long, op string, payload string, ts timestamp_ntz"
+_ORDER_SCHEMA = "path string, bucket long, entries array<struct<seq: bigint, put: boolean>>, batch_id long"
+# Log positions whose order is kept in one state entry of the change feed.
+ORDER_BUCKET = 1 << 12
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def stream_change_feed(changes: DataFrame, out: str) -> list:
-    """Start the change feed: revisions of created / changed / deleted events to ``out/events``.
+    """Start the change feed: valid rows go to ``out/rows``, their order within each key to ``out/order``.
 
     Rows may arrive in any order. What an event is depends only on the row before it, so a
-    late row can change the events after it. Each micro-batch adds its rows to ``out/log``
-    and judges again all rows of its keys from its first new one on. :func:`read_feed`
-    takes the last revision of each event.
+    late row can change the events after it. The state store keeps the order of the rows,
+    without their values, in one entry for each key and range of log positions: a hot key
+    is spread over many entries, redelivered copies count once, and no micro-batch
+    reads earlier rows again. Each one appends the entries that it changed, and
+    :func:`read_feed` takes their last revisions. The state lies in RocksDB, so it may
+    outgrow memory.
     """
-    rows_in = changes.where(valid_op(F.col("op")) & valid_key(F.col("path"))).select("path", "seq", "op", "payload", "ts")
-
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{out}/log")
-        log = batch.sparkSession.read.schema(_LOG_SCHEMA).parquet(f"{out}/log")
-        first = batch.groupBy("path").agg(F.min("seq").alias("first"))
-        before = log.join(first, "path").where("seq < first").groupBy("path").agg(F.max("seq").alias("start"))
-        spans = first.join(before, "path", "left").select("path", "first", F.coalesce("start", "first").alias("start"))
-        rows = log.join(spans, "path").where("seq >= start").dropDuplicates(["path", "seq"])
-        events = change_kinds(rows, ["ts", "first"]).where("seq >= first").drop("first")
-        events.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{out}/events")
+    rows = changes.where(valid_op(F.col("op")) & valid_key(F.col("path"))).select("path", "seq", "op", "payload", "ts")
+    bucket = F.floor(F.col("seq") / ORDER_BUCKET).alias("bucket")
+    order = rows.groupBy("path", bucket).agg(F.collect_set(F.struct("seq", (F.col("op") == "put").alias("put"))).alias("entries"))
 
-    return [
-        rows_in.writeStream.option("checkpointLocation", f"{out}/_checkpoints/events")
-        .foreachBatch(revise).trigger(availableNow=True).start()
-    ]
+    def append(batch: DataFrame, batch_id: int) -> None:
+        ordered = batch.select("path", "bucket", F.array_sort("entries").alias("entries"), F.lit(batch_id).cast("long").alias("batch_id"))
+        ordered.write.mode("append").parquet(f"{out}/order")
+
+    conf = changes.sparkSession.conf
+    before = conf.get(_STATE_STORE)
+    conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        kept = order.writeStream.outputMode("update").option("checkpointLocation", f"{out}/_checkpoints/order").foreachBatch(append)
+        kept = kept.trigger(availableNow=True).start()
+    finally:
+        conf.set(_STATE_STORE, before)
+    return [kept, _file_sink(rows, f"{out}/rows", f"{out}/_checkpoints/rows")]
 
 
 def read_feed(spark: SparkSession, out: str) -> DataFrame:
-    """``(path, seq, kind, value, ts)``: the last revision of every event of :func:`stream_change_feed`."""
-    revisions = spark.read.schema(_FEED_SCHEMA).parquet(f"{out}/events")
-    last = revisions.groupBy("path", "seq").agg(F.max_by(F.struct("kind", "value", "ts"), F.col("batch_id")).alias("e"))
-    return last.select("path", "seq", "e.kind", "e.value", "e.ts").where(F.col("kind").isNotNull())
+    """``(path, seq, kind, value, ts)``: every event of :func:`stream_change_feed`, as known by now."""
+    revisions = spark.read.schema(_ORDER_SCHEMA).parquet(f"{out}/order")
+    last = revisions.groupBy("path", "bucket").agg(F.max_by("entries", "batch_id").alias("entries"))
+    # One row for each key and bucket: the last row of the bucket before decides on the first one here.
+    carried = last.withColumn("carry", F.lag(F.expr("element_at(entries, -1).put")).over(Window.partitionBy("path").orderBy("bucket")))
+    judged = carried.select("path", F.explode(F.expr(
+        "transform(entries, (e, i) -> struct(e.seq AS seq, coalesce(if(i = 0, carry, entries[i - 1].put), false) AS existed))"
+    )).alias("e")).select("path", "e.*")
+    rows = spark.read.schema(_ROWS_SCHEMA).parquet(f"{out}/rows").dropDuplicates(["path", "seq"])
+    return rows.join(judged, ["path", "seq"]).select(
+        "path", "seq", event_kind(F.col("existed")).alias("kind"), F.when(F.col("op") == "put", F.col("payload")).alias("value"), "ts"
+    ).where(F.col("kind").isNotNull())
 
 
 def read_events(spark: SparkSession, out: str, schema: str, key: list[str]) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from keygraph.operators.changelog import change_feed, valid_changes
 from keygraph.plans import config_jobs
 from keygraph.streaming import config_streams
 from tests.compare import assert_same, duck
@@ -53,3 +54,20 @@ def test_watch_of_a_key_table_survives_restart(spark, deliveries):
     result = config_streams.config_watch_listed(spark, folder, keys, out)
     assert result.count() > 0
     assert_same(result, duck(full), config_jobs.LISTED_KEYS_EVENTS_SQL)
+
+
+def test_late_rows_revise_the_feed_and_deletes_have_no_value(spark, scratch):
+    """The second delivery, made up for the test, holds copies and rows from before those of the first one."""
+    schema = "seq long, path string, op string, payload string, ts timestamp_ntz, client_id long"
+    hot = [(n, "/hot", "put" if n % 3 else "delete", f"v{n}", None, 1) for n in range(0, 3 * config_streams.ORDER_BUCKET, 97)]
+    late, early = hot[::2] + [(5, "/b", "put", "new", None, 1)], hot[1::2] + hot[:9] + [(2, "/b", "put", None, None, 1), (9, "/b", "delete", "left over", None, 1)]
+    folder, out = f"{scratch}/tables", f"{scratch}/out"
+    os.makedirs(folder)
+    for name, rows in (("config_changes", late), ("config_changes-2", early)):
+        pq.write_table(spark.createDataFrame(rows, schema).toArrow(), f"{folder}/{name}.parquet")
+        feed = config_streams.config_feed_stream(spark, folder, f"{out}/feed")
+        state = config_streams.config_state_stream(spark, folder, f"{out}/state")
+    everything = spark.createDataFrame(late + early, schema)
+    want = change_feed(valid_changes(everything), carry=["ts"])
+    assert sorted(map(tuple, feed.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert [tuple(r) for r in state.where("path = '/b'").collect()] == [("/b", 9, "delete", None)]
