@@ -148,6 +148,30 @@ def overlapping_holds(requests: DataFrame, bucket_ms: int = 60_000) -> DataFrame
     )
 
 
+def excess_holders(requests: DataFrame, leases: int = 1, bucket_minutes: int = 60) -> DataFrame:
+    """Periods in which a resource has more than ``leases`` holders: ``(resource, from_at, to_at, peak)``.
+
+    An entry holds from ``requested_at`` up to, but not including, ``released_at``; entries that
+    were never released, or not after their request, don't count. Periods are as long as
+    possible, also when the holders change, and ``peak`` is the largest number of holders at an
+    instant. One sweep over starts and ends counts the holders. It runs in buckets of
+    time that hand on their counts, so a busy resource is spread over many tasks.
+    """
+    held = requests.where("released_at > requested_at")
+    ends = held.select("resource", F.explode(F.array(
+        F.struct(F.col("requested_at").alias("at"), F.lit(1).alias("step")), F.struct(F.col("released_at").alias("at"), F.lit(-1).alias("step")),
+    )).alias("e")).select("resource", "e.*")
+    since = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("at"))
+    turns = ends.groupBy("resource", "at").agg(F.sum("step").alias("step")).withColumn("us", since)
+    width = bucket_minutes * 60_000_000
+    counted = sequence_scan(turns, ["resource"], ["us"], counts={"before": RunningCount(F.col("step"))}, bucket_width=width)
+    counted = counted.withColumn("holders", F.col("before") + F.col("step")).where((F.col("before") > leases) | (F.col("holders") > leases))
+    opens = (F.col("before") <= leases).cast("int")
+    numbered = sequence_scan(counted.withColumn("opens", opens), ["resource"], ["us"], counts={"earlier": RunningCount(F.col("opens"))}, bucket_width=width)
+    periods = numbered.groupBy("resource", (F.col("earlier") + F.col("opens")).alias("period"))
+    return periods.agg(F.min("at").alias("from_at"), F.max("at").alias("to_at"), F.max("holders").alias("peak")).drop("period")
+
+
 def waits_between_clients(open_entries: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """``(src, dst)``: clients and others they wait for, enough to reach everyone ahead of them.
 

@@ -13,12 +13,17 @@ from pyspark.sql import functions as F
 
 from keygraph.functions.keys import valid_key
 from keygraph.operators import changelog as cl
+from keygraph.operators.changelog import values_in_force
+from keygraph.operators.subtrees import subtree_totals
 from keygraph.operators.updates import apply_updates, judge_updates, outcomes_by_client, replay_updates
+from keygraph.plans.snapshot_refresh import refresh_by_week
 from keygraph.session import cut_lineage, run_folder, table_folder
 from keygraph.sources.tables import publish_table, read_table, write_table
 
 # Tenant subtree used by the scoped reports.
 TENANT_PREFIX = "/tenants/t0000001"
+# The key that every tenant depends on.
+SHARED_KEY = "/shared/feature-flags"
 
 
 def changes(spark: SparkSession, root: str) -> DataFrame:
@@ -168,6 +173,36 @@ def config_rollback_job(spark: SparkSession, root: str) -> DataFrame:
     return write_table(cl.rollback_writes(log, middle), f"{run_folder(spark, 'config_rollback')}/writes")
 
 
+def config_subtree_usage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Keys, stored bytes and changes below every parent key, to see which subtrees fill and load the store."""
+    stored = state(spark, root).where(valid_key(F.col("path"))).select(
+        "path", F.lit(1).cast("long").alias("keys"), F.coalesce(F.octet_length("payload"), F.lit(0)).cast("long").alias("bytes"), F.lit(0).cast("long").alias("changes")
+    )
+    none = F.lit(0).cast("long")
+    changed = clean(spark, root).select("path", none.alias("keys"), none.alias("bytes"), F.lit(1).cast("long").alias("changes"))
+    return subtree_totals(stored.unionByName(changed), ["keys", "bytes", "changes"])
+
+
+def lock_config_in_force_job(spark: SparkSession, root: str) -> DataFrame:
+    """The configuration in force when each lock was requested: the shared flags and the values of the lock's tenant.
+
+    Locks below ``/locks/<tenant>/`` depend on the keys below ``/tenants/<tenant>/``.
+    """
+    log = cut_lineage(clean(spark, root).select("path", "ts", "seq", "op", "payload"))
+    requests = read_table(spark, root, "lock_requests").dropDuplicates().select(
+        F.col("seq").alias("request_seq"), F.col("requested_at").alias("at"), F.regexp_extract("resource", "^/locks/([^/]+)/", 1).alias("tenant")
+    )
+    keys = log.select("path").distinct().withColumn("tenant", F.regexp_extract("path", "^/tenants/([^/]+)/", 1)).where("tenant <> ''")
+    own = requests.join(keys, "tenant").select("path", "at", "request_seq")
+    shared = requests.select(F.lit(SHARED_KEY).alias("path"), "at", "request_seq")
+    return values_in_force(own.unionByName(shared), log).select("request_seq", "path", "payload", "change_seq")
+
+
+def config_snapshot_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    """The stored snapshot brought up to date week by week; what each week's log segment changed."""
+    return refresh_by_week(changes(spark, root), run_folder(spark, "config_snapshot_refresh"))
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the queries above; the
 # tests compare each query with it.
 

@@ -38,6 +38,11 @@ def lock_overlap_check(spark: SparkSession, root: str) -> DataFrame:
     return locks.overlapping_holds(requests(spark, root))
 
 
+def lock_excess_holders_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every period in which a lock had more than one holder, and how many at its peak."""
+    return locks.excess_holders(requests(spark, root), leases=1)
+
+
 def lock_queue_positions_leases(spark: SparkSession, root: str) -> DataFrame:
     """Lock requests ranked for a semaphore with several leases, each naming the entry it waits on."""
     ranked = locks.queue_positions(requests(spark, root), leases=SEMAPHORE_LEASES)

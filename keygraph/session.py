@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -63,16 +63,16 @@ def cut_lineage(df: DataFrame, keep_layout: bool = False) -> DataFrame:
         return _persist_and_checkpoint(df)
 
 
-def next_round(state: DataFrame, going_on: Column) -> tuple[DataFrame, int]:
+def next_round(state: DataFrame, going_on: Column, keep_layout: bool = True) -> tuple[DataFrame, int]:
     """Materialise the state of an iterative plan and count the rows that keep it going, in one job.
 
-    The state keeps its partitioning and order, as with ``cut_lineage(keep_layout=True)``, so
-    a state that is partitioned by its key once is never shuffled again.
+    By default the state keeps its partitioning and order, as in :func:`cut_lineage`, so a
+    state that is partitioned by its key once is never shuffled again.
     """
     checkpoint_root(state.sparkSession)
     seen = Observation()
     counted = state.observe(seen, F.count(F.when(going_on, 1)).alias("n"))
-    with _plain_plans(state.sparkSession):
+    with _plain_plans(state.sparkSession) if keep_layout else nullcontext():
         cut = counted.checkpoint(eager=True)
     return cut, seen.get["n"]
 
