@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from keygraph.operators.graph import degrees, endpoints
 from keygraph.plans.components import component_edges, component_members, release_order, strong_components
 from keygraph.plans.cycles import cycle_members, reach, simple_cycles, simple_paths
+from keygraph.plans.impact import ancestor_counts
 from keygraph.plans.path_set_cycles import path_set_cycles
 from keygraph.plans.pregel import min_label_propagation
 from keygraph.session import run_folder
@@ -106,6 +107,11 @@ def call_order_job(spark: SparkSession, root: str) -> DataFrame:
     return write_table(release_order(links(spark, root)), f"{run_folder(spark, 'call_order')}/stages")
 
 
+def call_impact_job(spark: SparkSession, root: str) -> DataFrame:
+    """About how many other functions reach each function through calls, to see how far a change to it can spread."""
+    return ancestor_counts(links(spark, root)).withColumnRenamed("ancestors", "callers")
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the queries above; the
 # tests compare each query with it. Components come from the reachability closure.
 
