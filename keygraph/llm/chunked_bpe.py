@@ -75,7 +75,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     without adding special tokens.
 
     The tokenizer must drop white space. Null and empty texts have no ids (an empty array);
-    ids of rows may be null or repeat. The file must be readable on every executor.
+    ids are whole numbers and may be null or repeat. The file must be readable on every executor.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     return source.mapInArrow(partial(_encode, path=tokenizer_path), "id long, token_ids array<int>").withColumnRenamed("id", id_col)

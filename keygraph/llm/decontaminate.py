@@ -80,6 +80,10 @@ def find_benchmark_passages(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` without any benchmark passage, all columns unchanged."""
+    """The rows of ``docs`` without any benchmark passage, all columns unchanged.
+
+    Rows with a null id stay, because passages are reported by id. An item of a single
+    common word drops every document that holds the word, so choose the items with care.
+    """
     found = find_benchmark_passages(docs, benchmark, id_col, text_col).select(F.col(id_col).alias("__id")).distinct()
     return docs.join(found, docs[id_col] == found["__id"], "left_anti")

@@ -198,7 +198,8 @@ def _extract(batches):
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per row of ``pages``: id, url, ``text`` and ``n_chars``, its number of characters.
 
-    Null and empty pages have an empty text. Ids and urls are carried along, null or not.
+    Null and empty pages have an empty text. Ids, which are whole
+    numbers, and urls are carried along, null or not.
     """
     source = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"), F.col(html_col).cast("string").alias("html"))
     return source.mapInArrow(_extract, "id long, url string, text string").select(

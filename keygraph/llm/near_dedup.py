@@ -158,7 +158,7 @@ def near_duplicates(
 
     Texts that are null or without words have no shingles and link with nothing. Rows with
     a null id are their own component (null). An id that repeats with different texts is
-    compared by the smallest of them.
+    compared by the smallest of them. Ids are whole numbers.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sketched = cut_lineage(

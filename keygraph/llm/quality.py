@@ -164,7 +164,8 @@ def score_quality(
 ) -> DataFrame:
     """One row per row of ``docs``: id, ``held_out`` and ``score``, likelier good the higher.
 
-    The fit sees the labels outside the held-out fold only. Scores come from the text alone.
+    The fit sees the labels outside the held-out fold only. Scores come from the text alone;
+    null texts are scored as empty ones. Ids are whole numbers.
     """
     stats = cut_lineage(text_statistics(docs, id_col, text_col))
     known = labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("double").alias("label")).where(~in_held_out_fold(F.col("id")))

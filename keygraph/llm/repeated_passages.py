@@ -151,7 +151,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     row with a smaller id, or further up in the same text. Windows are judged on the input.
     The words that stay are joined by one space. Null texts count as empty. Rows with a null
     id, and rows that share an id, stay whole, because their places cannot be told apart;
-    the windows of rows that share an id still count as earlier occurrences.
+    the windows of rows that share an id still count as earlier occurrences. Ids are whole numbers.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     named = source.where("id is not null")

@@ -31,17 +31,15 @@ _BLOCK = (
 )
 
 
-def _encode(batches, path: str, end_id: int):
+def _encode(batches, path: str, end_id: int, width: int):
     """Ids of whole texts as packed 16-bit or 32-bit integers, each text closed by ``end_id``."""
     encoder = word_encoder(path)
-    kind = "<u2" if encoder.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
     for batch in batches:
         for first, end, data, offsets in sliced_texts(batch.column(1)):
             words = Words(data, offsets)
             ids, lengths = encoder.encode(words, words.hashes())
             splits = np.concatenate([[0], np.cumsum(lengths)])[words.splits]
-            packed = np.insert(ids, splits[1:], end_id).astype(kind).tobytes()
-            width = int(kind[-1])
+            packed = np.insert(ids, splits[1:], end_id).astype(f"<u{width}").tobytes()
             bounds = pa.array(((splits + np.arange(len(splits))) * width).astype(np.int32))
             column = pa.Array.from_buffers(pa.binary(), end - first, [None, bounds.buffers()[1], pa.py_buffer(packed)])
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), column], names=["id", "packed"])
@@ -108,15 +106,15 @@ def write_token_files(
 
     Rows are written in ascending id order. Null texts count as empty and have the end id
     only. Rows with a null id cannot be addressed in the files: the call fails for them.
-    Rows that repeat an id are all written. An empty table gives a valid set without blocks.
+    Ids are whole numbers, and rows that repeat one are all written. An empty table gives a valid set without blocks.
     """
     spark = docs.sparkSession
     tokenizer = load_tokenizer(tokenizer_path)
     size = max(tokenizer.get_vocab_size(), end_id + 1)
-    width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
+    width = 2 if size <= 1 << 16 else 4
     checked = F.when(F.col(id_col).isNull(), F.raise_error(F.lit("a document without an id cannot be written to token files"))).otherwise(F.col(id_col))
     source = docs.select(checked.cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    source.mapInArrow(partial(_encode, path=tokenizer_path, end_id=end_id), "id long, packed binary").write.parquet(f"{folder}/encoded")
+    source.mapInArrow(partial(_encode, path=tokenizer_path, end_id=end_id, width=width), "id long, packed binary").write.parquet(f"{folder}/encoded")
     encoded = spark.read.parquet(f"{folder}/encoded")
     encoded.select("packed").mapInArrow(partial(_count, width=width, size=size), "token int, n long").groupBy("token").agg(
         F.sum("n").alias("n")

@@ -73,7 +73,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow", id_
     ``verdict``. The longest rule that fits decides. If a rule is listed with several
     verdicts, the last in alphabetical order holds. Where none fits, ``rule`` is null and
     the verdict is ``otherwise``. Urls that are null or lack ``://`` have an empty host and
-    path and fit no rule. Rows that repeat are judged alike and all returned.
+    path and fit no rule. Rows that repeat are judged alike and all returned. Ids
+    are whole numbers or null.
     """
     rules = rules.where("rule is not null and verdict is not null").groupBy("rule").agg(F.max("verdict").alias("verdict"))
     path_length = F.length("rule") - F.instr("rule", "/") + 1
