@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from keygraph.operators.graph import degrees, endpoints
 from keygraph.plans.hot_keys import Layout, lay_out
-from keygraph.session import cut_lineage
+from keygraph.session import cut_lineage, next_round
 
 
 def _propagate(ids: DataFrame, by_src: Layout, by_dst: Layout) -> DataFrame:
@@ -32,8 +32,9 @@ def _propagate(ids: DataFrame, by_src: Layout, by_dst: Layout) -> DataFrame:
     Labels only ever drop, so the rounds end on every graph.
     """
     start = ids.select("id", F.col("id").alias("fwd"), F.col("id").alias("bwd"), F.lit(True).alias("cf"), F.lit(True).alias("cb"))
-    state = cut_lineage(start.repartition("id"))
-    while True:
+    changed = F.col("cf") | F.col("cb")
+    state, going = next_round(start.repartition("id").sortWithinPartitions("id"), changed)
+    while going:
         f_front = state.where("cf").select(F.col("id").alias("src"), F.col("fwd").alias("m"))
         b_front = state.where("cb").select(F.col("id").alias("dst"), F.col("bwd").alias("m"))
         f_msgs = by_src.join(f_front).select(F.col("dst").alias("id"), F.col("m").alias("mf"), F.lit(None).cast("long").alias("mb"))
@@ -48,9 +49,8 @@ def _propagate(ids: DataFrame, by_src: Layout, by_dst: Layout) -> DataFrame:
             F.when(cb, F.col("mb")).otherwise(F.col("bwd")).alias("bwd"),
             cf.alias("cf"), cb.alias("cb"),
         )
-        state = cut_lineage(nxt)
-        if state.where(F.col("cf") | F.col("cb")).isEmpty():
-            return state.select("id", "fwd", "bwd")
+        state, going = next_round(nxt, changed)
+    return state.select("id", "fwd", "bwd")
 
 
 def strong_components(edges: DataFrame) -> DataFrame:

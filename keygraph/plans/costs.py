@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from keygraph.operators.graph import degrees
 from keygraph.plans.dependency_order import in_dependency_order
 from keygraph.plans.pregel import NotSettled, edges_by_src
-from keygraph.session import cut_lineage
+from keygraph.session import cut_lineage, next_round
 
 MONEY = "decimal(38,12)"
 
@@ -51,7 +51,7 @@ def rollup_cumulative(vertices: DataFrame, edges: DataFrame, max_iter: int | Non
         "id", F.coalesce(F.col("cost"), F.lit(0).cast(MONEY)).alias("cost"), "out_degree",
         (F.col("in_degree") == 0).alias("active"), F.lit(True).alias("received"),
     )
-    state = cut_lineage(state.repartition("id"))
+    state, _ = next_round(state.repartition("id").sortWithinPartitions("id"), F.col("active"))
     laid = edges_by_src(edges)
     rounds = 0
     while True:
@@ -67,8 +67,8 @@ def rollup_cumulative(vertices: DataFrame, edges: DataFrame, max_iter: int | Non
             (F.col("active") | F.coalesce(F.col("inflow") > 0, F.lit(False))).alias("active"),
             got.alias("received"),
         )
-        nxt = cut_lineage(nxt)
-        if nxt.where("received").isEmpty():
+        nxt, received = next_round(nxt, F.col("received"))
+        if not received:
             break
         if max_iter is not None and rounds >= max_iter:
             raise NotSettled(f"cost roll-up still sending after {max_iter} rounds")
@@ -89,7 +89,7 @@ def rollup_conserving(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame,
     start = degrees(e, vertices.select("id")).join(totals, "id", "left").select("id", F.coalesce("total", F.lit(0).cast(MONEY)).alias("total"), "out_degree")
     done, rounds = in_dependency_order(
         start, e,
-        send={"share": _share(F.col("total"), F.col("out_degree"))},
+        send={"share": F.when(F.col("out_degree") > 0, _share(F.col("total"), F.col("out_degree")))},  # sinks send nothing
         merge={"inflow": F.sum("share").cast(MONEY)},
         update={"total": (F.col("total") + F.col("inflow")).cast(MONEY)},
     )

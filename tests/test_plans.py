@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from keygraph.session import next_round
 from tests.test_reference_sql import CASES
 
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "FlatMapGroupsInPandas")
@@ -17,3 +19,17 @@ def test_batch_plan_stays_in_the_jvm(spark, data_dir, name):
     query, _ = CASES[name]
     plan = query(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert not [b for b in BANNED if b in plan]
+
+
+def test_rounds_leave_the_state_in_place(spark):
+    """A join of the kept state with new messages shuffles the messages only."""
+    state, n = next_round(spark.range(1000).withColumn("v", F.lit(1)).repartition("id").sortWithinPartitions("id"), F.col("id") < 10)
+    assert n == 10
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        messages = spark.range(500).groupBy((F.col("id") % 7).alias("id")).count()
+        joined = state.join(messages.hint("merge"), "id", "left")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1
