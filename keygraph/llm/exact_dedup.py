@@ -1,11 +1,13 @@
-"""Exact duplicates of whole texts, found by merging digests along a tree.
+"""Exact duplicates of whole texts, found by merging sorted runs of digests along a tree.
 
 Every text becomes a digest of its normalised form. Rows start in one of
-``fan_in ** rounds`` slots chosen by id. In each round a slot sends its entries to the
-slots that differ from it in one digit only, by the matching digit of the digest. Each
-receiver groups what it gets from ``fan_in`` slots by hash aggregation and keeps one entry
-per digest: the smallest identifier and the number of texts. After the last round a digest has met all its copies.
-A text repeated millions of times thus moves as at most ``fan_in`` entries per slot.
+``fan_in ** rounds`` slots chosen by id. In each round every task sorts its entries by digest
+and folds equal neighbours into one, which makes a run. A slot sends its run to the slots that
+differ from it in one digit only, by the matching digit of the digest. Each receiver brings the
+runs of ``fan_in`` slots into one order and folds equal neighbours again: the smallest identifier
+and the number of texts stay. After the last round a digest has met all its copies. A text
+repeated millions of times thus moves as at most ``fan_in`` entries per slot, and a task
+holds one entry at a time; its sort spills to disk.
 """
 
 from __future__ import annotations
@@ -23,8 +25,17 @@ def normalised_text(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), SPACES, " ")
 
 
-def merge_entries(entries: DataFrame, fan_in: int, rounds: int) -> DataFrame:
-    """Merge ``(slot, digest, check, keep_id, n)`` entries until equal digests have met.
+def _fold(entries: DataFrame, least: Column, n: Column) -> DataFrame:
+    """One entry for each digest of a slot, from runs in digest order.
+
+    ``least`` is a struct. Spark aggregates structs by sorting, on both sides of the
+    exchange, and not in a hash table: tasks send sorted runs, and receivers merge them in one pass.
+    """
+    return entries.groupBy("slot", "digest", "check").agg(F.min(least).alias("least"), n.alias("n"))
+
+
+def merge_runs(runs: DataFrame, fan_in: int, rounds: int) -> DataFrame:
+    """Merge the runs ``(slot, digest, check, least, n)`` until equal digests have met.
 
     ``check`` is a second, independent hash of the same text. Entries merge only if both
     agree, so an identifier that is kept has been verified at every level of the tree.
@@ -33,12 +44,9 @@ def merge_entries(entries: DataFrame, fan_in: int, rounds: int) -> DataFrame:
         weight = fan_in ** level
         digit = F.floor(F.col("slot") / weight) % fan_in
         wanted = F.floor(F.pmod("check", F.lit(fan_in**rounds)) / weight) % fan_in
-        entries = (
-            entries.withColumn("slot", (F.col("slot") + (wanted - digit) * weight).cast("int"))
-            .groupBy("slot", "digest", "check")
-            .agg(F.min("keep_id").alias("keep_id"), F.sum("n").alias("n"))
-        )
-    return entries
+        sent = runs.withColumn("slot", (F.col("slot") + (wanted - digit) * weight).cast("int"))
+        runs = _fold(sent, F.col("least"), F.sum("n"))
+    return runs
 
 
 def exact_duplicates(
@@ -58,8 +66,8 @@ def exact_duplicates(
             F.pmod(F.xxhash64("id"), F.lit(fan_in**rounds)).cast("int").alias("slot"),
         )
     )
-    first = digests.groupBy("slot", "digest", "check").agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("n"))
-    merged = merge_entries(first, fan_in, rounds).drop("slot")
+    first = _fold(digests, F.struct(F.col("id").isNull().alias("missing"), "id"), F.count(F.lit(1)))
+    merged = merge_runs(first, fan_in, rounds).select("digest", "check", F.col("least.id").alias("keep_id"), "n")
     # The answer goes back down through one entry per slot, which spreads the rows of a
     # large group over all slots.
     answers = first.select("slot", "digest", "check").join(merged, ["digest", "check"])
