@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keygraph.llm.heavy_keys import join_counted
 from keygraph.llm.linked import components, rough_groups
 from keygraph.llm.sketches import SKETCH_SCHEMA, CellCounts, maybe_repeated, merged_sketch, sketch_bits
 from keygraph.llm.word_encoder import gather
@@ -166,7 +167,7 @@ def near_duplicates(
     )
     classes = (
         sketched.where("n_shingles > 0 and id is not null").groupBy("key", "other", "n_shingles")
-        .agg(F.min("id").alias("rep"), F.first("bands").alias("bands"))
+        .agg(F.min("id").alias("rep"), F.first("bands").alias("bands"), F.count(F.lit(1)).alias("copies"))
     )
     # Sets of up to four shingles are similar only if they are equal.
     entries = classes.where(F.col("n_shingles") * (100 - percent) >= percent).select("rep", F.explode("bands").alias("bucket"))
@@ -182,13 +183,18 @@ def near_duplicates(
     sizes = sets.mapInArrow(partial(_shareable, bits=bits, repeated=repeated), "rep long, n int, common int")
     able = sizes.where(F.col("common") * 100 >= F.col("n") * percent)
     links = _search(cut_lineage(entries.join(able, "rep").select("bucket", F.struct("rep", "n", "common").alias("text"))), sets, percent)
-    labels = classes.select("key", "other", "n_shingles", "rep").join(
-        links.withColumnRenamed("id", "rep"), "rep", "left"
-    ).select("key", "other", "n_shingles", F.coalesce("component_id", "rep").alias("component_id"))
-    answered = sketched.drop("bands").join(labels, ["key", "other", "n_shingles"], "left")
-    component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
+    labels = cut_lineage(
+        classes.select("key", "other", "n_shingles", "rep", "copies").join(links.withColumnRenamed("id", "rep"), "rep", "left")
+        .select("key", "other", "n_shingles", "copies", F.coalesce("component_id", "rep").alias("component_id"))
+    )
+    # Rows of often repeated texts get their component where they are, and rows of no class are not looked up.
+    classed = (F.col("n_shingles") > 0) & F.col("id").isNotNull()
+    total = labels.agg(F.sum("copies")).first()[0] or 0
+    found = join_counted(sketched.drop("bands").where(classed), labels, ["key", "other", "n_shingles"], "copies", total)
+    alone = sketched.where(~classed).select("id", "n_shingles", F.col("id").alias("component_id"))
+    answered = found.select("id", "n_shingles", "component_id").union(alone)
     return answered.select(
-        F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept")
+        F.col("id").alias(id_col), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
     )
 
 

@@ -15,7 +15,7 @@ import pytest
 from keygraph.llm import near_dedup
 from keygraph.llm.chunked_bpe import decode_ids, encode_texts
 from keygraph.llm.decontaminate import drop_contaminated, find_benchmark_passages
-from keygraph.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from keygraph.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, merge_runs
 from keygraph.llm.main_text import extract_main_text, main_text
 from keygraph.llm.near_dedup import drop_near_duplicates, near_duplicates
 from keygraph.llm.preferences import format_preferences
@@ -66,6 +66,21 @@ def test_exact_duplicates(docs):
     assert exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_digest_runs_are_merged_in_order(docs):
+    """Every level folds sorted runs: no hash table takes part in the merge."""
+    entries = docs.selectExpr("0 slot", "unhex(sha2(text, 256)) digest", "xxhash64(text) check", "struct(doc_id is null missing, doc_id id) least", "1L n")
+    plan = merge_runs(entries, fan_in=4, rounds=2)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("SortAggregate") == 4 and "HashAggregate" not in plan
+
+
+def test_many_copies_of_one_text(spark):
+    """Two thirds of the rows share a text, some more have none."""
+    common, near = made_up_text(5, 100), made_up_text(5, 100) + " more"
+    rows = [(i, common if i % 3 else (near if i % 2 else None)) for i in range(3000)]
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i if text is None else 1 for i, text in rows}
+
+
 def all_pairs_components(rows: dict[int, str], size: int) -> dict[int, tuple[int, int]]:
     """``{id: (set size, smallest linked id)}`` by comparing every text with every other."""
     sets = {}
