@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from keygraph.operators.graph import degrees, endpoints
 from keygraph.plans.components import component_edges, component_members, release_order, strong_components
 from keygraph.plans.cycles import cycle_members, reach, simple_cycles, simple_paths
+from keygraph.plans.dominators import gatekeepers
 from keygraph.plans.impact import ancestor_counts
 from keygraph.plans.path_set_cycles import path_set_cycles
 from keygraph.plans.pregel import min_label_propagation
+from keygraph.plans.ranking import walk_ranks
 from keygraph.session import run_folder
 from keygraph.sources.tables import read_table, write_table
 
@@ -112,6 +114,16 @@ def call_impact_job(spark: SparkSession, root: str) -> DataFrame:
     return ancestor_counts(links(spark, root)).withColumnRenamed("ancestors", "callers")
 
 
+def call_gatekeepers_job(spark: SparkSession, root: str) -> DataFrame:
+    """The functions that every call path from the shared entry must pass, with how many others each would cut off."""
+    return gatekeepers(links(spark, root), ENTRY)
+
+
+def call_rank_job(spark: SparkSession, root: str) -> DataFrame:
+    """Functions ranked by how often a random walk along calls visits them, to review the central ones first."""
+    return walk_ranks(links(spark, root))
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the queries above; the
 # tests compare each query with it. Components come from the reachability closure.
 
