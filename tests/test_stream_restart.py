@@ -71,3 +71,18 @@ def test_late_rows_revise_the_feed_and_deletes_have_no_value(spark, scratch):
     want = change_feed(valid_changes(everything), carry=["ts"])
     assert sorted(map(tuple, feed.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     assert [tuple(r) for r in state.where("path = '/b'").collect()] == [("/b", 9, "delete", None)]
+
+
+def test_feed_reads_deliveries_that_are_folders_of_files(spark, deliveries):
+    assert_folders_are_read(spark, deliveries, "feed")
+
+
+def assert_folders_are_read(spark, deliveries, name):
+    """A table written by Spark is a folder whose files do not carry the table's name."""
+    first, second, full = deliveries
+    folder, out = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    job, sql = CASES[name]
+    spark.read.parquet(f"{first}/config_changes.parquet").repartition(3).write.parquet(f"{folder}/config_changes.parquet")
+    job(spark, folder, out)
+    spark.createDataFrame(second).repartition(2).write.parquet(f"{folder}/config_changes-2.parquet")
+    assert_same(job(spark, folder, out), duck(full), sql)
