@@ -86,3 +86,8 @@ def assert_folders_are_read(spark, deliveries, name):
     job(spark, folder, out)
     spark.createDataFrame(second).repartition(2).write.parquet(f"{folder}/config_changes-2.parquet")
     assert_same(job(spark, folder, out), duck(full), sql)
+
+
+@pytest.mark.parametrize("name", ["state", "watch"])
+def test_state_and_watch_read_deliveries_that_are_folders_of_files(spark, deliveries, name):
+    assert_folders_are_read(spark, deliveries, name)
