@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,3 +34,15 @@ def test_rounds_leave_the_state_in_place(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1
+
+
+def test_size_estimates_do_not_grow_from_round_to_round(spark, capsys):
+    """Each round joins the state with itself; estimates that multiply get twice as many digits every time."""
+    state = spark.range(100).withColumn("v", F.lit(1)).repartition("id")
+    for _ in range(4):
+        messages = state.select("id", F.col("v").alias("m")).join(state.select("id"), "id")
+        state, _ = next_round(state.join(messages, "id").select("id", F.greatest("v", "m").alias("v")), F.col("v") > 0)
+    capsys.readouterr()
+    state.explain("cost")
+    sizes = re.findall(r"sizeInBytes=[\d.]+ (\w+)", capsys.readouterr().out)
+    assert sizes and set(sizes) <= {"B", "KiB"}
