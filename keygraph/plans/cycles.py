@@ -37,7 +37,7 @@ def reach(edges: DataFrame, start: int) -> DataFrame:
     seen = cut_lineage(frontier.withColumn("hops", F.lit(0)))
     for hops in count(1):
         step = laid.join(frontier.withColumnRenamed("id", "src")).select(F.col("dst").alias("id")).distinct()
-        new = cut_lineage(step.join(seen, "id", "left_anti"))
+        new = cut_lineage(step.join(seen.hint("merge"), "id", "left_anti"))
         if new.isEmpty():
             return seen
         seen = cut_lineage(seen.unionByName(new.withColumn("hops", F.lit(hops))))

@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from keygraph.plans.hot_keys import lay_out
 from keygraph.session import next_round
 from tests.test_reference_sql import CASES
 
@@ -46,3 +47,10 @@ def test_size_estimates_do_not_grow_from_round_to_round(spark, capsys):
     state.explain("cost")
     sizes = re.findall(r"sizeInBytes=[\d.]+ (\w+)", capsys.readouterr().out)
     assert sizes and set(sizes) <= {"B", "KiB"}
+
+
+def test_joins_with_laid_out_links_collect_nothing_on_the_driver(spark):
+    links = spark.range(100).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    joined = lay_out(links, "src", "dst").join(spark.range(3).withColumnRenamed("id", "src"))
+    assert joined.count() == 3
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
