@@ -86,7 +86,10 @@ def refresh_by_week(raw_changes: DataFrame, folder: str) -> DataFrame:
     many keys it added, removed and changed, and how many the store held afterwards.
     """
     spark = raw_changes.sparkSession
-    log = cut_lineage(valid_changes(raw_changes).select("path", "seq", "op", "payload", F.to_date(F.date_trunc("week", "ts")).alias("segment")))
+    rows = valid_changes(raw_changes).select("path", "seq", "op", "payload", F.to_date(F.date_trunc("week", "ts")).alias("segment"))
+    # Stored by week, so that a week reads its own rows only.
+    rows.write.partitionBy("segment").parquet(f"{folder}/log")
+    log = spark.read.schema(rows.schema).parquet(f"{folder}/log")
     report, keys = [], 0
     for revision, row in enumerate(log.select("segment").distinct().orderBy("segment").collect()):  # one row a week
         compared = merge_segment(log.where(F.col("segment") == row["segment"]), folder, revision)

@@ -5,6 +5,7 @@ All rows are made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import numpy as np
 import pytest
@@ -107,3 +108,12 @@ def test_refreshed_snapshot(spark, scratch, log_rows):
     stored = {r["path"]: (r["payload"], r["version"]) for r in read_snapshot(spark, scratch).collect()}
     whole = {r["path"]: (r["payload"], r["version"]) for r in rebuild_state(valid_changes(raw)).collect()}
     assert stored == whole == before
+
+
+def test_the_refreshed_log_is_stored_by_week(spark, scratch):
+    """A week reads its own rows, not those of the whole log."""
+    days = [dt.datetime(2024, 1, day) for day in (1, 3, 8, 16)]
+    rows = [(n, f"/k{n}", "put", "v", day, 1) for n, day in enumerate(days)]
+    report = refresh_by_week(spark.createDataFrame(rows, "seq long, path string, op string, payload string, ts timestamp_ntz, client_id long"), scratch)
+    assert [(r["segment"].day, r["created"], r["keys"]) for r in report.orderBy("segment").collect()] == [(1, 2, 2), (8, 1, 3), (15, 1, 4)]
+    assert sum(name.startswith("segment=") for name in os.listdir(f"{scratch}/log")) == 3
