@@ -85,10 +85,13 @@ def _count(batches, longest: int, bits: int, bucket_bits: int):
         prints.clear()
         places.clear()
         order = np.argsort(found)
-        found = found[order]
-        first = np.flatnonzero(np.diff(found, prepend=~found[:1]))
-        counts = np.diff(first, append=len(found)).astype(np.uint32)
-        found, place = found[first], place[order[first]]
+        found, place = found[order], place[order]
+        del order
+        # Compared, not subtracted: differences of all runs would take as much memory as the runs.
+        first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
+        counts = np.diff(first.astype(np.uint32), append=np.uint32(len(found)))
+        found, place = found[first], place[first]
+        del first
         bucket = found >> np.uint64(bits - bucket_bits)
         edges = np.flatnonzero(np.diff(bucket, prepend=~bucket[:1], append=~bucket[-1:]))
         spans = list(zip(edges[:-1].tolist(), edges[1:].tolist()))
