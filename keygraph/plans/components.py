@@ -1,4 +1,8 @@
-"""Strongly connected components by forward/backward minimum-label refinement.
+"""Strongly connected components, part by part, and by label refinement where a part is large.
+
+Links that can lie on a cycle are first split into weakly connected parts. Parts of bounded
+size are searched by themselves, many in one task. The links of larger parts go through
+forward/backward minimum-label refinement:
 
 Vertices start in one class. Each pass works on the edges whose endpoints share a class
 and propagates, at the same time, the smallest id that reaches a vertex (``fwd``) and
@@ -18,13 +22,20 @@ round.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keygraph.llm.linked import components
 from keygraph.operators.graph import degrees, endpoints
 from keygraph.plans.hot_keys import Layout, lay_out
 from keygraph.session import cut_lineage, next_round
 
+#: Links of a weakly connected part that one task searches at once.
+PART_LINKS = 1 << 16
+
 
 def _propagate(ids: DataFrame, by_src: Layout, by_dst: Layout) -> DataFrame:
     """``(id, fwd, bwd)``: smallest ancestor and descendant over the given edges, self included.
@@ -53,28 +64,106 @@ def _propagate(ids: DataFrame, by_src: Layout, by_dst: Layout) -> DataFrame:
     return state.select("id", "fwd", "bwd")
 
 
-def strong_components(edges: DataFrame) -> DataFrame:
+def _stars(batches):
+    """``(a, b)``: every vertex with the smallest one that it is connected to within its batch of links, directions ignored."""
+    for batch in batches:
+        above: dict[int, int] = {}
+
+        def top(v: int) -> int:
+            while above.setdefault(v, v) != v:
+                above[v] = v = above[above[v]]
+            return v
+
+        for src, dst in zip(batch["src"].to_pylist(), batch["dst"].to_pylist()):
+            a, b = top(src), top(dst)
+            above[max(a, b)] = min(a, b)
+        ids = list(above)
+        yield pa.RecordBatch.from_pydict({"a": pa.array(ids, pa.int64()), "b": pa.array([top(v) for v in ids], pa.int64())})
+
+
+def _labels_of_parts(batches):
+    """``(id, component)`` from Arrow batches of links sorted by ``part``: vertices labelled with a smaller id than their own."""
+    rest = None
+    for batch in batches:
+        links = pa.Table.from_batches([batch])
+        links = links if rest is None else pa.concat_tables([rest, links])
+        parts = links["part"].to_numpy()
+        # The next batch may go on with the last part.
+        cut = int(parts.searchsorted(parts[-1])) if len(parts) else 0
+        rest = links.slice(cut)
+        if cut:
+            yield _labels(links.slice(0, cut))
+    if rest is not None:
+        yield _labels(rest)
+
+
+def _labels(links: pa.Table) -> pa.RecordBatch:
+    """Two depth-first walks: the first notes the order in which vertices are left, the second goes back along the links."""
+    ahead, back = defaultdict(list), defaultdict(list)
+    for src, dst in zip(links["src"].to_pylist(), links["dst"].to_pylist()):
+        ahead[src].append(dst)
+        back[dst].append(src)
+    left, seen = [], set()
+    for start in ahead:
+        if start in seen:
+            continue
+        seen.add(start)
+        path = [(start, iter(ahead[start]))]
+        while path:
+            at, ways = path[-1]
+            to = next((v for v in ways if v not in seen), None)
+            if to is None:
+                left.append(at)
+                path.pop()
+            else:
+                seen.add(to)
+                path.append((to, iter(ahead.get(to, ()))))
+    ids, labels = [], []
+    for start in reversed(left):
+        if start not in seen:
+            continue
+        seen.remove(start)
+        members = [start]
+        for at in members:
+            for v in back.get(at, ()):
+                if v in seen:
+                    seen.remove(v)
+                    members.append(v)
+        if len(members) > 1:
+            lowest = min(members)
+            ids += members
+            labels += [lowest] * len(members)
+    return pa.RecordBatch.from_pydict({"id": pa.array(ids, pa.int64()), "component": pa.array(labels, pa.int64())})
+
+
+def strong_components(edges: DataFrame, part_links: int = PART_LINKS) -> DataFrame:
     """Label every endpoint of ``edges(src, dst)`` with its component's smallest id: ``(id, component)``.
 
     Repeated edges count once and self-loops join nothing; a vertex on no cycle is its own
-    component. Vertices without an incoming or an outgoing link are settled first, so
-    only vertices that may lie on a cycle take part in the label rounds.
+    component. Vertices without an incoming or an outgoing link lie on no cycle and leave
+    first, hubs among them. What remains often falls apart. No cycle leaves such a part, so each part of
+    at most ``part_links`` links is searched by itself, and only larger ones need label rounds.
     """
-    ids = endpoints(edges)
-    live = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
-    live = cut_lineage(live)
-    # Trim: a vertex with no incoming or no outgoing link lies on no cycle, so it is a
-    # component of its own. Sources and sinks, hubs among them, leave before any round.
-    deg = degrees(live)
-    cyclic = cut_lineage(deg.where((F.col("in_degree") > 0) & (F.col("out_degree") > 0)).select("id"))
-    trivial = ids.join(cyclic, "id", "left_anti").select("id", F.col("id").alias("component"))
-    settled = [cut_lineage(trivial)]
+    live = cut_lineage(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
+    cyclic = cut_lineage(degrees(live).where((F.col("in_degree") > 0) & (F.col("out_degree") > 0)).select("id"))
     live = cut_lineage(
         live.join(cyclic.withColumnRenamed("id", "src"), "src", "left_semi").join(cyclic.withColumnRenamed("id", "dst"), "dst", "left_semi")
     )
-    if cyclic.isEmpty():
-        return settled[0]
-    pending = cyclic
+    # Links of neighbouring ids often belong together; joined within a batch, they leave fewer rounds to do.
+    parts = components(live.repartitionByRange("src").sortWithinPartitions("src").mapInArrow(_stars, "a long, b long"))
+    tagged = live.join(parts.withColumnRenamed("id", "src"), "src", "left")
+    tagged = cut_lineage(tagged.select("src", "dst", F.coalesce("component_id", "src").alias("part")))
+    large = cut_lineage(tagged.groupBy("part").count().where(F.col("count") > part_links).select("part"))
+    small = tagged.join(large, "part", "left_anti").select("src", "dst", "part").repartition("part").sortWithinPartitions("part")
+    found = cut_lineage(small.mapInArrow(_labels_of_parts, "id long, component long"))
+    if not large.isEmpty():
+        found = found.unionByName(_label_rounds(cut_lineage(tagged.join(large, "part", "left_semi").select("src", "dst"))))
+    return endpoints(edges).join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+
+
+def _label_rounds(live: DataFrame) -> DataFrame:
+    """``(id, component)`` for every endpoint of the distinct links ``live``, by label rounds over all of them."""
+    pending, settled = cut_lineage(endpoints(live)), []
     while True:
         by_src = lay_out(live, "src", "dst")
         by_dst = lay_out(live, "dst", "src")
