@@ -91,3 +91,12 @@ def assert_folders_are_read(spark, deliveries, name):
 @pytest.mark.parametrize("name", ["state", "watch"])
 def test_state_and_watch_read_deliveries_that_are_folders_of_files(spark, deliveries, name):
     assert_folders_are_read(spark, deliveries, name)
+
+
+def test_latest_values_are_kept_outside_the_heap(spark, deliveries):
+    """RocksDB writes its state as zip files, the store on the heap as delta files only."""
+    folder, _, _ = deliveries
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    config_streams.config_state_stream(spark, folder, out)
+    kept = [name for _, _, names in os.walk(f"{out}/_checkpoints/latest/state") for name in names]
+    assert any(name.endswith(".zip") for name in kept)
