@@ -28,14 +28,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keygraph.llm.linked import components
 from keygraph.operators.graph import degrees, endpoints
 from keygraph.plans.hot_keys import Layout, lay_out
+from keygraph.plans.parts import PART_LINKS, solve_parts, split_parts
 from keygraph.session import cut_lineage, next_round
 
-#: Links of a weakly connected part that one task searches at once.
-PART_LINKS = 1 << 16
-
 
 def _propagate(ids: DataFrame, by_src: Layout, by_dst: Layout) -> DataFrame:
     """``(id, fwd, bwd)``: smallest ancestor and descendant over the given edges, self included.
@@ -64,41 +61,11 @@ def _propagate(ids: DataFrame, by_src: Layout, by_dst: Layout) -> DataFrame:
     return state.select("id", "fwd", "bwd")
 
 
-def _stars(batches):
-    """``(a, b)``: every vertex with the smallest one that it is connected to within its batch of links, directions ignored."""
-    for batch in batches:
-        above: dict[int, int] = {}
-
-        def top(v: int) -> int:
-            while above.setdefault(v, v) != v:
-                above[v] = v = above[above[v]]
-            return v
-
-        for src, dst in zip(batch["src"].to_pylist(), batch["dst"].to_pylist()):
-            a, b = top(src), top(dst)
-            above[max(a, b)] = min(a, b)
-        ids = list(above)
-        yield pa.RecordBatch.from_pydict({"a": pa.array(ids, pa.int64()), "b": pa.array([top(v) for v in ids], pa.int64())})
-
-
-def _labels_of_parts(batches):
-    """``(id, component)`` from Arrow batches of links sorted by ``part``: vertices labelled with a smaller id than their own."""
-    rest = None
-    for batch in batches:
-        links = pa.Table.from_batches([batch])
-        links = links if rest is None else pa.concat_tables([rest, links])
-        parts = links["part"].to_numpy()
-        # The next batch may go on with the last part.
-        cut = int(parts.searchsorted(parts[-1])) if len(parts) else 0
-        rest = links.slice(cut)
-        if cut:
-            yield _labels(links.slice(0, cut))
-    if rest is not None:
-        yield _labels(rest)
-
-
 def _labels(links: pa.Table) -> pa.RecordBatch:
-    """Two depth-first walks: the first notes the order in which vertices are left, the second goes back along the links."""
+    """``(id, component)`` of every vertex on a cycle of whole parts.
+
+    Two depth-first walks: the first notes the order in which vertices are left, the second goes back along the links.
+    """
     ahead, back = defaultdict(list), defaultdict(list)
     for src, dst in zip(links["src"].to_pylist(), links["dst"].to_pylist()):
         ahead[src].append(dst)
@@ -149,15 +116,10 @@ def strong_components(edges: DataFrame, part_links: int = PART_LINKS) -> DataFra
     live = cut_lineage(
         live.join(cyclic.withColumnRenamed("id", "src"), "src", "left_semi").join(cyclic.withColumnRenamed("id", "dst"), "dst", "left_semi")
     )
-    # Links of neighbouring ids often belong together; joined within a batch, they leave fewer rounds to do.
-    parts = components(live.repartitionByRange("src").sortWithinPartitions("src").mapInArrow(_stars, "a long, b long"))
-    tagged = live.join(parts.withColumnRenamed("id", "src"), "src", "left")
-    tagged = cut_lineage(tagged.select("src", "dst", F.coalesce("component_id", "src").alias("part")))
-    large = cut_lineage(tagged.groupBy("part").count().where(F.col("count") > part_links).select("part"))
-    small = tagged.join(large, "part", "left_anti").select("src", "dst", "part").repartition("part").sortWithinPartitions("part")
-    found = cut_lineage(small.mapInArrow(_labels_of_parts, "id long, component long"))
+    small, large = split_parts(live, part_links)
+    found = solve_parts(small.select("src", "dst", "part"), _labels, "id long, component long")
     if not large.isEmpty():
-        found = found.unionByName(_label_rounds(cut_lineage(tagged.join(large, "part", "left_semi").select("src", "dst"))))
+        found = found.unionByName(_label_rounds(cut_lineage(large.select("src", "dst"))))
     return endpoints(edges).join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from keygraph.plans import components
+from keygraph.plans import components, parts
 from keygraph.plans.components import strong_components
 
 # A chain of two-way pairs, a ring of five with a way out, a self-loop, a repeated link and a link between two sinks.
@@ -33,3 +33,10 @@ def test_parts_that_go_on_in_the_next_batch(spark):
         assert labels(spark) == EXPECTED
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
+def test_only_groups_that_several_batches_meet_go_through_the_rounds(spark, monkeypatch):
+    rounds, asked = parts.components, []
+    monkeypatch.setattr(parts, "components", lambda links: asked.append(links.count()) or rounds(links))
+    assert labels(spark) == EXPECTED
+    assert asked[0] < 20
