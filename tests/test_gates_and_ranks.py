@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from keygraph.plans import ranking
 from keygraph.plans.call_jobs import ENTRY, call_gatekeepers_job, call_rank_job
 from keygraph.plans.dominators import gatekeepers
 from keygraph.plans.ranking import walk_ranks
@@ -60,10 +61,18 @@ def solved_ranks(links):
     return dict(zip(ids, ranks))
 
 
-def test_ranks(spark):
+@pytest.mark.parametrize("limit", [{}, {"part_links": 10}])
+def test_ranks(spark, limit):
     """Several graphs side by side: long cycles, ends without links, a lone self-loop and repeated links."""
     parts = [CHAIN_WITH_SHORTCUTS, random_links(3, 30, 50), [(1, 1)], [(1, 2), (2, 1), (3, 1), (3, 1)]]
     links = [(s + 100 * i, d + 100 * i) for i, part in enumerate(parts) for s, d in part]
+    got = {r["id"]: r["rank"] for r in walk_ranks(spark.createDataFrame(links, "src long, dst long"), **limit).collect()}
+    assert got == pytest.approx(solved_ranks(links), rel=1e-8)
+
+
+def test_small_parts_take_no_steps_together(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "_walk_together", lambda *_: pytest.fail("steps over all links at once"))
+    links = CHAIN_WITH_SHORTCUTS + [(100, 101), (101, 100)]
     got = {r["id"]: r["rank"] for r in walk_ranks(spark.createDataFrame(links, "src long, dst long")).collect()}
     assert got == pytest.approx(solved_ranks(links), rel=1e-8)
 
