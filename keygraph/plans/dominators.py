@@ -1,6 +1,11 @@
 """Vertices that every path from a start must pass, as a tree.
 
-The last such vertex before ``v`` is the parent of ``v`` in the dominator tree. The search
+The last such vertex before ``v`` is the parent of ``v`` in the dominator tree. Without the start and
+the vertices that link to nothing, a graph often falls apart. A path from the start never
+leaves such a part but to end, so each part is searched by itself, many in one task. A vertex
+that links to nothing and is reached from several parts has no gate but the start.
+
+If some part is too large for one task, the whole graph is searched in rounds. That search
 starts from a tree of shortest paths, in which all gates of a vertex lie above it. As long
 as some link reaches a vertex from outside its parent's subtree, the parent is no gate: the vertex moves up to
 the lowest common ancestor of its parent and the link's sender. Gates stay above
@@ -14,12 +19,16 @@ and stands for "no ancestor", so that the many vertices below it do not meet in
 
 from __future__ import annotations
 
+from collections import defaultdict
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keygraph.operators.graph import endpoints
+from keygraph.operators.graph import degrees, endpoints
 from keygraph.plans.cycles import reach
 from keygraph.plans.dependency_order import in_dependency_order
+from keygraph.plans.parts import PART_LINKS, solve_parts, split_parts
 from keygraph.session import cut_lineage
 
 
@@ -63,13 +72,102 @@ def _common_ancestors(pairs: DataFrame, jumps: DataFrame) -> DataFrame:
     return cut_lineage(out)
 
 
-def gatekeepers(edges: DataFrame, start: int) -> DataFrame:
+def _trees(rows: pa.Table) -> pa.RecordBatch:
+    """``(id, gate, part)`` of every vertex that is reached in whole parts; a row without ``src`` is a link from the start.
+
+    Vertices are visited in reverse order of leaving them, and gates move up until no link changes any.
+    """
+    number, names, ahead, back = {}, [None], defaultdict(list), defaultdict(list)
+    for part, src, dst in zip(*(rows[c].to_pylist() for c in ("part", "src", "dst"))):
+        ends = []
+        for v in (src, dst):
+            if v is not None and (part, v) not in number:
+                number[part, v] = len(names)
+                names.append((part, v))
+            ends.append(0 if v is None else number[part, v])
+        ahead[ends[0]].append(ends[1])
+        back[ends[1]].append(ends[0])
+    left, seen, path = {}, {0}, [(0, iter(ahead[0]))]
+    while path:
+        at, ways = path[-1]
+        to = next((v for v in ways if v not in seen), None)
+        if to is None:
+            left[at] = len(left)
+            path.pop()
+        else:
+            seen.add(to)
+            path.append((to, iter(ahead.get(to, ()))))
+    order, gate, changed = list(left)[-2::-1], {0: 0}, True
+    while changed:
+        changed = False
+        for v in order:
+            above = None
+            for a in back[v]:
+                if a in gate:
+                    b = a if above is None else above
+                    while a != b:
+                        if left[a] < left[b]:
+                            a = gate[a]
+                        else:
+                            b = gate[b]
+                    above = a
+            if gate.get(v) != above:
+                gate[v], changed = above, True
+    found = [(names[v][1], names[gate[v]][1] if gate[v] else None, names[v][0]) for v in order]
+    return pa.RecordBatch.from_pydict({c: pa.array([f[i] for f in found], pa.int64()) for i, c in enumerate(("id", "gate", "part"))})
+
+
+def _sizes(tree: pa.Table) -> pa.RecordBatch:
+    """``(id, gate, gated)``: the number of vertices below each one of whole trees, counted from the leaves up."""
+    ids, gates = tree["id"].to_pylist(), tree["gate"].to_pylist()
+    gate, below, waiting = dict(zip(ids, gates)), dict.fromkeys(ids, 0), dict.fromkeys(ids, 0)
+    for g in gates:
+        if g is not None:
+            waiting[g] += 1
+    for v in [v for v in ids if not waiting[v]]:
+        while (g := gate[v]) is not None:
+            below[g] += below[v] + 1
+            waiting[g] -= 1
+            if waiting[g]:
+                break
+            v = g
+    return pa.RecordBatch.from_pydict({"id": pa.array(ids, pa.int64()), "gate": pa.array(gates, pa.int64()), "gated": pa.array([below[v] for v in ids], pa.int64())})
+
+
+def gatekeepers(edges: DataFrame, start: int, part_links: int = PART_LINKS) -> DataFrame:
     """Every vertex that ``start`` reaches over ``edges(src, dst)``: ``(id, gate, gated)``.
 
     ``gate`` is the last vertex before ``id`` on all paths from ``start`` to it, null for ``start``.
     ``gated`` counts the vertices that cannot be reached without ``id``. There are no rows if
-    ``start`` is no endpoint. Repeated edges and self-loops change nothing.
+    ``start`` is no endpoint. Repeated edges and self-loops change nothing. Parts of more than
+    ``part_links`` links make the search go in rounds.
     """
+    links = cut_lineage(edges.select("src", "dst").distinct().where((F.col("src") != F.col("dst")) & (F.col("dst") != start)))
+    ends = cut_lineage(degrees(links))
+    # Nothing reaches a vertex without incoming links, except the start.
+    senders = ends.where((F.col("in_degree") > 0) | (F.col("id") == start)).select(F.col("id").alias("src"))
+    passing = ends.where("out_degree > 0").select(F.col("id").alias("dst"), F.lit(True).alias("passes"))
+    links = cut_lineage(links.join(senders, "src").join(passing, "dst", "left"))
+    first, later = links.where(F.col("src") == start), links.where(F.col("src") != start)
+    small, large = split_parts(later.where("passes").select("src", "dst"), part_links)
+    if not large.isEmpty():
+        return _gates_in_rounds(edges, start)
+    part_of = cut_lineage(small.select(F.explode(F.array("src", "dst")).alias("id"), "part").distinct())
+    none = F.lit(None).cast("long")
+    of = lambda rows, end: rows.join(part_of.withColumnRenamed("id", end), end, "left").select("src", "dst", F.coalesce("part", end).alias("part"))
+    entries = of(first.where("passes").select(none.alias("src"), "dst"), "dst")
+    exits = of(later.where("passes is null").select("src", "dst"), "src")
+    trees = solve_parts(small.select("src", "dst", "part").unionByName(entries).unionByName(exits), _trees, "id long, gate long, part long")
+    ended = first.where("passes is null").select(F.col("dst").alias("id"), none.alias("gate"), F.col("dst").alias("part"))
+    merged = trees.unionByName(ended).groupBy("id").agg(F.min("part").alias("part"), F.when(F.count(F.lit(1)) == 1, F.min("gate")).alias("gate"))
+    found = solve_parts(merged.select("id", "gate", "part"), _sizes, "id long, gate long, gated long")
+    top = edges.where((F.col("src") == start) | (F.col("dst") == start)).limit(1)
+    top = top.select(F.lit(start).cast("long").alias("id"), none.alias("gate"), F.lit(found.count()).cast("long").alias("gated"))
+    return found.select("id", F.coalesce("gate", F.lit(start).cast("long")).alias("gate"), "gated").unionByName(top)
+
+
+def _gates_in_rounds(edges: DataFrame, start: int) -> DataFrame:
+    """The result of :func:`gatekeepers`, with all vertices moving up at once in each round."""
     hops = cut_lineage(reach(edges, start).join(endpoints(edges), "id", "left_semi"))
     ends = lambda name: hops.select(F.col("id").alias(name), F.col("hops").alias(f"{name}_hops"))
     links = edges.select("src", "dst").distinct().where((F.col("src") != F.col("dst")) & (F.col("dst") != start))

@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from keygraph.plans import ranking
+from keygraph.plans import dominators, ranking
 from keygraph.plans.call_jobs import ENTRY, call_gatekeepers_job, call_rank_job
 from keygraph.plans.dominators import gatekeepers
 from keygraph.plans.ranking import walk_ranks
@@ -49,6 +49,16 @@ def test_gatekeepers(spark, links):
     assert got == gates_by_removal(links, 0)
 
 
+def test_gates_of_small_parts_need_no_rounds(spark, monkeypatch):
+    """Two parts that share the end 50, an end of one part only, one next to the start, and a vertex that nothing reaches."""
+    links = [(0, 1), (1, 2), (2, 3), (3, 2), (3, 50), (0, 10), (10, 11), (11, 12), (12, 50), (12, 51), (11, 51), (0, 52), (12, 52), (99, 2), (11, 0)]
+    frame = spark.createDataFrame(links, "src long, dst long")
+    gates = lambda **limit: {r["id"]: (r["gate"], r["gated"]) for r in gatekeepers(frame, 0, **limit).collect()}
+    assert gates(part_links=1) == gates_by_removal(links, 0)
+    monkeypatch.setattr(dominators, "_gates_in_rounds", lambda *_: pytest.fail("rounds over small parts"))
+    assert gates() == gates_by_removal(links, 0)
+
+
 def solved_ranks(links):
     ids = sorted({v for link in links for v in link})
     at = {v: i for i, v in enumerate(ids)}
