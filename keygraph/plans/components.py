@@ -23,6 +23,7 @@ round.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 
 from keygraph.operators.graph import degrees, endpoints
 from keygraph.plans.hot_keys import Layout, lay_out
-from keygraph.plans.parts import PART_LINKS, solve_parts, split_parts
+from keygraph.plans.parts import PART_LINKS, by_size, connected_parts, solve_parts, split_parts
 from keygraph.session import cut_lineage, next_round
 
 
@@ -61,15 +62,11 @@ def _propagate(ids: DataFrame, by_src: Layout, by_dst: Layout) -> DataFrame:
     return state.select("id", "fwd", "bwd")
 
 
-def _labels(links: pa.Table) -> pa.RecordBatch:
-    """``(id, component)`` of every vertex on a cycle of whole parts.
+def in_order(ahead: dict[int, list[int]], back: dict[int, list[int]]) -> list[list[int]]:
+    """The members of every component, each component before those that it links to.
 
     Two depth-first walks: the first notes the order in which vertices are left, the second goes back along the links.
     """
-    ahead, back = defaultdict(list), defaultdict(list)
-    for src, dst in zip(links["src"].to_pylist(), links["dst"].to_pylist()):
-        ahead[src].append(dst)
-        back[dst].append(src)
     left, seen = [], set()
     for start in ahead:
         if start in seen:
@@ -85,7 +82,7 @@ def _labels(links: pa.Table) -> pa.RecordBatch:
             else:
                 seen.add(to)
                 path.append((to, iter(ahead.get(to, ()))))
-    ids, labels = [], []
+    found = []
     for start in reversed(left):
         if start not in seen:
             continue
@@ -96,18 +93,42 @@ def _labels(links: pa.Table) -> pa.RecordBatch:
                 if v in seen:
                     seen.remove(v)
                     members.append(v)
+        found.append(members)
+    return found
+
+
+def _both_ways(links: pa.Table) -> tuple[dict[int, list[int]], dict[int, list[int]]]:
+    """The receivers of every sender, and the senders of every receiver."""
+    ahead, back = defaultdict(list), defaultdict(list)
+    for src, dst in zip(links["src"].to_pylist(), links["dst"].to_pylist()):
+        ahead[src].append(dst)
+        back[dst].append(src)
+    return ahead, back
+
+
+def _labels(links: pa.Table) -> Iterator[pa.RecordBatch]:
+    """``(id, component)`` of every vertex on a cycle of whole parts."""
+    ids, labels = [], []
+    for members in in_order(*_both_ways(links)):
         if len(members) > 1:
-            lowest = min(members)
             ids += members
-            labels += [lowest] * len(members)
-    return pa.RecordBatch.from_pydict({"id": pa.array(ids, pa.int64()), "component": pa.array(labels, pa.int64())})
+            labels += [min(members)] * len(members)
+    yield pa.RecordBatch.from_pydict({"id": pa.array(ids, pa.int64()), "component": pa.array(labels, pa.int64())})
 
 
 def strong_components(edges: DataFrame, part_links: int = PART_LINKS) -> DataFrame:
     """Label every endpoint of ``edges(src, dst)`` with its component's smallest id: ``(id, component)``.
 
-    Repeated edges count once and self-loops join nothing; a vertex on no cycle is its own
-    component. Vertices without an incoming or an outgoing link lie on no cycle and leave
+    Repeated edges count once and self-loops join nothing; a vertex on no cycle is its own component.
+    """
+    found = cyclic_components(edges, part_links)
+    return endpoints(edges).join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+
+
+def cyclic_components(edges: DataFrame, part_links: int = PART_LINKS) -> DataFrame:
+    """The labels of :func:`strong_components` for all vertices that share a component, and perhaps for some that do not.
+
+    Vertices without an incoming or an outgoing link lie on no cycle and leave
     first, hubs among them. What remains often falls apart. No cycle leaves such a part, so each part of
     at most ``part_links`` links is searched by itself, and only larger ones need label rounds.
     """
@@ -120,7 +141,7 @@ def strong_components(edges: DataFrame, part_links: int = PART_LINKS) -> DataFra
     found = solve_parts(small.select("src", "dst", "part"), _labels, "id long, component long")
     if not large.isEmpty():
         found = found.unionByName(_label_rounds(cut_lineage(large.select("src", "dst"))))
-    return endpoints(edges).join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    return found
 
 
 def _label_rounds(live: DataFrame) -> DataFrame:
@@ -172,11 +193,48 @@ def component_edges(edges: DataFrame, labels: DataFrame, min_size: int = 2, keep
     return out.select("src", "dst", "component")
 
 
-def release_order(edges: DataFrame) -> DataFrame:
+def release_order(edges: DataFrame, part_links: int = PART_LINKS) -> DataFrame:
     """Every vertex with its component and the stage at which it can be released: ``(id, component, stage)``.
 
     A component that links to no other has stage 0; any other comes one stage after the
-    last of those it links to. Components pass their stage on once, when all they link to
+    last of those it links to. A vertex without links of its own has stage 0, and one that no link leads to
+    holds up no other. Without these the graph often falls apart, and each part of at most ``part_links``
+    links is put in order by itself; only larger ones need a round for every stage.
+    """
+    links = cut_lineage(edges.select("src", "dst").where("src <> dst").distinct())
+    ends = cut_lineage(degrees(links))
+    inner = ends.where("in_degree > 0 AND out_degree > 0")
+    calls = cut_lineage(links.join(inner.select(F.col("id").alias("src")), "src", "left_semi"))
+    parts = connected_parts(cut_lineage(calls.join(inner.select(F.col("id").alias("dst")), "dst", "left_semi").select("src", "dst")))
+    tagged = calls.join(parts.withColumnRenamed("id", "src"), "src", "left").select("src", "dst", F.coalesce("part", "src").alias("part"))
+    small, large = by_size(cut_lineage(tagged), part_links)
+    placed = solve_parts(small, _stages, "id long, component long, stage int")
+    if not large.isEmpty():
+        callers = large.select(F.col("src").alias("id")).distinct()
+        placed = placed.unionByName(cut_lineage(_stage_rounds(large.select("src", "dst")).join(callers, "id", "left_semi")))
+    below = placed.select(F.col("id").alias("dst"), "stage")
+    firsts = links.join(ends.where("in_degree = 0").select(F.col("id").alias("src")), "src", "left_semi").join(below, "dst", "left")
+    firsts = firsts.groupBy(F.col("src").alias("id")).agg((F.coalesce(F.max("stage"), F.lit(0)) + 1).alias("stage"))
+    known = placed.unionByName(firsts.select("id", F.col("id").alias("component"), "stage"))
+    return endpoints(edges).join(known, "id", "left").select("id", F.coalesce("component", "id").alias("component"), F.coalesce("stage", F.lit(0)).alias("stage"))
+
+
+def _stages(links: pa.Table) -> Iterator[pa.RecordBatch]:
+    """``(id, component, stage)`` of every sender of whole parts."""
+    ahead, back = _both_ways(links)
+    lowest, stages = {}, {}
+    for members in reversed(in_order(ahead, back)):
+        stage = max((stages[v] + 1 for m in members for v in ahead.get(m, ()) if v in stages), default=0)
+        lowest |= dict.fromkeys(members, min(members))
+        stages |= dict.fromkeys(members, stage)
+    columns = {"id": list(ahead), "component": [lowest[v] for v in ahead]}
+    yield pa.RecordBatch.from_pydict({c: pa.array(v, pa.int64()) for c, v in columns.items()} | {"stage": pa.array([stages[v] for v in ahead], pa.int32())})
+
+
+def _stage_rounds(edges: DataFrame) -> DataFrame:
+    """``(id, component, stage)`` by rounds over all of ``edges``.
+
+    Components pass their stage on once, when all they link to
     are placed, so every link between components is used once.
     """
     labels = cut_lineage(strong_components(edges))

@@ -20,6 +20,7 @@ and stands for "no ancestor", so that the many vertices below it do not meet in
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -72,7 +73,7 @@ def _common_ancestors(pairs: DataFrame, jumps: DataFrame) -> DataFrame:
     return cut_lineage(out)
 
 
-def _trees(rows: pa.Table) -> pa.RecordBatch:
+def _trees(rows: pa.Table) -> Iterator[pa.RecordBatch]:
     """``(id, gate, part)`` of every vertex that is reached in whole parts; a row without ``src`` is a link from the start.
 
     Vertices are visited in reverse order of leaving them, and gates move up until no link changes any.
@@ -114,10 +115,10 @@ def _trees(rows: pa.Table) -> pa.RecordBatch:
             if gate.get(v) != above:
                 gate[v], changed = above, True
     found = [(names[v][1], names[gate[v]][1] if gate[v] else None, names[v][0]) for v in order]
-    return pa.RecordBatch.from_pydict({c: pa.array([f[i] for f in found], pa.int64()) for i, c in enumerate(("id", "gate", "part"))})
+    yield pa.RecordBatch.from_pydict({c: pa.array([f[i] for f in found], pa.int64()) for i, c in enumerate(("id", "gate", "part"))})
 
 
-def _sizes(tree: pa.Table) -> pa.RecordBatch:
+def _sizes(tree: pa.Table) -> Iterator[pa.RecordBatch]:
     """``(id, gate, gated)``: the number of vertices below each one of whole trees, counted from the leaves up."""
     ids, gates = tree["id"].to_pylist(), tree["gate"].to_pylist()
     gate, below, waiting = dict(zip(ids, gates)), dict.fromkeys(ids, 0), dict.fromkeys(ids, 0)
@@ -131,7 +132,7 @@ def _sizes(tree: pa.Table) -> pa.RecordBatch:
             if waiting[g]:
                 break
             v = g
-    return pa.RecordBatch.from_pydict({"id": pa.array(ids, pa.int64()), "gate": pa.array(gates, pa.int64()), "gated": pa.array([below[v] for v in ids], pa.int64())})
+    yield pa.RecordBatch.from_pydict({"id": pa.array(ids, pa.int64()), "gate": pa.array(gates, pa.int64()), "gated": pa.array([below[v] for v in ids], pa.int64())})
 
 
 def gatekeepers(edges: DataFrame, start: int, part_links: int = PART_LINKS) -> DataFrame:

@@ -15,6 +15,7 @@ only parts that are too large for this take their steps together.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -65,7 +66,7 @@ def walk_ranks(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
 def _walk(steps: int):
     """``(id, weight)`` after ``steps`` over whole parts; a row without ``src`` gives what its ``dst`` weighs without the other links."""
 
-    def walk(rows: pa.Table) -> pa.RecordBatch:
+    def walk(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         linked = rows["src"].is_valid().to_numpy()
         src, dst, share = rows["src"].fill_null(0).to_numpy()[linked], rows["dst"].to_numpy(), rows["share"].to_numpy()
         ids, at = np.unique(np.concatenate([src, dst]), return_inverse=True)
@@ -75,7 +76,7 @@ def _walk(steps: int):
         receiver, share, weight = receiver[linked], share[linked], base
         for _ in range(steps):
             weight = base + np.bincount(receiver, weight[sender] * share, len(ids))
-        return pa.RecordBatch.from_pydict({"id": pa.array(ids, pa.int64()), "weight": pa.array(weight, pa.float64())})
+        yield pa.RecordBatch.from_pydict({"id": pa.array(ids, pa.int64()), "weight": pa.array(weight, pa.float64())})
 
     return walk
 
