@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keygraph.operators.graph import degrees, endpoints
-from keygraph.plans.components import component_edges, component_members, release_order, strong_components
+from keygraph.plans.components import component_edges, component_members, cyclic_components, release_order, strong_components
 from keygraph.plans.cycles import cycle_members, reach, simple_cycles, simple_paths
 from keygraph.plans.dominators import gatekeepers
 from keygraph.plans.impact import ancestor_counts
@@ -42,13 +42,13 @@ def call_scc_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def call_component_members(spark: SparkSession, root: str) -> DataFrame:
     """Members of every call graph component of more than one vertex, the only places cycles can be."""
-    return component_members(strong_components(links(spark, root)))
+    return component_members(cyclic_components(links(spark, root)))
 
 
 def call_component_edges(spark: SparkSession, root: str) -> DataFrame:
     """Call links that stay inside one multi-vertex component, tagged with it."""
     e = links(spark, root)
-    return component_edges(e, strong_components(e))
+    return component_edges(e, cyclic_components(e))
 
 
 def call_min_ancestor_label(spark: SparkSession, root: str) -> DataFrame:
