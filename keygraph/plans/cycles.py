@@ -4,21 +4,24 @@ Simple cycles are found per strongly connected component, all components at once
 every cycle is grown from its smallest vertex (its root) along edges inside the
 component, only through unvisited vertices larger than the root, and is reported when an
 edge returns to the root. Each cycle is therefore produced exactly once, already in
-canonical form (link direction, smallest id first), with no deduplication pass. Path
+canonical form (link direction, smallest id first), with no deduplication pass. Small
+components are searched whole, many in one task. In the others, path
 rows are one row per partial path, so a large frontier spills instead of living in one
 object, and the frontier join is keyed by the path's tip.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keygraph.functions.paths import format_path
-from keygraph.plans.components import component_edges, strong_components
+from keygraph.plans.components import component_edges, cyclic_components
 from keygraph.plans.hot_keys import lay_out
+from keygraph.plans.parts import PART_LINKS, PART_STEPS, search_parts
 from keygraph.session import cut_lineage
 
 
@@ -58,18 +61,55 @@ def simple_paths(edges: DataFrame, links: int) -> DataFrame:
 
 
 def simple_cycles(
-    edges: DataFrame, max_length: int, labels: DataFrame | None = None, max_frontier: int | None = None
+    edges: DataFrame, max_length: int, labels: DataFrame | None = None, max_frontier: int | None = None, part_links: int = PART_LINKS
 ) -> DataFrame:
     """Every simple directed cycle of 2 to ``max_length`` vertices: ``(path, cycle, length)``.
 
     ``cycle`` lists the vertices in link direction from the smallest id without repeating
-    it; ``path`` joins them with '->'. Self-loops are not cycles. With ``max_frontier``,
-    raises :class:`FrontierTooLarge` when a round holds more partial paths than that.
+    it; ``path`` joins them with '->'. Self-loops are not cycles. Components of at most ``part_links`` links that
+    take few steps are searched by themselves, many in one task, and all others together. With ``max_frontier``,
+    raises :class:`FrontierTooLarge` when a round over these holds more partial paths than that.
     """
     if max_length < 2:
         raise ValueError("max_length must be at least 2")
-    labels = labels if labels is not None else strong_components(edges)
-    inside = component_edges(edges, labels).where(F.col("src") != F.col("dst")).select("src", "dst")
+    labels = labels if labels is not None else cyclic_components(edges)
+    inside = cut_lineage(component_edges(edges, labels).where(F.col("src") != F.col("dst")).withColumnRenamed("component", "part"))
+    steps = PART_STEPS if max_frontier is None else min(PART_STEPS, max_frontier)
+    found, left = search_parts(inside, _cycles_within(max_length, steps), part_links)
+    cycles = found.withColumnRenamed("path", "cycle")
+    if not left.isEmpty():
+        cycles = cycles.unionByName(_cycle_rounds(left.select("src", "dst"), max_length, max_frontier))
+    return cycles.select(format_path(F.col("cycle")).alias("path"), "cycle", F.size("cycle").cast("int").alias("length"))
+
+
+def _cycles_within(max_length: int, most: int):
+    """A search for the cycles of one component; it gives up after following ``most`` links."""
+
+    def search(links: list[tuple[int, int]]) -> list[list[int]] | None:
+        ahead = defaultdict(list)
+        for src, dst in links:
+            ahead[src].append(dst)
+        cycles, steps = [], 0
+        for root in ahead:
+            paths = [[root]]
+            while paths:
+                path = paths.pop()
+                ways = ahead[path[-1]]
+                steps += len(ways)
+                if steps > most:
+                    return None
+                for to in ways:
+                    if to == root:
+                        cycles.append(path)
+                    elif to > root and len(path) < max_length and to not in path:
+                        paths.append([*path, to])
+        return cycles
+
+    return search
+
+
+def _cycle_rounds(inside: DataFrame, max_length: int, max_frontier: int | None) -> DataFrame:
+    """``(cycle)`` for the distinct links ``inside`` components: all paths grow by one link a round."""
     laid = lay_out(inside, "src", "dst")
     paths = cut_lineage(
         inside.where(F.col("dst") > F.col("src")).select(F.col("src").alias("root"), F.col("dst").alias("tip"), F.array("src", "dst").alias("path"))
@@ -100,7 +140,7 @@ def simple_cycles(
     cycles = found[0]
     for f in found[1:]:
         cycles = cycles.unionByName(f)
-    return cycles.select(format_path(F.col("cycle")).alias("path"), "cycle", F.size("cycle").cast("int").alias("length"))
+    return cycles
 
 
 def cycle_members(cycles: DataFrame) -> DataFrame:
