@@ -24,11 +24,14 @@ as searching each component on its own.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keygraph.functions.paths import closing_loop, format_path, min_position, occurrences, rotate
-from keygraph.plans.components import component_edges, strong_components
+from keygraph.plans.components import component_edges, cyclic_components
+from keygraph.plans.parts import PART_LINKS, PART_STEPS, search_parts
 from keygraph.session import cut_lineage
 
 
@@ -75,10 +78,47 @@ def canonicalize_cycles(paths: DataFrame) -> DataFrame:
     return cycles.select(format_path(F.col("cycle")).alias("path"), "cycle", F.size("cycle").cast("int").alias("length"))
 
 
-def path_set_cycles(edges: DataFrame, num_iter: int = 10) -> DataFrame:
-    """Cycles as the path-set search reports them: ``(path, cycle, length)``."""
-    labels = strong_components(edges)
-    e = cut_lineage(component_edges(edges, labels, keep_exits=True).withColumnRenamed("component", "c"))
+def path_set_cycles(edges: DataFrame, num_iter: int = 10, part_links: int = PART_LINKS) -> DataFrame:
+    """Cycles as the path-set search reports them: ``(path, cycle, length)``.
+
+    Components of at most ``part_links`` links that hold few paths are searched by themselves, many in one task.
+    """
+    e = cut_lineage(component_edges(edges, cyclic_components(edges), keep_exits=True).withColumnRenamed("component", "part"))
+    closed, left = search_parts(e, _closed_within(num_iter, PART_STEPS), part_links)
+    if not left.isEmpty():
+        closed = closed.unionByName(_closed_together(left.withColumnRenamed("part", "c"), num_iter))
+    return canonicalize_cycles(closed)
+
+
+def _closed_within(num_iter: int, most: int):
+    """The path-set search within one component, as :func:`extend_paths` does it; it gives up after sending ``most`` paths."""
+
+    def search(links: list[tuple[int, int]]) -> set[tuple[int, ...]] | None:
+        held, received, sent = {}, {}, 0
+        for turn in range(num_iter):
+            silent = {v: {x for p in paths if len(set(p)) < len(p) for x in p if p.count(x) > 1} for v, paths in held.items()}
+            got = defaultdict(set)
+            for src, dst in links:
+                if turn == 0:
+                    paths = [(src, dst)]
+                elif src in received and src not in silent.get(dst, ()):
+                    paths = held[src]
+                else:
+                    continue
+                sent += len(paths)
+                if sent > most:
+                    return None
+                got[dst].update([(*p, dst) for p in paths] if dst in held else paths)
+            if not got:
+                break
+            held, received = held | got, got
+        return {p for v, paths in held.items() for p in paths if p.count(v) > 1}
+
+    return search
+
+
+def _closed_together(e: DataFrame, num_iter: int) -> DataFrame:
+    """The closed paths of all components of ``e(c, src, dst)``, by rounds over all of them."""
     held = None
     received = None
     for _ in range(num_iter):
@@ -89,6 +129,4 @@ def path_set_cycles(edges: DataFrame, num_iter: int = 10) -> DataFrame:
         kept = held.join(receivers, ["c", "v"], "left_anti") if held is not None else None
         held = cut_lineage(new_paths if kept is None else kept.unionByName(new_paths))
         received = receivers
-    if held is None:
-        return edges.sparkSession.createDataFrame([], "path string, cycle array<bigint>, length int")
-    return canonicalize_cycles(closed_paths(held))
+    return closed_paths(held)
