@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from keygraph.plans import impact
 from keygraph.plans.call_jobs import call_impact_job
 from keygraph.plans.impact import ancestor_counts
 
@@ -37,3 +38,14 @@ def test_call_graph_within_ten_percent(spark, data_dir):
     got = {r["id"]: r["callers"] for r in call_impact_job(spark, root).collect()}
     assert got.keys() == exact.keys()
     assert all(abs(got[v] - n) <= 0.1 * n for v, n in exact.items())
+
+
+def test_small_parts_are_counted_exactly(spark, monkeypatch):
+    # Three parts, a caller of all of them, one of a single part, a callee of all of them and a self-loop.
+    links = [(10 * g + a, 10 * g + b) for g in (1, 2, 3) for a, b in ((0, 1), (1, 2), (2, 1), (2, 3), (3, 4), (4, 3))]
+    links += [(1, 10 * g + 1) for g in (1, 2, 3)] + [(10 * g + 3, 2) for g in (1, 2, 3)] + [(1, 2), (5, 11), (5, 2), (6, 2), (7, 7), (1, 11), (1, 21)]
+    table = spark.createDataFrame(links, "src long, dst long")
+    monkeypatch.setattr(impact, "BLOCK", 3)
+    estimated = {r["id"]: r["ancestors"] for r in ancestor_counts(table, part_links=2).collect()}
+    monkeypatch.setattr(impact, "_sketched_counts", lambda _: pytest.fail("sketches for small parts"))
+    assert {r["id"]: r["ancestors"] for r in ancestor_counts(table).collect()} == exact_counts(links) == pytest.approx(estimated, rel=0.1)
