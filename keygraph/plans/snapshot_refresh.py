Snapshot refresh merges a segment with one stored row per key

Symptom: config_snapshot_refresh_job read each week's log rows several times, and all summaries of earlier weeks, payloads included, for every new week.
Evidence: on a log of 180,000 rows it read 2,420,166 rows and shuffled 185 MB; the plans held 69 sort-merge joins and 179 exchanges on ten times that log.
Fix: the snapshot row keeps the positions of a key's last delete and last payload, so on-time rows need nothing else; for late rows, only put positions from the segment's first log range on are read. A segment is scanned once, and the weeks are noted while the log is written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4931 -> 3914 s, shuffle 26.71 -> 10.94 GB, spill 0.00 -> 0.00 GB, read 11.39 -> 6.91 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 437 -> 403 MB; at 6 GB of input CPU 17233 -> 11491 s, shuffle 164.46 -> 69.21 GB, spill 0.00 -> 0.00 GB, read 68.36 -> 36.52 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 4192 -> 2870 s, shuffle 22.36 -> 9.56 GB, spill 0.00 -> 0.00 GB, read 9.77 -> 6.15 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -1,15 +1,17 @@
 """A key store snapshot that is kept up to date with log segments, late rows included.
 
 What a key holds depends on its last delete, the puts after it and the last payload among
-them. These facts are kept for each key and range of log positions as a summary that can be
-merged with that of any further rows, in any order, so no row of an earlier segment is read
-again. Both the summaries and the snapshot are tables to which every segment adds new
-revisions of the rows that it touched; all other stored rows stay as they are.
+them. The snapshot keeps the position of that delete and of that payload with each key, so new
+rows are merged with one stored row. Only a late row needs more: a late delete ends some of the
+puts counted so far, and a late copy must not count again. The positions of all puts are
+therefore stored as well, by ranges of the log, and a segment reads those from its own first
+range on; no row of an earlier segment is read again. Both are tables to which every segment adds
+rows for the keys that it touched; all other stored rows stay as they are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keygraph.operators.changelog import valid_changes
@@ -18,8 +20,8 @@ from keygraph.session import cut_lineage
 #: Log positions that one summary covers; it lists the puts among them after the last delete.
 RANGE = 1 << 12
 
-_SUMMARIES = "path string, range bigint, gone bigint, puts array<bigint>, value struct<seq: bigint, payload: string>, revision int"
-_SNAPSHOT = "path string, present boolean, payload string, version int, revision int"
+_PUTS = "path string, range bigint, puts array<bigint>, revision int"
+_SNAPSHOT = "path string, present boolean, payload string, version int, gone bigint, valued bigint, revision int"
 
 
 def _merge(rows: DataFrame, *keys: str) -> DataFrame:
@@ -31,13 +33,18 @@ def _merge(rows: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _latest(spark: SparkSession, folder: str, schema: str, keys: list[str], touched: DataFrame, revision: int) -> DataFrame:
-    """The newest stored rows of the ``touched`` keys, from revisions before this one."""
+def _stored(spark: SparkSession, folder: str, schema: str, revision: int) -> DataFrame:
+    """The stored rows of revisions before this one."""
     if revision == 0:
         return spark.createDataFrame([], schema)
-    stored = spark.read.schema(schema).parquet(folder).where(F.col("revision") < revision).join(touched, "path", "left_semi")
-    columns = [c for c in stored.columns if c not in keys]
-    return stored.groupBy(*keys).agg(F.max_by(F.struct(*columns), "revision").alias("row")).select(*keys, "row.*")
+    return spark.read.schema(schema).parquet(folder).where(F.col("revision") < revision)
+
+
+def _latest(stored: DataFrame, touched: DataFrame) -> DataFrame:
+    """The newest stored row of each of the ``touched`` keys."""
+    columns = [c for c in stored.columns if c != "path"]
+    rows = stored.join(touched, "path", "left_semi").groupBy("path")
+    return rows.agg(F.max_by(F.struct(*columns), "revision").alias("row")).select("path", "row.*")
 
 
 def merge_segment(segment: DataFrame, folder: str, revision: int) -> DataFrame:
@@ -53,23 +60,38 @@ def merge_segment(segment: DataFrame, folder: str, revision: int) -> DataFrame:
         F.when(is_put, F.array("seq")).otherwise(F.array().cast("array<bigint>")).alias("puts"),
         F.when(is_put & F.col("payload").isNotNull(), F.struct("seq", "payload")).alias("value"),
     )
-    touched = cut_lineage(segment.select("path").distinct())
-    old = _latest(spark, f"{folder}/summaries", _SUMMARIES, ["path", "range"], touched, revision).drop("revision")
-    summaries = cut_lineage(_merge(old.unionByName(rows), "path", "range"))
-    changed = summaries.join(rows.select("path", "range").distinct(), ["path", "range"], "left_semi")
-    changed.withColumn("revision", F.lit(revision)).write.mode("append").parquet(f"{folder}/summaries")
-
-    last = F.max("gone").over(Window.partitionBy("path"))
-    live = summaries.withColumn("last", last).withColumn("n", F.size(F.filter("puts", lambda seq: F.col("last").isNull() | (seq > F.col("last")))))
-    value = F.when(F.col("last").isNull() | (F.col("value.seq") > F.col("last")), F.col("value"))
-    now = live.groupBy("path").agg(F.sum("n").alias("puts"), F.max(value).alias("value")).select(
-        "path", (F.col("puts") > 0).alias("present"), F.col("value.payload").alias("payload"), (F.col("puts") - 1).cast("int").alias("version")
+    new = cut_lineage(_merge(rows, "path", "range"))
+
+    touched = new.groupBy("path").agg(F.max("gone").alias("new_gone"), F.max("value").alias("new_value"))
+    before = _latest(_stored(spark, f"{folder}/snapshot", _SNAPSHOT, revision), touched.select("path")).select(
+        "path", F.col("present").alias("was"), F.struct("payload", "version").alias("before"), F.col("gone").alias("old_gone"),
+        F.when(F.col("valued").isNotNull(), F.struct(F.col("valued").alias("seq"), "payload")).alias("old_value"),
+    )
+    keys = touched.join(before, "path", "left").select(
+        "path", F.coalesce("was", F.lit(False)).alias("was"), "before", F.greatest("old_gone", "new_gone").alias("gone"),
+        F.greatest("old_value", "new_value").alias("value"),
+        # Whether the last delete is a new one: then only puts after it count, else new ones are added to those before.
+        F.coalesce(F.col("new_gone") > F.col("old_gone"), F.col("new_gone").isNotNull()).alias("restarts"),
+    )
+
+    first = new.agg(F.min("range")).first()[0]
+    known = _stored(spark, f"{folder}/puts", _PUTS, revision).where(F.col("range") >= first).select("path", "range", F.col("puts").alias("known"))
+    puts = new.select("path", "range", "puts").unionByName(known, allowMissingColumns=True).groupBy("path", "range").agg(
+        *[F.flatten(F.collect_list(c)).alias(c) for c in ("puts", "known")]
     )
-    before = _latest(spark, f"{folder}/snapshot", _SNAPSHOT, ["path"], touched, revision)
-    before = before.select("path", F.col("present").alias("was"), F.struct("payload", "version").alias("before"))
-    compared = cut_lineage(now.join(before, "path", "left").select("path", F.coalesce("was", F.lit(False)).alias("was"), "before", "present", F.struct("payload", "version").alias("now")))
-    compared.select("path", "present", "now.*", F.lit(revision).alias("revision")).write.mode("append").parquet(f"{folder}/snapshot")
-    return compared
+    counting = F.when(F.col("key.restarts"), F.array_union("puts", "known")).otherwise(F.array_except("puts", "known"))
+    counted = puts.join(keys.select("path", F.struct(*keys.columns[1:]).alias("key")), "path").groupBy("path").agg(
+        F.sum(F.size(F.filter(counting, lambda seq: F.col("key.gone").isNull() | (seq > F.col("key.gone"))))).alias("n"), F.any_value("key").alias("key")
+    ).select("path", "n", "key.*")
+    version = F.col("n") - 1 + F.when(F.col("restarts") | F.col("before").isNull(), 0).otherwise(F.col("before.version") + 1)
+    value = F.when(F.col("gone").isNull() | (F.col("value.seq") > F.col("gone")), F.col("value"))
+    merged = cut_lineage(counted.withColumns({"version": version.cast("int"), "value": value}).select(
+        "path", "was", "before", (F.col("version") >= 0).alias("present"), F.struct("value.payload", "version").alias("now"), "gone", F.col("value.seq").alias("valued")
+    ))
+    stamp = F.lit(revision).alias("revision")
+    new.where(F.size("puts") > 0).select("path", "range", "puts", stamp).write.mode("append").parquet(f"{folder}/puts")
+    merged.select("path", "present", "now.*", "gone", "valued", stamp).write.mode("append").parquet(f"{folder}/snapshot")
+    return merged.drop("gone", "valued")
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,14 +110,15 @@ def refresh_by_week(raw_changes: DataFrame, folder: str) -> DataFrame:
     spark = raw_changes.sparkSession
     rows = valid_changes(raw_changes).select("path", "seq", "op", "payload", F.to_date(F.date_trunc("week", "ts")).alias("segment"))
     # Stored by week, so that a week reads its own rows only.
-    rows.write.partitionBy("segment").parquet(f"{folder}/log")
+    weeks = Observation()
+    rows.observe(weeks, F.sort_array(F.collect_set(F.struct("segment"))).alias("all")).write.partitionBy("segment").parquet(f"{folder}/log")
     log = spark.read.schema(rows.schema).parquet(f"{folder}/log")
     report, keys = [], 0
-    for revision, row in enumerate(log.select("segment").distinct().orderBy("segment").collect()):  # one row a week
-        compared = merge_segment(log.where(F.col("segment") == row["segment"]), folder, revision)
+    for revision, (week,) in enumerate(weeks.get["all"]):
+        compared = merge_segment(log.where(F.col("segment") == week), folder, revision)
         created, removed, changed = compared.select(
             *[F.count_if(F.expr(what)) for what in ("present AND NOT was", "was AND NOT present", "was AND present AND NOT before <=> now")]
         ).first()
         keys += created - removed
-        report.append((row["segment"], created, removed, changed, keys))
+        report.append((week, created, removed, changed, keys))
     return spark.createDataFrame(report, "segment date, created long, removed long, changed long, keys long")

@@ -13,7 +13,8 @@ import pytest
 from keygraph.operators.changelog import rebuild_state, valid_changes, values_in_force
 from keygraph.operators.locks import excess_holders
 from keygraph.operators.subtrees import subtree_totals
-from keygraph.plans.snapshot_refresh import read_snapshot, refresh_by_week
+from keygraph.plans import snapshot_refresh
+from keygraph.plans.snapshot_refresh import merge_segment, read_snapshot, refresh_by_week
 
 START = dt.datetime(2026, 1, 5)
 LOG = "seq long, path string, op string, payload string, ts timestamp_ntz, client_id long"
@@ -117,3 +118,32 @@ def test_the_refreshed_log_is_stored_by_week(spark, scratch):
     report = refresh_by_week(spark.createDataFrame(rows, "seq long, path string, op string, payload string, ts timestamp_ntz, client_id long"), scratch)
     assert [(r["segment"].day, r["created"], r["keys"]) for r in report.orderBy("segment").collect()] == [(1, 2, 2), (8, 1, 3), (15, 1, 4)]
     assert sum(name.startswith("segment=") for name in os.listdir(f"{scratch}/log")) == 3
+
+
+def test_a_segment_is_read_once(spark, scratch, monkeypatch):
+    """Late deletes, late puts and a late copy are merged over many ranges of the log, from one scan of each segment."""
+    plans, cut_lineage = [], snapshot_refresh.cut_lineage
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut_lineage(df)
+
+    monkeypatch.setattr(snapshot_refresh, "cut_lineage", noted)
+    monkeypatch.setattr(snapshot_refresh, "RANGE", 4)
+    segments = [
+        [(n, "/a", "put", f"v{n}") for n in range(0, 40, 2)] + [(n, "/b", "put", None) for n in (1, 5)] + [(50, "/c", "put", "c")],
+        [(13, "/a", "delete", None), (60, "/b", "put", ""), (50, "/c", "put", "copy"), (70, "/d", "delete", None)],
+        [(39, "/a", "delete", None), (41, "/a", "put", None), (3, "/b", "delete", None), (65, "/d", "put", "d"), (50, "/c", "delete", None)],
+        [(40, "/a", "put", "late"), (62, "/b", "put", None), (80, "/d", "put", "d")],
+    ]
+    want = [
+        {"/a": ("v38", 19), "/b": (None, 1), "/c": ("c", 0)},
+        {"/a": ("v38", 12), "/b": ("", 2), "/c": ("copy", 0)},
+        {"/a": (None, 0), "/b": ("", 1)},
+        {"/a": ("late", 1), "/b": ("", 2), "/d": ("d", 0)},
+    ]
+    for revision, (rows, stored) in enumerate(zip(segments, want, strict=True)):
+        spark.createDataFrame(rows, "seq long, path string, op string, payload string").write.parquet(f"{scratch}/arrived{revision}")
+        merge_segment(spark.read.parquet(f"{scratch}/arrived{revision}"), scratch, revision)
+        assert {r["path"]: (r["payload"], r["version"]) for r in read_snapshot(spark, scratch).collect()} == stored
+        assert sum(plan.count(f"arrived{revision}") for plan in plans) == 1
