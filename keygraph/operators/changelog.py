Rollback plan works through each half of the log once

Symptom: config_rollback_job shuffled 31 MB for a log of 180,000 rows, most of it rows of the log on their way to the same few aggregates.
Evidence: rows up to the chosen position were worked through twice, once for the old and once for the present store; write times travelled along unused, and last deletes came from a further scan and join.
Fix: the present store is the old one carried on by the later rows, so each row is scanned in one half only. Rebuilding a store takes the last deletes from the same aggregation and leaves out columns that its caller does not use.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1160 -> 946 s, shuffle 4.25 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 621 -> 478 MB; at 6 GB of input CPU 4286 -> 3385 s, shuffle 26.23 -> 18.46 GB, spill 0.00 -> 0.00 GB, read 6.84 -> 6.84 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1142 -> 939 s, shuffle 3.98 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 621 -> 512 MB.

@@ -232,17 +232,19 @@ def rebuild_state(clean: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) ->
         clean, ["path"], ["seq"], counts={"generation": RunningCount((F.col("op") == "delete").cast("int"))},
         bucket_width=bucket_width,
     )
-    puts = scanned.where(F.col("op") == "put")
-    gens = puts.groupBy("path", "generation").agg(
-        F.count(F.lit(1)).alias("puts"),
-        F.max_by("payload", F.when(F.col("payload").isNotNull(), F.col("seq"))).alias("payload"),
-        F.max_by("ts", F.col("seq")).alias("mtime"),
-        F.max("seq").alias("last_put"),
+    put_at, delete_at = F.when(F.col("op") == "put", F.col("seq")), F.when(F.col("op") == "delete", F.col("seq"))
+    gens = scanned.groupBy("path", "generation").agg(
+        F.count(put_at).alias("puts"),
+        F.max_by("payload", F.when(F.col("payload").isNotNull(), put_at)).alias("payload"),
+        F.max_by("ts", put_at).alias("mtime"),
+        F.max(put_at).alias("last_put"),
+        F.max(delete_at).alias("last_delete"),
     )
-    latest = gens.groupBy("path").agg(F.max_by(F.struct("puts", "payload", "mtime", "last_put"), F.col("generation")).alias("g"))
-    deletes = clean.where(F.col("op") == "delete").groupBy("path").agg(F.max("seq").alias("last_delete"))
-    out = latest.join(deletes, "path", "left").where(F.col("last_delete").isNull() | (F.col("g.last_put") > F.col("last_delete")))
-    return out.select("path", F.col("g.payload").alias("payload"), (F.col("g.puts") - 1).cast("int").alias("version"), F.col("g.mtime").alias("mtime"))
+    # Column by column, so that those a caller leaves out are never shuffled.
+    with_puts = F.when(F.col("puts") > 0, F.col("generation"))
+    latest = gens.groupBy("path").agg(*[F.max_by(c, with_puts).alias(c) for c in ("puts", "payload", "mtime", "last_put")], F.max("last_delete").alias("last_delete"))
+    out = latest.where(F.col("last_put").isNotNull() & (F.col("last_delete").isNull() | (F.col("last_put") > F.col("last_delete"))))
+    return out.select("path", "payload", (F.col("puts") - 1).cast("int").alias("version"), "mtime")
 
 
 def rollback_writes(clean: DataFrame, as_of: int) -> DataFrame:
@@ -252,11 +254,17 @@ def rollback_writes(clean: DataFrame, as_of: int) -> DataFrame:
     absent one. ``op`` is 'delete' for keys that had no value, 'create' for keys that are
     absent now, else 'put'. ``expected_version`` is the version now, null for 'create'.
     """
-    old = rebuild_state(clean.where(F.col("seq") <= as_of)).select("path", F.col("payload").alias("old"))
-    now = rebuild_state(clean).select("path", F.col("payload").alias("now"), F.col("version").alias("expected_version"))
+    later = clean.where(F.col("seq") > as_of)
+    old = rebuild_state(clean.where(F.col("seq") <= as_of)).select("path", F.col("payload").alias("old"), F.col("version").alias("old_version"))
+    new = rebuild_state(later).select("path", F.col("payload").alias("new"), F.col("version").alias("new_version"))
+    deleted = later.where(F.col("op") == "delete").select("path", F.lit(True).alias("deleted")).distinct()
+    # Later puts go on from the old value and version, unless a later delete ended them.
+    kept = F.col("deleted").isNull()
+    now = F.coalesce("new", F.when(kept, F.col("old")))
+    version = F.when(kept & F.col("old_version").isNotNull(), F.col("old_version") + F.coalesce(F.col("new_version") + 1, F.lit(0))).otherwise(F.col("new_version"))
+    both = old.join(new, "path", "full").join(deleted, "path", "left").select("path", "old", now.alias("now"), version.alias("expected_version"))
     op = F.when(F.col("old").isNull(), "delete").when(F.col("expected_version").isNull(), "create").otherwise("put")
-    changed = old.join(now, "path", "full").where(~F.col("old").eqNullSafe(F.col("now")))
-    return changed.select("path", op.alias("op"), F.col("old").alias("payload"), "expected_version")
+    return both.where(~F.col("old").eqNullSafe(F.col("now"))).select("path", op.alias("op"), F.col("old").alias("payload"), "expected_version")
 
 
 def values_in_force(questions: DataFrame, clean: DataFrame, bucket_minutes: int = 60) -> DataFrame:

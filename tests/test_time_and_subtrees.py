@@ -6,11 +6,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import numpy as np
 import pytest
 
-from keygraph.operators.changelog import rebuild_state, valid_changes, values_in_force
+from keygraph.operators.changelog import rebuild_state, rollback_writes, valid_changes, values_in_force
 from keygraph.operators.locks import excess_holders
 from keygraph.operators.subtrees import subtree_totals
 from keygraph.plans import snapshot_refresh
@@ -88,6 +89,33 @@ def test_values_in_force(spark, log_rows):
     assert {(r["n"], r["path"], r["payload"], r["change_seq"]) for r in got.collect()} == want
 
 
+@pytest.mark.parametrize("as_of", [-1, 700, 3150, 6000, 9999])
+def test_rollback_writes(spark, log_rows, as_of):
+    """Keys deleted before, after or on both sides of the position, and puts without a payload on either side."""
+    odd = [(700, "/same", "put", "x", START, 1), (700, "/same", "delete", None, START, 1), (5, "/only-deleted", "delete", None, START, 1)]
+    odd += [(n, "/goes-on", "put", value, START, 1) for n, value in ((1, "a"), (2, None), (6001, None), (6002, None))]
+    raw = log_rows + odd + [(3, "/empty", "put", "", START, 1), (6003, "/empty", "put", None, START, 1), (6004, "/empty", "delete", None, START, 1)]
+    old, now = {}, {}
+    for seq, path, op, payload, *_ in sorted({r for r in raw if r[2] in ("put", "delete") and r[1] != "/bad/"}, key=lambda r: (r[0], r[2] == "delete")):
+        for store in (old, now) if seq <= as_of else (now,):
+            value, version = store.pop(path, (None, -1))
+            if op == "put":
+                store[path] = (value if payload is None else payload, version + 1)
+    want = set()
+    for path in old.keys() | now.keys():
+        (was, _), (value, version) = old.get(path, (None, None)), now.get(path, (None, None))
+        if was != value:
+            want.add((path, "delete" if was is None else "create" if version is None else "put", was, version))
+    assert {tuple(r) for r in rollback_writes(valid_changes(spark.createDataFrame(raw, LOG)), as_of).collect()} == want
+
+
+def test_a_rollback_moves_only_what_it_needs(spark, scratch, log_rows):
+    """The times of the writes are neither read nor shuffled."""
+    spark.createDataFrame(log_rows, LOG).write.parquet(f"{scratch}/log")
+    plan = rollback_writes(spark.read.parquet(f"{scratch}/log"), 3150)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"\bpayload#", plan) and not re.search(r"\bts#", plan)
+
+
 def test_refreshed_snapshot(spark, scratch, log_rows):
     raw = spark.createDataFrame(log_rows, LOG)
     report = [tuple(r) for r in refresh_by_week(raw, scratch).orderBy("segment").collect()]
