Values in force: only large keys are cut into buckets of time

Symptom: lock_config_in_force_job spilled 167 MB on 1.8 million log rows with a heap of 1.2 GB; its largest task held 232 MB.
Evidence: in Spark's event log the spill was in the last stage, which sorted all questions and changes beside one carried value, payload included, for nearly every question; making those values took three more sorts and shuffles of about as many rows.
Fix: changes and questions of a key are put in order of time together, without carried values. Only keys with more than 65,536 of them are still cut into buckets, so a group stays small as tables grow.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1493 -> 1074 s, shuffle 7.60 -> 3.43 GB, spill 0.16 -> 0.00 GB, read 1.52 -> 1.29 GB, longest task 35 -> 13 s, peak JVM execution memory of a task 1116 -> 436 MB; at 6 GB of input CPU 6293 -> 4335 s, shuffle 47.04 -> 20.64 GB, spill 1.19 -> 0.00 GB, read 9.10 -> 7.74 GB, longest task 84 -> 28 s, peak JVM execution memory of a task 1325 -> 570 MB; with hot keys, at 1 GB of input CPU 1440 -> 1154 s, shuffle 6.94 -> 3.40 GB, spill 0.10 -> 0.00 GB, read 1.48 -> 1.26 GB, longest task 44 -> 23 s, peak JVM execution memory of a task 1149 -> 914 MB.

@@ -30,6 +30,9 @@ BAD_OP = "bad_op"
 BAD_PATH = "bad_path"
 DELETE_WITH_PAYLOAD = "delete_with_payload"
 
+#: Changes and questions of one key that a single task puts in order of time.
+WHOLE_KEY_ROWS = 1 << 16
+
 
 def _reason(strict_deletes: bool) -> Column:
     reason = F.when(~valid_op(F.col("op")), F.lit(BAD_OP)).when(~valid_key(F.col("path")), F.lit(BAD_PATH))
@@ -267,25 +270,29 @@ def rollback_writes(clean: DataFrame, as_of: int) -> DataFrame:
     return both.where(~F.col("old").eqNullSafe(F.col("now"))).select("path", op.alias("op"), F.col("old").alias("payload"), "expected_version")
 
 
-def values_in_force(questions: DataFrame, clean: DataFrame, bucket_minutes: int = 60) -> DataFrame:
+def values_in_force(questions: DataFrame, clean: DataFrame, bucket_minutes: int = 60, whole_key_rows: int = WHOLE_KEY_ROWS) -> DataFrame:
     """The value that each key of ``questions(path, at, ...)`` had at the time ``at``.
 
     Of a key's rows with ``ts <= at``, the one with the highest ``seq`` decides; puts without a
     payload are ignored. Adds ``payload`` and ``change_seq``, the ``seq`` of the put; questions about
-    keys without a value at that time are left out. Time is cut into buckets: changes and
-    questions meet within one, and a bucket without an answer takes the last one of the
-    buckets before it. A key that holds much of the log, or of the questions, is so spread over
-    many tasks.
+    keys without a value at that time are left out. The changes and questions of a key are put in
+    order of time together. For a key with more than ``whole_key_rows`` of them, time is cut into
+    buckets: changes and questions meet within one, and a bucket without an answer takes the last
+    one of the buckets before it. A key that holds much of the log, or of the questions, is so
+    spread over many tasks.
     """
-    bucket = F.floor(F.timestamp_diff("MINUTE", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("at")) / bucket_minutes)
     extra = [c for c in questions.columns if c not in ("path", "at")]
     row = F.struct("seq", "op", "payload").alias("row")
     changes = clean.where("op = 'delete' OR payload IS NOT NULL").select("path", F.col("ts").alias("at"), row)
     asked = F.struct(F.lit(True).alias("asks"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(extra)]).alias("asked")
-    both = questions.select("path", "at", asked).unionByName(changes, allowMissingColumns=True).withColumn("bucket", bucket)
-    lasts = both.groupBy("path", "bucket").agg(F.max("row").alias("row"))
+    both = questions.dropna(subset=["path", "at"]).select("path", "at", asked).unionByName(changes, allowMissingColumns=True)
+    # Small enough to send everywhere: at most one key for every ``whole_key_rows`` rows.
+    large = F.broadcast(both.groupBy("path").count().where(F.col("count") > whole_key_rows).select("path", F.lit(True).alias("large")))
+    bucket = F.floor(F.timestamp_diff("MINUTE", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("at")) / bucket_minutes)
+    lasts = both.join(large, "path").groupBy("path", bucket.alias("bucket")).agg(F.max("row").alias("row"))
     carried = lasts.select("path", "bucket", F.max("row").over(Window.partitionBy("path").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("carried"))
     within = Window.partitionBy("path", "bucket").orderBy("at", F.col("asked").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
-    met = both.withColumn("row", F.max("row").over(within)).where("asked IS NOT NULL").join(carried, ["path", "bucket"])
+    placed = both.join(large, "path", "left").withColumn("bucket", F.when(F.col("large"), bucket)).drop("large")
+    met = placed.withColumn("row", F.max("row").over(within)).where("asked IS NOT NULL").join(carried, ["path", "bucket"], "left")
     best = met.withColumn("row", F.greatest("row", "carried")).where("row.op = 'put'")
     return best.select("path", "at", *[F.col(f"asked.c{i}").alias(c) for i, c in enumerate(extra)], F.col("row.payload").alias("payload"), F.col("row.seq").alias("change_seq"))

@@ -35,6 +35,17 @@ def log_rows():
     return rows + rows[100:120] + [(9999, "/bad/", "put", "x", START, 1), (10000, "/hot", "PUT", "x", START, 1)]
 
 
+@pytest.mark.parametrize("limits", [{}, {"whole_key_rows": 0}])
+def test_values_in_force_of_odd_rows(spark, limits):
+    """Undated changes come before all others; questions without a key or a time have no answer; equal ones each get theirs."""
+    day = [START + dt.timedelta(days=n) for n in range(4)]
+    log = [(1, "/k", "put", "undated", None), (2, "/k", "put", "", day[1]), (2, "/k", "put", "", day[1]), (3, "/k", "delete", None, day[3]), (4, None, "put", "x", day[0])]
+    asks = [(1, "/k", day[0]), (2, "/k", day[1]), (2, "/k", day[1]), (3, "/k", day[3]), (4, "/k", None), (5, None, day[2])]
+    clean = spark.createDataFrame(log, "seq long, path string, op string, payload string, ts timestamp_ntz")
+    got = values_in_force(spark.createDataFrame(asks, "n long, path string, at timestamp_ntz"), clean, **limits)
+    assert sorted((r["n"], r["payload"], r["change_seq"]) for r in got.collect()) == [(1, "undated", 1), (2, "", 2), (2, "", 2)]
+
+
 def test_subtree_totals(spark):
     paths = ["/a", "/a/b", "/a/b/c", "/a/b/d", "/é/x/y/z", "/a/b", "/a b/c"]
     table = spark.createDataFrame([(p, 1, i) for i, p in enumerate(paths)], "path string, n long, size long")
@@ -75,7 +86,9 @@ def test_excess_holders(spark, leases):
     assert {tuple(r) for r in excess_holders(table, leases, bucket_minutes=30).collect()} == want
 
 
-def test_values_in_force(spark, log_rows):
+@pytest.mark.parametrize("limits", [{}, {"whole_key_rows": 0}, {"whole_key_rows": 300}])
+def test_values_in_force(spark, log_rows, limits):
+    """With every key ordered as a whole, with all cut into buckets of time, and with the most frequent one cut."""
     good = [r for r in dict.fromkeys(log_rows) if r[2] in ("put", "delete") and r[1] != "/bad/"]
     asks = [(n, path, START + dt.timedelta(minutes=int(m))) for n, (path, m) in enumerate(
         (p, m) for p in ("/hot", "/t/3/k", "/absent") for m in np.random.default_rng(1).integers(-100, 66_000, 150))]
@@ -85,7 +98,7 @@ def test_values_in_force(spark, log_rows):
         if rows and max(rows)[2] == "put":
             want.add((n, path, max(rows)[3], max(rows)[0]))
     clean = valid_changes(spark.createDataFrame(log_rows, LOG))
-    got = values_in_force(spark.createDataFrame(asks, "n long, path string, at timestamp_ntz"), clean)
+    got = values_in_force(spark.createDataFrame(asks, "n long, path string, at timestamp_ntz"), clean, **limits)
     assert {(r["n"], r["path"], r["payload"], r["change_seq"]) for r in got.collect()} == want
 
 
